@@ -7,6 +7,12 @@ partitions.  Each partition numbers its own slice of each group, a small
 table of per-(partition, group) counts gives every slice its offset, and a
 join adds the offset.  The count table has at most one row per partition
 and group, so adaptive execution can broadcast it when it is small.
+
+Range bounds come from sampling, and Spark seeds that sample per RDD, so
+two evaluations of the same range partitioning can cut at different
+places.  The locally numbered rows are therefore checkpointed once to the
+shared checkpoint folder, and both the counts and the join read that one
+copy.
 """
 
 from __future__ import annotations
@@ -16,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashcatalog.sources.workspace import shared_root
+
 
 def _name(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,10 +48,11 @@ def numbered(
     ranged = df.repartitionByRange(n, *[_name(c) for c in group + order]).withColumn(
         "_slice", F.spark_partition_id()
     )
+    shared_root(spark)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice", *group).orderBy(*order))
-    )
-    sizes = ranged.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_size"))
+    ).checkpoint()
+    sizes = local.groupBy("_slice", *group).agg(F.count(F.lit(1)).alias("_size"))
     before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_slice", *group, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset")

@@ -88,3 +88,54 @@ def catalog_bucket_reconciliation(samples: DataFrame, listing: DataFrame) -> Dat
 def scan_object_listing(listing: DataFrame) -> DataFrame:
     """Every listed object, key and size exactly as listed."""
     return listing.select("key", "size")
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names; used as test oracles.
+PARSE_OBJECT_KEYS_SQL = """
+SELECT key,
+       CASE WHEN regexp_full_match(seg, '[0-9a-f]{64}') THEN seg END AS sha256,
+       size
+FROM (
+  SELECT key, size,
+         lower(trim(regexp_extract(key, '[^/]*$'), ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))) AS seg
+  FROM object_listing
+)
+"""
+
+_LISTED_SQL = f"""
+SELECT sha256, min(key) AS object_key, arg_min(size, key) AS listed_size
+FROM ({PARSE_OBJECT_KEYS_SQL}) WHERE sha256 IS NOT NULL GROUP BY sha256
+"""
+
+SCAN_OBJECT_LISTING_SQL = "SELECT key, size FROM object_listing"
+
+FILL_MISSING_SIZES_SQL = f"""
+SELECT s.id, s.sha256, l.listed_size AS size, l.object_key AS source_key
+FROM samples s JOIN ({_LISTED_SQL}) l ON s.sha256 = l.sha256
+WHERE s.size IS NULL
+"""
+
+BACKFILL_SIZES_SQL = f"""
+SELECT s.id, coalesce(s.size, l.listed_size) AS size
+FROM samples s LEFT JOIN ({_LISTED_SQL}) l ON s.sha256 = l.sha256
+"""
+
+BACKFILL_REPORT_SQL = f"""
+SELECT (SELECT CAST(count(*) AS BIGINT) FROM object_listing) AS objects_seen,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({FILL_MISSING_SIZES_SQL})) AS rows_updated,
+       (SELECT CAST(count(*) AS BIGINT) FROM ({BACKFILL_SIZES_SQL}) WHERE size IS NULL) AS rows_still_null
+"""
+
+CATALOG_BUCKET_RECONCILIATION_SQL = f"""
+WITH c AS (
+  SELECT sha256, min(id) AS sample_id, arg_min(size, id) AS catalog_size
+  FROM samples WHERE sha256 IS NOT NULL GROUP BY sha256
+), l AS ({_LISTED_SQL})
+SELECT coalesce(c.sha256, l.sha256) AS sha256,
+       CASE WHEN l.sha256 IS NULL THEN 'catalog_only' ELSE 'bucket_only' END AS side,
+       c.sample_id, l.object_key,
+       CASE WHEN l.sha256 IS NULL THEN c.catalog_size ELSE l.listed_size END AS size
+FROM c FULL OUTER JOIN l ON c.sha256 = l.sha256
+WHERE c.sha256 IS NULL OR l.sha256 IS NULL
+"""

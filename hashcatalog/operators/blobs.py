@@ -94,7 +94,7 @@ def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_blob_files(blobs: DataFrame, root: str) -> None:
-    """Write each object's bytes to ``root/<key>`` (stand-in for a bucket copy)."""
+    """Store each object's bytes at ``root/<key>``, the layout of the blob store."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = open_filesystem(root)
@@ -109,3 +109,17 @@ def write_blob_files(blobs: DataFrame, root: str) -> None:
         yield pa.RecordBatch.from_pydict({"written": [written]}, schema=pa.schema([("written", pa.int64())]))
 
     blobs.select("key", "content").mapInArrow(run, "written long").agg(F.sum("written")).collect()
+
+
+# DuckDB statement of the same result over tables registered as views under
+# their names; used as a test oracle.
+BLOB_INTEGRITY_CHECK_SQL = """
+SELECT sha256, key, problem, CAST(octet_length(content) AS BIGINT) AS n_bytes FROM (
+  SELECT sha256, key, content, CASE
+    WHEN octet_length(content) = 0 THEN 'empty'
+    WHEN sha256(content) <> sha256 THEN 'digest'
+    WHEN key <> substr(sha256, 1, 3) || '/' || substr(sha256, 4, 3) || '/' || substr(sha256, 7, 3) || '/' || sha256 THEN 'key'
+  END AS problem
+  FROM blobs
+) WHERE problem IS NOT NULL
+"""

@@ -92,3 +92,50 @@ def digest_conflicts(samples: DataFrame) -> DataFrame:
         .select(F.lit("md5").alias("kind"), F.col("md5").alias("digest"), "n_ids", "first_id")
     )
     return sha.unionByName(md5)
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names, at the default parameters; used as test oracles.
+_DAY_OF_ADDED = "DATE '1970-01-01' + CAST(floor(added / 86400) AS INTEGER)"
+
+SCAN_CATALOG_SQL = "SELECT id, md5, sha1, sha256, added, counter, pending, ftype, ssdeep, size FROM samples"
+
+PENDING_SAMPLES_SQL = "SELECT id, md5, sha256 FROM samples WHERE pending = 1"
+
+SAMPLES_ADDED_BETWEEN_SQL = """
+SELECT id, md5, sha1, sha256 FROM samples WHERE added >= 1704067200 AND added < 1706745600
+"""
+
+SHARD_KEYS_SQL = """
+SELECT id, substr(sha256, 1, 3) || '/' || substr(sha256, 4, 3) || '/' || substr(sha256, 7, 3) || '/' || sha256 AS key
+FROM samples
+"""
+
+CALENDAR_COLUMNS_SQL = f"""
+SELECT id, make_timestamptz(added * 1000000) AS added_at, {_DAY_OF_ADDED} AS day,
+       CAST(year({_DAY_OF_ADDED}) AS INTEGER) AS year,
+       CAST(floor(added / 86400) * 86400 AS BIGINT) AS day_start,
+       strftime({_DAY_OF_ADDED}, '%Y-%m-%d') AS day_text
+FROM samples
+"""
+
+DIGEST_CONFLICTS_SQL = """
+SELECT 'sha256' AS kind, sha256 AS digest, CAST(count(*) AS BIGINT) AS n_ids, min(id) AS first_id
+FROM samples WHERE sha256 IS NOT NULL GROUP BY sha256 HAVING count(*) >= 2
+UNION ALL
+SELECT 'md5', md5, CAST(count(DISTINCT sha256) AS BIGINT), min(id)
+FROM samples WHERE md5 IS NOT NULL GROUP BY md5 HAVING count(DISTINCT sha256) >= 2
+"""
+
+LOAD_CATALOG_VALIDATED_SQL = """
+SELECT id, reason IS NULL AS valid, reason FROM (
+  SELECT id, CASE
+    WHEN NOT coalesce(regexp_full_match(md5, '[0-9a-f]{32}'), false) THEN 'md5'
+    WHEN sha1 IS NOT NULL AND NOT regexp_full_match(sha1, '[0-9a-f]{40}') THEN 'sha1'
+    WHEN NOT coalesce(regexp_full_match(sha256, '[0-9a-f]{64}'), false) THEN 'sha256'
+    WHEN NOT coalesce(pending IN (0, 1), false) THEN 'pending'
+    WHEN added IS NULL THEN 'added'
+  END AS reason
+  FROM samples
+)
+"""

@@ -80,3 +80,21 @@ def apply_enrichment(samples: DataFrame, results: DataFrame) -> DataFrame:
         "ssdeep": F.when(hit, F.col("_ssdeep")).otherwise(F.col("ssdeep")),
     }
     return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in samples.columns])
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names; used as test oracles.  Type and fuzzy hash are
+# computed in Spark only, so these state outcome, size and pending.
+READ_BLOBS_SQL = """
+SELECT s.id, s.sha256, b.sha256 IS NOT NULL AS found, CAST(octet_length(b.content) AS BIGINT) AS n_bytes
+FROM samples s LEFT JOIN blobs b ON s.sha256 = b.sha256
+"""
+
+ENRICH_OUTCOMES_SQL = """
+SELECT s.id,
+       CASE WHEN b.sha256 IS NULL THEN 'missing' WHEN octet_length(b.content) = 0 THEN 'empty' ELSE 'ok' END AS outcome,
+       CASE WHEN octet_length(b.content) > 0 THEN CAST(octet_length(b.content) AS BIGINT) ELSE s.size END AS size,
+       CASE WHEN octet_length(b.content) > 0 THEN 0 ELSE 1 END AS pending_after
+FROM samples s LEFT JOIN blobs b ON s.sha256 = b.sha256
+WHERE s.pending = 1
+"""

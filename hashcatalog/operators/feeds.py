@@ -181,8 +181,8 @@ def write_current_files(current: DataFrame, root: str) -> DataFrame:
 
 
 def recorded_lists(manifest: DataFrame) -> DataFrame:
-    """One manifest row per (day, kind): a complete row first, then the greatest checksum."""
-    best = F.max_by(F.struct("checksum", "n_rows"), F.struct("complete", "checksum"))
+    """One manifest row per (day, kind): a complete row first, then the greatest checksum and count."""
+    best = F.max_by(F.struct("checksum", "n_rows"), F.struct("complete", "checksum", "n_rows"))
     return manifest.groupBy("day", "kind").agg(best.alias("_r")).select(
         "day", "kind", F.col("_r.checksum").alias("recorded_checksum"), F.col("_r.n_rows").alias("recorded_rows")
     )
@@ -209,3 +209,112 @@ def audit_exported_days(samples: DataFrame, manifest: DataFrame) -> DataFrame:
         rows.alias("n_rows"),
         ((checksum == F.col("recorded_checksum")) & (rows == F.col("recorded_rows"))).alias("matches"),
     )
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names, at the default parameters; used as test oracles.
+_WINDOWED_SQL = """
+SELECT s.*, CAST(a.anchor + floor((s.added - a.anchor) / 86400) * 86400 AS BIGINT) AS window_start
+FROM samples s, (SELECT min(added) AS anchor FROM samples) a
+WHERE s.added IS NOT NULL
+"""
+_COUNTED_SQL = f"""
+SELECT *, DATE '1970-01-01' + CAST(floor(window_start / 86400) AS INTEGER) AS day
+FROM ({_WINDOWED_SQL}) WHERE window_start < floor(1782907200 / 86400) * 86400
+"""
+_ALL_WINDOWS_SQL = f"""
+SELECT *, DATE '1970-01-01' + CAST(floor(window_start / 86400) AS INTEGER) AS day FROM ({_WINDOWED_SQL})
+"""
+
+
+def _lines_sql(windows: str) -> str:
+    line = {
+        "all": "coalesce(md5, 'None') || chr(9) || coalesce(sha1, 'None') || chr(9) || coalesce(sha256, 'None')",
+        "md5": "coalesce(md5, 'None')",
+        "sha1": "coalesce(sha1, 'None')",
+        "sha256": "coalesce(sha256, 'None')",
+    }
+    parts = [
+        f"SELECT day, window_start, '{k}' AS kind, 'catalog_fileList.' || strftime(day, '%Y-%m-%d') || '{LIST_SUFFIX[k]}' "
+        f"AS file_name, added, id, {line[k]} AS line FROM ({windows})"
+        for k in KINDS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+_LINES_SQL = _lines_sql(_COUNTED_SQL)
+_DONE_SQL = """
+SELECT day FROM export_manifest WHERE complete AND kind IN ('all', 'md5', 'sha1', 'sha256')
+GROUP BY day HAVING count(DISTINCT kind) = 4
+"""
+
+ASSIGN_EXPORT_WINDOWS_SQL = f"SELECT id, window_start, day FROM ({_COUNTED_SQL})"
+
+FORMAT_HASH_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT id, '{k}' AS kind, {v} AS line FROM samples"
+    for k, v in {
+        "all": "coalesce(md5, 'None') || chr(9) || coalesce(sha1, 'None') || chr(9) || coalesce(sha256, 'None')",
+        "md5": "coalesce(md5, 'None')",
+        "sha1": "coalesce(sha1, 'None')",
+        "sha256": "coalesce(sha256, 'None')",
+    }.items()
+)
+
+_CHECKSUMS_SQL = f"""
+SELECT day, kind, file_name, sha256(string_agg(line || chr(10), '' ORDER BY added, id)) AS checksum,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM ({_LINES_SQL}) GROUP BY day, kind, file_name
+"""
+
+LIST_CHECKSUMS_SQL = f"SELECT day, kind, checksum, n_rows FROM ({_CHECKSUMS_SQL})"
+
+WRITE_DAILY_LISTS_SQL = f"""
+SELECT day, kind, file_name, CAST(row_number() OVER (PARTITION BY day, kind ORDER BY added, id) AS BIGINT) AS line_no, line
+FROM ({_LINES_SQL})
+"""
+
+WRITE_MANIFESTS_SQL = f"""
+SELECT day,
+       CAST(CASE kind WHEN 'all' THEN 1 WHEN 'md5' THEN 2 WHEN 'sha1' THEN 3 ELSE 4 END AS INTEGER) AS line_no,
+       checksum || '  ' || file_name AS line
+FROM ({_CHECKSUMS_SQL})
+"""
+
+WINDOWS_TO_EXPORT_SQL = f"""
+SELECT day, window_start, CAST(count(*) AS BIGINT) AS n_samples FROM ({_COUNTED_SQL})
+WHERE day NOT IN ({_DONE_SQL}) GROUP BY day, window_start
+"""
+
+LATEST_EXPORT_WINDOW_SQL = f"""
+SELECT max(day) AS day FROM ({_DONE_SQL} UNION ALL SELECT day FROM ({WINDOWS_TO_EXPORT_SQL}))
+"""
+
+EXPORT_DAILY_SQL = f"""
+SELECT c.day, c.kind, c.file_name, c.checksum, c.n_rows, w.window_start + 86400 <= 1782907200 AS complete
+FROM ({_CHECKSUMS_SQL}) c JOIN ({WINDOWS_TO_EXPORT_SQL}) w ON c.day = w.day
+"""
+
+PUBLISH_CURRENT_SQL = f"""
+SELECT kind, 'catalog.current' || CASE kind WHEN 'all' THEN '.all.txt' WHEN 'md5' THEN '.txt'
+                                  WHEN 'sha1' THEN '.sha1.txt' ELSE '.sha256.txt' END AS file_name,
+       CAST(row_number() OVER (PARTITION BY kind ORDER BY added, id) AS BIGINT) AS line_no, line
+FROM ({_LINES_SQL}) WHERE day = ({LATEST_EXPORT_WINDOW_SQL})
+"""
+
+AUDIT_EXPORTED_DAYS_SQL = f"""
+WITH recorded AS (
+  SELECT day, kind, checksum AS recorded_checksum, n_rows AS recorded_rows FROM (
+    SELECT *, row_number() OVER (PARTITION BY day, kind ORDER BY complete DESC, checksum DESC, n_rows DESC) AS r
+    FROM export_manifest
+  ) WHERE r = 1
+),
+fresh AS (
+  SELECT day, kind, sha256(string_agg(line || chr(10), '' ORDER BY added, id)) AS checksum, count(*) AS n_rows
+  FROM ({_lines_sql(_ALL_WINDOWS_SQL)}) GROUP BY day, kind
+)
+SELECT r.day, r.kind, r.recorded_checksum, r.recorded_rows,
+       coalesce(f.checksum, '{EMPTY_SHA256}') AS checksum,
+       CAST(coalesce(f.n_rows, 0) AS BIGINT) AS n_rows,
+       coalesce(f.checksum, '{EMPTY_SHA256}') = r.recorded_checksum AND coalesce(f.n_rows, 0) = r.recorded_rows AS matches
+FROM recorded r LEFT JOIN fresh f ON r.day = f.day AND r.kind = f.kind
+"""

@@ -125,11 +125,14 @@ def ingest(
     samples: DataFrame,
     sources: DataFrame,
     hashed: DataFrame | None = None,
+    materialize=None,
 ) -> IngestResult:
     """Deduplicate a batch of submissions into the catalog.
 
     ``hashed`` may pass a materialized ``hashed_submissions`` so that the
-    bytes are hashed once however many outputs are written.
+    bytes are hashed once however many outputs are written, and
+    ``materialize`` (for instance ``DataFrame.checkpoint``) is applied to
+    the table of new ids, which every output uses.
     """
     h = hashed if hashed is not None else hashed_submissions(submissions)
     known = first_catalog_ids(samples, h, "sha256")
@@ -147,6 +150,8 @@ def ingest(
     )
     max_id = samples.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     new_ids = numbered(fresh, order=["first_sub"], out="rank").withColumn("new_id", max_id + F.col("rank"))
+    if materialize is not None:
+        new_ids = materialize(new_ids)
 
     ids = resolved.join(new_ids.select("sha256", "first_sub", "new_id"), "sha256", "left")
     outcome = (
@@ -222,3 +227,89 @@ def write_blobs(submissions: DataFrame, samples: DataFrame) -> DataFrame:
     """The objects to store for new samples, one per new digest."""
     empty_sources = samples.sparkSession.createDataFrame([], "id long, source string, added long")
     return ingest(submissions, samples, empty_sources).new_blobs
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names; used as test oracles.
+_HASHED_SQL = """
+SELECT submission_id, md5(content) AS md5, sha1(content) AS sha1, sha256(content) AS sha256,
+       source_url, submitted_at
+FROM submissions WHERE octet_length(content) > 0
+"""
+
+CONTENT_DIGESTS_SQL = """
+SELECT submission_id, md5(content) AS md5, sha1(content) AS sha1, sha256(content) AS sha256 FROM submissions
+"""
+
+CONTENT_SIZES_SQL = "SELECT submission_id, CAST(octet_length(content) AS BIGINT) AS n_bytes FROM submissions"
+
+DROP_EMPTY_CONTENT_SQL = f"SELECT * FROM ({CONTENT_SIZES_SQL}) WHERE n_bytes > 0"
+
+RESOLVE_BY_SHA256_SQL = f"""
+SELECT h.submission_id, h.sha256, k.sample_id
+FROM ({_HASHED_SQL}) h LEFT JOIN (SELECT sha256, min(id) AS sample_id FROM samples GROUP BY sha256) k
+  ON h.sha256 = k.sha256
+"""
+
+RESOLVE_BY_MD5_SQL = f"""
+SELECT h.submission_id, h.md5, k.sample_id
+FROM ({_HASHED_SQL}) h LEFT JOIN (SELECT md5, min(id) AS sample_id FROM samples GROUP BY md5) k
+  ON h.md5 = k.md5
+"""
+
+UNSEEN_SOURCES_SQL = f"""
+SELECT DISTINCT r.sample_id, h.source_url AS source
+FROM ({_HASHED_SQL}) h JOIN ({RESOLVE_BY_SHA256_SQL}) r ON h.submission_id = r.submission_id
+WHERE r.sample_id IS NOT NULL AND h.source_url IS NOT NULL AND h.source_url <> ''
+  AND NOT EXISTS (SELECT 1 FROM sample_sources s WHERE s.id = r.sample_id AND s.source = h.source_url)
+"""
+
+_PLACED_SQL = f"""
+WITH h AS ({_HASHED_SQL}),
+k AS (SELECT sha256, min(id) AS sample_id FROM samples GROUP BY sha256),
+r AS (SELECT h.*, k.sample_id AS known_id FROM h LEFT JOIN k ON h.sha256 = k.sha256),
+fresh AS (SELECT sha256, min(submission_id) AS first_sub FROM r WHERE known_id IS NULL GROUP BY sha256),
+ids AS (
+  SELECT sha256, first_sub,
+         (SELECT coalesce(max(id), 0) FROM samples) + row_number() OVER (ORDER BY first_sub) AS new_id
+  FROM fresh
+),
+placed AS (
+  SELECT r.submission_id, r.sha256, coalesce(r.known_id, ids.new_id) AS sample_id,
+         CASE WHEN r.known_id IS NOT NULL THEN 'known'
+              WHEN r.submission_id = ids.first_sub THEN 'new' ELSE 'repeat' END AS outcome,
+         r.source_url, r.submitted_at, ids.first_sub
+  FROM r LEFT JOIN ids ON r.sha256 = ids.sha256
+),
+pairs AS (
+  SELECT sample_id, source_url, min(submission_id) AS pair_sub, min(submitted_at) AS added
+  FROM placed WHERE source_url IS NOT NULL AND source_url <> '' GROUP BY sample_id, source_url
+),
+new_pairs AS (
+  SELECT * FROM pairs p
+  WHERE NOT EXISTS (SELECT 1 FROM sample_sources s WHERE s.id = p.sample_id AND s.source = p.source_url)
+)
+"""
+
+INGEST_SUBMISSIONS_SQL = f"""
+{_PLACED_SQL}
+SELECT p.submission_id, p.sha256, p.sample_id, p.outcome,
+       p.submission_id IN (SELECT pair_sub FROM new_pairs) AS new_source
+FROM placed p
+UNION ALL
+SELECT submission_id, NULL, NULL, 'empty', false FROM submissions WHERE octet_length(content) = 0
+"""
+
+INSERT_NEW_SOURCES_SQL = f"""
+{_PLACED_SQL}
+SELECT sample_id AS id, source_url AS source, added FROM new_pairs
+"""
+
+WRITE_BLOBS_SQL = f"""
+{_PLACED_SQL}
+SELECT p.sha256,
+       substr(p.sha256, 1, 3) || '/' || substr(p.sha256, 4, 3) || '/' || substr(p.sha256, 7, 3) || '/' || p.sha256 AS key,
+       s.content, CAST(octet_length(s.content) AS BIGINT) AS n_bytes
+FROM placed p JOIN submissions s ON s.submission_id = p.submission_id
+WHERE p.outcome = 'new'
+"""

@@ -216,3 +216,92 @@ def approx_daily_active_users(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count(F.lit(1)).alias("calls"),
         )
     )
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names, at the default parameters; used as test oracles.
+_DAY_OF_TS = "DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)"
+_RAW_CUTOFF = "(1782907200 - 30 * 86400)"
+_USER_CUTOFF_DATE = "(DATE '1970-01-01' + CAST(floor((1782907200 - 365 * 86400) / 86400) AS INTEGER))"
+_ROLLED = f"ts IS NOT NULL AND ts < {_RAW_CUTOFF}"
+
+ROLLUP_CALLS_DAILY_SQL = f"""
+SELECT {_DAY_OF_TS} AS day, endpoint, user_id, CAST(count(*) AS BIGINT) AS call_count
+FROM api_calls WHERE {_ROLLED}
+GROUP BY ALL
+"""
+
+MERGE_DAILY_COUNTS_SQL = f"""
+SELECT day, endpoint, user_id, CAST(sum(call_count) AS BIGINT) AS call_count
+FROM (
+  SELECT day, endpoint, user_id, call_count FROM api_calls_daily
+  UNION ALL
+  SELECT {_DAY_OF_TS}, endpoint, user_id, 1 FROM api_calls WHERE {_ROLLED}
+)
+GROUP BY ALL
+"""
+
+EXPIRE_RAW_CALLS_SQL = f"""
+SELECT ts, endpoint, user_id FROM api_calls WHERE NOT coalesce({_ROLLED}, false)
+"""
+
+COLLAPSE_DAILY_CALLS_SQL = f"""
+SELECT day, endpoint, CAST(NULL AS BIGINT) AS user_id, CAST(sum(call_count) AS BIGINT) AS call_count
+FROM api_calls_daily WHERE user_id IS NOT NULL AND day < {_USER_CUTOFF_DATE}
+GROUP BY day, endpoint
+"""
+
+EXPIRE_USER_DAILIES_SQL = f"""
+SELECT day, endpoint, user_id, call_count FROM api_calls_daily
+WHERE user_id IS NULL OR day >= {_USER_CUTOFF_DATE}
+"""
+
+COMPACT_API_CALLS_SQL = f"""
+SELECT day, endpoint,
+       CASE WHEN user_id IS NOT NULL AND day < {_USER_CUTOFF_DATE} THEN NULL ELSE user_id END AS user_id,
+       CAST(sum(call_count) AS BIGINT) AS call_count
+FROM ({MERGE_DAILY_COUNTS_SQL})
+GROUP BY ALL
+"""
+
+SCRUB_INACTIVE_USERS_SQL = """
+SELECT id, last_login FROM users
+WHERE last_login IS NOT NULL AND last_login < 1782907200 - 90 * 86400
+  AND last_login_ip_address IS NOT NULL AND last_login_ip_address <> ''
+"""
+
+CLEANUP_USERS_SQL = """
+SELECT id, last_login,
+       CASE WHEN last_login IS NOT NULL AND last_login < 1782907200 - 90 * 86400
+             AND last_login_ip_address IS NOT NULL AND last_login_ip_address <> ''
+            THEN '' ELSE last_login_ip_address END AS last_login_ip_address
+FROM users
+"""
+
+RETENTION_REPORT_SQL = f"""
+WITH tier1 AS ({ROLLUP_CALLS_DAILY_SQL}),
+merged AS ({MERGE_DAILY_COUNTS_SQL}),
+collapsed AS (SELECT * FROM merged WHERE user_id IS NOT NULL AND day < {_USER_CUTOFF_DATE})
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM api_calls WHERE {_ROLLED}) AS raw_expired,
+  (SELECT CAST(count(*) AS BIGINT) FROM tier1) AS tier1_groups,
+  (SELECT CAST(count(*) AS BIGINT) FROM collapsed) AS user_rows_collapsed,
+  (SELECT CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT day, endpoint FROM collapsed)) AS tier2_groups,
+  (SELECT CAST(count(*) AS BIGINT) FROM ({SCRUB_INACTIVE_USERS_SQL})) AS users_scrubbed
+"""
+
+DAILY_ENDPOINT_TOTALS_SQL = f"""
+SELECT day, endpoint, CAST(sum(calls) AS BIGINT) AS calls
+FROM (
+  SELECT {_DAY_OF_TS} AS day, endpoint, 1 AS calls FROM api_calls WHERE ts IS NOT NULL
+  UNION ALL
+  SELECT day, endpoint, call_count FROM api_calls_daily
+)
+GROUP BY ALL
+"""
+
+STREAMED_DAILY_COUNTS_SQL = f"""
+SELECT {_DAY_OF_TS} AS day, endpoint, user_id, CAST(count(*) AS BIGINT) AS call_count
+FROM api_calls WHERE ts IS NOT NULL
+GROUP BY ALL
+"""

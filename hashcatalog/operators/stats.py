@@ -174,3 +174,77 @@ def refresh_stats(
 ) -> DataFrame:
     """The next statistics cache: seven fresh entries, every other entry kept."""
     return upsert_stats(cache, encode_stats(samples, calls, daily), now).drop("replaced")
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names, at the default parameters; used as test oracles.
+TOTAL_SAMPLES_SQL = "SELECT CAST(count(*) AS BIGINT) AS total_samples FROM samples"
+
+UPLOAD_TIME_BOUNDS_SQL = """
+SELECT CAST(coalesce(min(added), 0) AS BIGINT) AS earliest_upload,
+       CAST(coalesce(max(added), 0) AS BIGINT) AS latest_upload
+FROM samples
+"""
+
+UPLOADS_BY_YEAR_SQL = """
+SELECT CAST(year(DATE '1970-01-01' + CAST(floor(added / 86400) AS INTEGER)) AS INTEGER) AS year,
+       CAST(count(*) AS BIGINT) AS n
+FROM samples GROUP BY 1
+"""
+
+TOP_FILE_TYPES_SQL = """
+SELECT ftype, n, CAST(row_number() OVER (ORDER BY n DESC, ftype ASC NULLS FIRST) AS INTEGER) AS rank
+FROM (SELECT ftype, CAST(count(*) AS BIGINT) AS n FROM samples GROUP BY ftype)
+ORDER BY n DESC, ftype ASC NULLS FIRST
+LIMIT 8
+"""
+
+FILE_TYPE_BREAKDOWN_SQL = f"""
+WITH kept AS (
+  SELECT * FROM ({TOP_FILE_TYPES_SQL})
+  WHERE ftype IS NULL OR ftype NOT IN ('', '-', 'data', 'Other')
+)
+SELECT ftype, n FROM kept
+UNION ALL
+SELECT 'Other', CAST((SELECT count(*) FROM samples) - coalesce((SELECT sum(n) FROM kept), 0) AS BIGINT)
+"""
+
+API_CALLS_ALL_TIME_SQL = """
+SELECT CAST((SELECT count(*) FROM api_calls) + (SELECT coalesce(sum(call_count), 0) FROM api_calls_daily) AS BIGINT)
+       AS calls
+"""
+
+TOTAL_BYTES_SQL = "SELECT CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes FROM samples"
+
+ENCODE_STATS_SQL = f"""
+WITH years AS ({UPLOADS_BY_YEAR_SQL}),
+kept AS (
+  SELECT * FROM ({TOP_FILE_TYPES_SQL})
+  WHERE ftype IS NULL OR ftype NOT IN ('', '-', 'data', 'Other')
+),
+types AS (
+  SELECT ftype, n, rank FROM kept
+  UNION ALL
+  SELECT 'Other', CAST((SELECT count(*) FROM samples) - coalesce((SELECT sum(n) FROM kept), 0) AS BIGINT), 9
+)
+SELECT 'total_samples' AS name, CAST((SELECT count(*) FROM samples) AS VARCHAR) AS value
+UNION ALL SELECT 'earliest_upload', CAST((SELECT coalesce(min(added), 0) FROM samples) AS VARCHAR)
+UNION ALL SELECT 'latest_upload', CAST((SELECT coalesce(max(added), 0) FROM samples) AS VARCHAR)
+UNION ALL SELECT 'uploads_by_year',
+  '{{' || (SELECT string_agg('"' || coalesce(CAST(year AS VARCHAR), 'None') || '": ' || n, ', ' ORDER BY year NULLS FIRST) FROM years) || '}}'
+UNION ALL SELECT 'file_type_breakdown',
+  '{{' || (SELECT string_agg('"' || coalesce(ftype, 'null') || '": ' || n, ', ' ORDER BY rank) FROM types) || '}}'
+UNION ALL SELECT 'api_calls_all_time', CAST((SELECT count(*) FROM api_calls) + (SELECT coalesce(sum(call_count), 0) FROM api_calls_daily) AS VARCHAR)
+UNION ALL SELECT 'total_bytes', CAST((SELECT coalesce(sum(size), 0) FROM samples) AS VARCHAR)
+"""
+
+UPSERT_STATS_SQL = f"""
+WITH fresh AS ({ENCODE_STATS_SQL})
+SELECT f.name, f.value, CAST(1782907200 AS BIGINT) AS updated_at,
+       EXISTS (SELECT 1 FROM stats_cache c WHERE c.name = f.name) AS replaced
+FROM fresh f
+UNION ALL
+SELECT name, value, updated_at, false FROM stats_cache WHERE name NOT IN (SELECT name FROM fresh)
+"""
+
+REFRESH_STATS_SQL = f"SELECT name, value, updated_at FROM ({UPSERT_STATS_SQL})"

@@ -150,3 +150,66 @@ def accepted_submissions(outcomes: DataFrame, responses: DataFrame, now: int = D
         F.col("url").alias("source_url"),
         F.lit(now).cast("long").alias("submitted_at"),
     )
+
+
+# DuckDB statements of the same results over tables registered as views
+# under their names, at the default parameters; used as test oracles.
+_SENTINEL_SQL = "TIMESTAMPTZ '1970-01-01 00:00:01+00'"
+_NOW_SQL = "make_timestamptz(CAST(1782907200 AS BIGINT) * 1000000)"
+_FACTS_SQL = """
+SELECT task_id, max(status) AS status, max(error) AS error, CAST(max(octet_length(content)) AS BIGINT) AS n_bytes
+FROM responses GROUP BY task_id
+"""
+
+PENDING_URL_TASKS_SQL = f"SELECT id, url, created_at, fetchall FROM url_tasks WHERE started_at = {_SENTINEL_SQL}"
+
+SKIP_SELF_URLS_SQL = f"""
+SELECT id, url FROM url_tasks WHERE started_at = {_SENTINEL_SQL} AND coalesce(contains(url, 'selfhost'), false)
+"""
+
+GATE_RESPONSES_SQL = f"""
+SELECT task_id, status,
+       CASE WHEN error IS NOT NULL OR status IS NULL THEN 'error'
+            WHEN status >= 400 THEN 'http'
+            WHEN n_bytes > 40000000 THEN 'large'
+            ELSE 'accept' END AS verdict,
+       n_bytes
+FROM ({_FACTS_SQL})
+"""
+
+ATTACH_RESPONSES_SQL = f"""
+SELECT t.id AS task_id, t.url, f.task_id IS NOT NULL AS has_response, f.status, f.error, f.n_bytes
+FROM url_tasks t LEFT JOIN ({_FACTS_SQL}) f ON f.task_id = t.id
+WHERE t.started_at = {_SENTINEL_SQL}
+"""
+
+_OUTCOMES_SQL = f"""
+SELECT t.id AS task_id, CASE
+    WHEN coalesce(contains(t.url, 'selfhost'), false) THEN 'self'
+    WHEN t.url IS NULL THEN 'error'
+    WHEN f.task_id IS NULL THEN 'queued'
+    WHEN f.error IS NOT NULL OR f.status IS NULL THEN 'error'
+    WHEN f.status >= 400 THEN 'http'
+    WHEN f.n_bytes > 40000000 THEN 'large'
+    WHEN coalesce(f.n_bytes, 0) = 0 THEN 'empty'
+    ELSE 'ok' END AS outcome,
+  f.n_bytes
+FROM url_tasks t LEFT JOIN ({_FACTS_SQL}) f ON f.task_id = t.id
+WHERE t.started_at = {_SENTINEL_SQL}
+"""
+
+PROCESS_URL_TASKS_SQL = f"""
+SELECT task_id, outcome,
+       CASE WHEN outcome = 'queued' THEN {_SENTINEL_SQL} ELSE {_NOW_SQL} END AS started_at,
+       CASE WHEN outcome = 'queued' THEN {_SENTINEL_SQL} ELSE {_NOW_SQL} END AS finished_at,
+       CASE WHEN outcome = 'ok' THEN n_bytes END AS n_bytes
+FROM ({_OUTCOMES_SQL})
+"""
+
+STAMP_TASKS_SQL = f"""
+SELECT t.id, t.url, t.created_at,
+       CASE WHEN o.outcome IS NOT NULL AND o.outcome <> 'queued' THEN {_NOW_SQL} ELSE t.started_at END AS started_at,
+       CASE WHEN o.outcome IS NOT NULL AND o.outcome <> 'queued' THEN {_NOW_SQL} ELSE t.finished_at END AS finished_at,
+       t.fetchall
+FROM url_tasks t LEFT JOIN ({_OUTCOMES_SQL}) o ON o.task_id = t.id
+"""

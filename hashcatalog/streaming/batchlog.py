@@ -1,0 +1,66 @@
+"""Micro-batch outputs that survive restarts and replays.
+
+``foreachBatch`` may run a batch again after a failure, with the same
+batch id.  Each batch therefore publishes its tables into its own folder,
+``<root>/<batch id>-<attempt>``, and writes a marker last.  A replay of a
+batch whose marker exists is a no-op; a replay of a batch that died half
+way writes a new attempt folder, and readers only ever see folders with a
+marker.  State is the union of all published batches, so a restarted
+stream resumes from its checkpoint with everything earlier batches wrote.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hashcatalog.sources.tables import table_path
+from hashcatalog.sources.textfiles import open_filesystem
+from hashcatalog.sources.workspace import MARKER, publish
+
+
+class BatchLog:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _folders(self) -> dict[int, str]:
+        fs, base = open_filesystem(self.root)
+        info = fs.get_file_info(base)
+        if info.type != pafs.FileType.Directory:
+            return {}
+        found: dict[int, str] = {}
+        for entry in sorted(fs.get_file_info(pafs.FileSelector(base)), key=lambda e: e.base_name):
+            if entry.type != pafs.FileType.Directory:
+                continue
+            marker = fs.get_file_info(f"{entry.path}/{MARKER}")
+            if marker.type == pafs.FileType.NotFound:
+                continue
+            batch = int(entry.base_name.split("-", 1)[0])
+            found.setdefault(batch, f"{self.root}/{entry.base_name}")
+        return found
+
+    def published(self, batch_id: int) -> bool:
+        return batch_id in self._folders()
+
+    def publish(self, spark: SparkSession, batch_id: int, tables: dict[str, DataFrame]) -> str:
+        folder = f"{self.root}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        publish(spark, folder, tables)
+        return folder
+
+    def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+        """The union of table ``name`` over all published batches, with ``batch_id``."""
+        folders = self._folders()
+        parts = [
+            spark.read.schema(schema).parquet(table_path(folder, name)).withColumn("batch_id", F.lit(batch).cast("long"))
+            for batch, folder in sorted(folders.items())
+        ]
+        if not parts:
+            return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
