@@ -102,4 +102,4 @@ def file_type(content: Column, extra_rules: Sequence[tuple[Column, str]] = ()) -
     label = label.when(_starts_with(content, b"MZ"), _pe_label(content))
     for prefix, name in MAGIC_PREFIXES:
         label = label.when(_starts_with(content, prefix), F.lit(name))
-    return F.coalesce(label.otherwise(_text_label(content)), F.lit("data"))
+    return F.when(content.isNotNull(), F.coalesce(label.otherwise(_text_label(content)), F.lit("data")))

@@ -126,6 +126,7 @@ def ingest(
     sources: DataFrame,
     hashed: DataFrame | None = None,
     materialize=None,
+    baseline: DataFrame | None = None,
 ) -> IngestResult:
     """Deduplicate a batch of submissions into the catalog.
 
@@ -133,10 +134,20 @@ def ingest(
     bytes are hashed once however many outputs are written, and
     ``materialize`` (for instance ``DataFrame.checkpoint``) is applied to
     the table of new ids, which every output uses.
+
+    ``baseline`` is the catalog before the first of a sequence of batches
+    (a stream, or a backlog ingested in ordered parts).  Content that only
+    an earlier batch of the sequence added is then a ``repeat``, not
+    ``known``, so the parts give the same outcomes as one batch.
     """
     h = hashed if hashed is not None else hashed_submissions(submissions)
     known = first_catalog_ids(samples, h, "sha256")
     resolved = h.join(known, "sha256", "left")
+    if baseline is not None:
+        before = first_catalog_ids(baseline, h, "sha256").select("sha256", F.lit(True).alias("_before"))
+        resolved = resolved.join(before, "sha256", "left")
+    else:
+        resolved = resolved.withColumn("_before", F.col("sample_id").isNotNull())
 
     fresh = (
         resolved.filter(F.col("sample_id").isNull())
@@ -155,7 +166,8 @@ def ingest(
 
     ids = resolved.join(new_ids.select("sha256", "first_sub", "new_id"), "sha256", "left")
     outcome = (
-        F.when(F.col("sample_id").isNotNull(), F.lit("known"))
+        F.when(F.coalesce(F.col("_before"), F.lit(False)), F.lit("known"))
+        .when(F.col("sample_id").isNotNull(), F.lit("repeat"))
         .when(F.col("submission_id") == F.col("first_sub"), F.lit("new"))
         .otherwise(F.lit("repeat"))
     )

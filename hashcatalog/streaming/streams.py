@@ -162,7 +162,7 @@ def run_ingest_stream(
         session = batch.sparkSession
         grown, recorded = _catalog_state(session, log, samples, sources)
         hashed = ingest.hashed_submissions(batch).checkpoint()
-        result = ingest.ingest(batch, grown, recorded, hashed=hashed)
+        result = ingest.ingest(batch, grown, recorded, hashed=hashed, baseline=samples)
         log.publish(
             session,
             batch_id,
