@@ -139,3 +139,26 @@ SELECT id, reason IS NULL AS valid, reason FROM (
   FROM samples
 )
 """
+
+
+def source_hosts(sources: DataFrame) -> DataFrame:
+    """Per source-URL host: provenance rows, distinct samples, and whether it is an IP literal.
+
+    The host is the lower-cased host part of ``source`` with white space
+    trimmed; URLs without one group under a NULL host.  Distinct samples
+    are counted after a first grouping by (host, id), so a host that feeds
+    a third of the catalog is combined map-side before its final group.
+    """
+    host = F.lower(F.try_parse_url(F.trim(F.col("source")), F.lit("HOST")))
+    per_sample = sources.select(host.alias("host"), "id").groupBy("host", "id").agg(F.count(F.lit(1)).alias("_n"))
+    return per_sample.groupBy("host").agg(
+        F.sum("_n").cast("long").alias("n_sources"),
+        F.count(F.lit(1)).cast("long").alias("n_samples"),
+    ).select(
+        "host",
+        "n_sources",
+        "n_samples",
+        F.coalesce(
+            F.col("host").rlike(r"^(\d{1,3}\.){3}\d{1,3}$") | F.col("host").startswith("["), F.lit(False)
+        ).alias("ip_literal"),
+    )

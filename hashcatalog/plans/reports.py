@@ -276,3 +276,7 @@ def latest_export_window(spark: SparkSession, folder: str, now: int = NOW) -> Da
 
 def audit_exported_days(spark: SparkSession, folder: str) -> DataFrame:
     return feeds.audit_exported_days(_t(spark, folder, "samples"), _t(spark, folder, "export_manifest"))
+
+
+def source_hosts(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.source_hosts(_t(spark, folder, "sample_sources"))
