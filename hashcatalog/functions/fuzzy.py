@@ -47,7 +47,7 @@ def rolling_hash(data: bytes) -> np.ndarray:
     weights = np.arange(ROLLING_WINDOW, 0, -1, dtype=np.uint64)
     h2 = np.convolve(a, weights)[:n].astype(np.uint64)
     h3 = np.zeros(n, dtype=np.uint64)
-    for i in range(ROLLING_WINDOW):
+    for i in range(min(ROLLING_WINDOW, n)):
         shifted = np.zeros(n, dtype=np.uint64)
         shifted[i:] = a[: n - i]
         h3 ^= (shifted << np.uint64(5 * i)) & np.uint64(_MASK32)

@@ -12,6 +12,7 @@ and never leave the task.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -83,18 +84,33 @@ def _hash_files(root: str):
     return run
 
 
-def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under ``root``: key (relative, '/'-separated), size and SHA-256."""
+def list_objects(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root`` with its key and size; no body is read.
+
+    Zero-byte files and names starting with ``_`` or ``.`` are kept, unlike
+    Spark's file sources, so the row count is the number of objects.
+    """
     fs, base = open_filesystem(root)
     top = [info.path[len(base.rstrip("/")) + 1:] for info in fs.get_file_info(pafs.FileSelector(base))]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = spark.createDataFrame([(t,) for t in top], "entry string").repartition(max(1, min(n, len(top) or 1)))
-    listed = entries.mapInArrow(_list_prefixes(root), "key string, size long")
+    return entries.mapInArrow(_list_prefixes(root), "key string, size long")
+
+
+def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under ``root``: key (relative, '/'-separated), size and SHA-256."""
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    listed = list_objects(spark, root)
     return listed.repartition(n, "key").mapInArrow(_hash_files(root), "key string, size long, sha256 string")
 
 
 def write_blob_files(blobs: DataFrame, root: str) -> None:
-    """Store each object's bytes at ``root/<key>``, the layout of the blob store."""
+    """Store each object's bytes at ``root/<key>``, the layout of the blob store.
+
+    Each object is written under a temporary name and moved into place, so
+    a task lost half way never leaves a torn object; a retry writes the same
+    bytes again.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = open_filesystem(root)
@@ -102,9 +118,12 @@ def write_blob_files(blobs: DataFrame, root: str) -> None:
         for batch in batches:
             for key, content in zip(batch.column("key").to_pylist(), batch.column("content").to_pylist()):
                 path = f"{base}/{key}"
-                fs.create_dir(path.rsplit("/", 1)[0], recursive=True)
-                with fs.open_output_stream(path) as out:
+                parent, name = path.rsplit("/", 1)
+                fs.create_dir(parent, recursive=True)
+                tmp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+                with fs.open_output_stream(tmp) as out:
                     out.write(content)
+                fs.move(tmp, path)
                 written += 1
         yield pa.RecordBatch.from_pydict({"written": [written]}, schema=pa.schema([("written", pa.int64())]))
 

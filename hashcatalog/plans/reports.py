@@ -280,3 +280,23 @@ def audit_exported_days(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_hosts(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.source_hosts(_t(spark, folder, "sample_sources"))
+
+
+def scan_catalog_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str = "tbl_samples",
+    lower_id: int = 0,
+    upper_id: int = 1 << 40,
+    num_partitions: int = 64,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The catalog read from a live database, in parallel id ranges, with the declared schema."""
+    from hashcatalog.sources.tables import read_jdbc_table
+
+    return read_jdbc_table(spark, url, table, "samples", "id", lower_id, upper_id, num_partitions, properties)
+
+
+def scan_bucket_folder(spark: SparkSession, root: str) -> DataFrame:
+    """A bucket copy on a filesystem listed as (key, size), bodies unread."""
+    return blobs.list_objects(spark, root)

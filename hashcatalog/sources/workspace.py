@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,13 +45,19 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
 def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict[str, str]:
     """Write all tables into ``folder``, then the marker; return their paths.
 
-    Nothing that a plan reads is ever overwritten: ``folder`` is new.
+    The tables are written by concurrent Spark jobs, so the outputs of one
+    run share the cluster instead of queueing; the marker follows only once
+    every write has succeeded.  Nothing that a plan reads is ever
+    overwritten: ``folder`` is new.
     """
-    paths = {}
-    for name, df in tables.items():
-        path = table_path(folder, name)
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
+    paths = {name: table_path(folder, name) for name in tables}
+
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
+        for done in [pool.submit(write, name) for name in tables]:
+            done.result()
     marker = spark.createDataFrame([(name, path) for name, path in paths.items()], "table string, path string")
     marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
     return paths

@@ -7,6 +7,12 @@ batch whose marker exists is a no-op; a replay of a batch that died half
 way writes a new attempt folder, and readers only ever see folders with a
 marker.  State is the union of all published batches, so a restarted
 stream resumes from its checkpoint with everything earlier batches wrote.
+
+So that reading state does not grow with the number of batches, the log
+is compacted now and then: the tables of all published batches are
+rewritten into one snapshot folder, ``<root>/_compacted/<last batch>-<id>``,
+published with its own marker.  Readers take the latest snapshot and the
+batches after it; a compaction that dies half way is never seen.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ import uuid
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from hashcatalog.sources.tables import table_path
 from hashcatalog.sources.textfiles import open_filesystem
@@ -27,24 +33,44 @@ class BatchLog:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _folders(self) -> dict[int, str]:
-        fs, base = open_filesystem(self.root)
+    def _published(self, folder: str) -> dict[int, str]:
+        fs, base = open_filesystem(folder)
         info = fs.get_file_info(base)
         if info.type != pafs.FileType.Directory:
             return {}
         found: dict[int, str] = {}
         for entry in sorted(fs.get_file_info(pafs.FileSelector(base)), key=lambda e: e.base_name):
-            if entry.type != pafs.FileType.Directory:
+            if entry.type != pafs.FileType.Directory or entry.base_name.startswith("_"):
                 continue
             marker = fs.get_file_info(f"{entry.path}/{MARKER}")
             if marker.type == pafs.FileType.NotFound:
                 continue
             batch = int(entry.base_name.split("-", 1)[0])
-            found.setdefault(batch, f"{self.root}/{entry.base_name}")
+            found.setdefault(batch, f"{folder}/{entry.base_name}")
         return found
 
+    def _folders(self) -> dict[int, str]:
+        return self._published(self.root)
+
+    def _snapshot(self) -> tuple[int, str] | None:
+        snapshots = self._published(f"{self.root}/_compacted")
+        if not snapshots:
+            return None
+        upto = max(snapshots)
+        return upto, snapshots[upto]
+
     def published(self, batch_id: int) -> bool:
-        return batch_id in self._folders()
+        snapshot = self._snapshot()
+        return batch_id in self._folders() or (snapshot is not None and batch_id <= snapshot[0])
+
+    def compact(self, spark: SparkSession, schemas: dict[str, StructType]) -> None:
+        """Rewrite every published batch of the named tables into one snapshot."""
+        folders = self._folders()
+        if not folders:
+            return
+        upto = max(folders)
+        tables = {name: self.read(spark, name, schema) for name, schema in schemas.items()}
+        publish(spark, f"{self.root}/_compacted/{upto:012d}-{uuid.uuid4().hex[:8]}", tables)
 
     def publish(self, spark: SparkSession, batch_id: int, tables: dict[str, DataFrame]) -> str:
         folder = f"{self.root}/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
@@ -53,11 +79,16 @@ class BatchLog:
 
     def read(self, spark: SparkSession, name: str, schema: StructType) -> DataFrame:
         """The union of table ``name`` over all published batches, with ``batch_id``."""
-        folders = self._folders()
+        snapshot = self._snapshot()
+        upto = snapshot[0] if snapshot else -1
+        folders = {b: f for b, f in self._folders().items() if b > upto}
         parts = [
             spark.read.schema(schema).parquet(table_path(folder, name)).withColumn("batch_id", F.lit(batch).cast("long"))
             for batch, folder in sorted(folders.items())
         ]
+        if snapshot is not None:
+            with_batch = StructType(schema.fields + [StructField("batch_id", LongType(), True)])
+            parts.insert(0, spark.read.schema(with_batch).parquet(table_path(snapshot[1], name)))
         if not parts:
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
         out = parts[0]

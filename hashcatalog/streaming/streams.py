@@ -27,7 +27,7 @@ from pyspark.sql.types import (
 
 from hashcatalog.functions.calendar import utc_date
 from hashcatalog.operators import enrichment, ingest, tasks
-from hashcatalog.sources.schemas import SAMPLE_SOURCES, SAMPLES, TABLES
+from hashcatalog.sources.schemas import BLOBS, SAMPLE_SOURCES, SAMPLES, TABLES
 from hashcatalog.sources.tables import read_table, table_path
 from hashcatalog.sources.textfiles import open_filesystem
 from hashcatalog.sources.workspace import new_run_folder
@@ -100,6 +100,15 @@ def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
         raise RuntimeError(f"stream failed: {error}")
 
 
+COMPACT_EVERY = 100
+
+
+def _maybe_compact(log: BatchLog, session: SparkSession, batch_id: int, schemas: dict, every: int) -> None:
+    """Fold the published batches into one snapshot every ``every`` batches."""
+    if every and (batch_id + 1) % every == 0:
+        log.compact(session, schemas)
+
+
 def _latest(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per key, the columns of the row from the latest batch."""
     latest = F.max_by(F.struct(*columns), "batch_id")
@@ -108,7 +117,7 @@ def _latest(df: DataFrame, key: str, columns: list[str]) -> DataFrame:
 
 # Daily call counts.
 
-def run_daily_call_counts(spark: SparkSession, calls: DataFrame, out: str) -> None:
+def run_daily_call_counts(spark: SparkSession, calls: DataFrame, out: str, compact_every: int = COMPACT_EVERY) -> None:
     """Count each micro-batch per (day, endpoint, user) and publish the partial counts."""
     log = BatchLog(f"{out}/counts")
 
@@ -121,6 +130,7 @@ def run_daily_call_counts(spark: SparkSession, calls: DataFrame, out: str) -> No
             .agg(F.count(F.lit(1)).alias("call_count"))
         )
         log.publish(batch.sparkSession, batch_id, {"counts": counts})
+        _maybe_compact(log, batch.sparkSession, batch_id, {"counts": COUNTS}, compact_every)
 
     _drain(calls, handle, f"{out}/checkpoint")
 
@@ -132,14 +142,18 @@ def daily_call_counts(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_daily_call_counts(
-    spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Per-day, per-endpoint, per-user call counts of the raw log, kept by a stream.
 
     No watermark: a late row, whatever its lag, adds to its day.
     """
     out = out or new_run_folder(spark, "stream_daily_call_counts")
-    run_daily_call_counts(spark, stream_table(spark, folder, "api_calls", max_files_per_trigger), out)
+    run_daily_call_counts(spark, stream_table(spark, folder, "api_calls", max_files_per_trigger), out, compact_every)
     return daily_call_counts(spark, out)
 
 
@@ -151,8 +165,16 @@ def _catalog_state(spark: SparkSession, log: BatchLog, samples: DataFrame, sourc
     return grown, recorded
 
 
+CATALOG_LOG = {"samples": SAMPLES, "sample_sources": SAMPLE_SOURCES, "blobs": BLOBS}
+
+
 def run_ingest_stream(
-    spark: SparkSession, submissions: DataFrame, samples: DataFrame, sources: DataFrame, out: str
+    spark: SparkSession,
+    submissions: DataFrame,
+    samples: DataFrame,
+    sources: DataFrame,
+    out: str,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     log = BatchLog(f"{out}/batches")
 
@@ -173,12 +195,17 @@ def run_ingest_stream(
                 "blobs": result.new_blobs.select("sha256", "key", "content"),
             },
         )
+        _maybe_compact(log, session, batch_id, {"outcomes": INGEST_OUTCOMES, **CATALOG_LOG}, compact_every)
 
     _drain(submissions, handle, f"{out}/checkpoint")
 
 
 def stream_ingest_submissions(
-    spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Ingest submissions as they arrive; returns one outcome per submission."""
     out = out or new_run_folder(spark, "stream_ingest_submissions")
@@ -188,13 +215,16 @@ def stream_ingest_submissions(
         read_table(spark, folder, "samples"),
         read_table(spark, folder, "sample_sources"),
         out,
+        compact_every,
     )
     return BatchLog(f"{out}/batches").read(spark, "outcomes", INGEST_OUTCOMES).drop("batch_id")
 
 
 # Enrichment.
 
-def run_enrichment_stream(spark: SparkSession, arrivals: DataFrame, blobs: DataFrame, out: str) -> None:
+def run_enrichment_stream(
+    spark: SparkSession, arrivals: DataFrame, blobs: DataFrame, out: str, compact_every: int = COMPACT_EVERY
+) -> None:
     log = BatchLog(f"{out}/batches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -207,6 +237,7 @@ def run_enrichment_stream(spark: SparkSession, arrivals: DataFrame, blobs: DataF
         waiting = seen.filter(F.col("pending") == 1).join(done, "id", "left_anti")
         results = enrichment.enrich_pending(waiting, blobs)
         log.publish(session, batch_id, {"arrivals": batch.select(SAMPLES.fieldNames()), "results": results})
+        _maybe_compact(log, session, batch_id, {"arrivals": SAMPLES, "results": ENRICHED}, compact_every)
 
     _drain(arrivals, handle, f"{out}/checkpoint")
 
@@ -224,12 +255,20 @@ def enriched_catalog(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_enrichment(
-    spark: SparkSession, folder: str, out: str | None = None, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Enrich pending samples as catalog rows arrive, re-examining every row still pending."""
     out = out or new_run_folder(spark, "stream_enrichment")
     run_enrichment_stream(
-        spark, stream_table(spark, folder, "samples", max_files_per_trigger), read_table(spark, folder, "blobs"), out
+        spark,
+        stream_table(spark, folder, "samples", max_files_per_trigger),
+        read_table(spark, folder, "blobs"),
+        out,
+        compact_every,
     )
     return enrichment_results(spark, out)
 
@@ -246,6 +285,7 @@ def run_url_stream(
     now: int | None = None,
     self_token: str = tasks.SELF_TOKEN,
     max_bytes: int = tasks.MAX_BYTES,
+    compact_every: int = COMPACT_EVERY,
 ) -> None:
     log = BatchLog(f"{out}/batches")
 
@@ -273,6 +313,8 @@ def run_url_stream(
                 "blobs": result.new_blobs.select("sha256", "key", "content"),
             },
         )
+        schemas = {"task_outcomes": TASK_OUTCOMES, "ingest": INGEST_OUTCOMES, **CATALOG_LOG}
+        _maybe_compact(log, session, batch_id, schemas, compact_every)
 
     _drain(responses, handle, f"{out}/checkpoint")
 
@@ -320,6 +362,7 @@ def stream_url_ingest(
     self_token: str = tasks.SELF_TOKEN,
     max_bytes: int = tasks.MAX_BYTES,
     max_files_per_trigger: int | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Finish tasks as their responses arrive and ingest the accepted bodies."""
     out = out or new_run_folder(spark, "stream_url_ingest")
@@ -335,5 +378,6 @@ def stream_url_ingest(
         now,
         self_token,
         max_bytes,
+        compact_every,
     )
     return url_stream_outcomes(spark, url_tasks, samples, out)

@@ -342,3 +342,50 @@ def test_export_on_empty_catalog_writes_nothing(spark, scratch):
     folder = make_folder(spark)
     assert jobs.export_daily(spark, folder, out=os.path.join(scratch, "e")).count() == 0
     assert reports.latest_export_window(spark, folder).first().day is None
+
+
+# Enrichment.
+
+def test_enrichment_outcomes_and_rerun(spark, scratch):
+    pe = b"MZ" + b"\x00" * 200
+    text = b"invented readable text\n" * 20
+    samples = [
+        sample_row(1, pe, pending=1, size=None, ftype="-"),
+        sample_row(2, text, pending=1, size=None, ftype="-"),
+        sample_row(3, b"invented missing", pending=1, size=None, ftype="-"),
+        sample_row(4, b"invented empty", pending=1, size=None, ftype="-"),
+        sample_row(5, text, pending=1, size=None, ftype="-"),
+        sample_row(6, b"invented done", pending=0, size=13, ftype="ASCII", ssdeep="3:x:y"),
+    ]
+    blobs = [
+        (sha(pe), shard(sha(pe)), pe),
+        (sha(text), shard(sha(text)), text),
+        (sample_row(4, b"invented empty")[3], shard(sample_row(4, b"invented empty")[3]), b""),
+        (sha(b"orphan"), shard(sha(b"orphan")), b"orphan"),
+    ]
+    folder = make_folder(spark, samples=samples, blobs=blobs)
+    out = os.path.join(scratch, "enrich")
+    results = _by(jobs.enrich_pending(spark, folder, out=out), "id")
+    assert {k: v.outcome for k, v in results.items()} == {1: "ok", 2: "ok", 3: "missing", 4: "empty", 5: "ok"}
+    assert (results[1].size, results[1].ftype, results[1].pending_after) == (len(pe), "MS-DOS", 0)
+    assert results[2].ftype == "ASCII" and results[2].ssdeep == results[5].ssdeep is not None
+    assert (results[3].pending_after, results[3].size, results[3].ftype) == (1, None, "-")
+    catalog_next = spark.read.parquet(os.path.join(out, "samples.parquet"))
+    after = _by(catalog_next, "id")
+    assert after[6].ssdeep == "3:x:y" and after[6].size == 13
+    assert [after[i].pending for i in range(1, 7)] == [0, 0, 1, 1, 0, 0]
+    folder2 = make_folder(spark, samples=[tuple(r) for r in catalog_next.collect()], blobs=blobs)
+    again = _by(jobs.enrich_pending(spark, folder2), "id")
+    assert {k: v.outcome for k, v in again.items()} == {3: "missing", 4: "empty"}
+
+
+def test_backfill_rerun_changes_nothing(spark, scratch):
+    h = [sha(f"invented {i}".encode()) for i in range(3)]
+    samples = [sample_row(i + 1, f"invented {i}".encode(), size=None) for i in range(3)]
+    folder = make_folder(spark, samples=samples, object_listing=[(shard(h[0]), 7), (shard(h[1]), 0)])
+    out = os.path.join(scratch, "backfill")
+    jobs.backfill_sizes(spark, folder, out=out)
+    filled = spark.read.parquet(os.path.join(out, "samples.parquet"))
+    folder2 = make_folder(spark, samples=[tuple(r) for r in filled.collect()], object_listing=[(shard(h[0]), 7), (shard(h[1]), 0)])
+    assert reports.fill_missing_sizes(spark, folder2).count() == 0
+    assert sorted(jobs.backfill_sizes(spark, folder2).collect()) == sorted(filled.select("id", "size").collect())

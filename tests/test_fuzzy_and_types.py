@@ -59,6 +59,9 @@ def _inputs():
     rng = random.Random(7)
     yield b""
     yield b"a"
+    yield b"ab"
+    yield b"abcdef"
+    yield b"abcdefgh"
     yield b"\x00" * 5000
     yield bytes(rng.randrange(256) for _ in range(300))
     yield bytes(rng.randrange(256) for _ in range(20000))

@@ -36,3 +36,23 @@ def test_source_hosts_match_brute_force(spark):
     assert got["[2001:db8::1]"][2] is True
     assert got[None][:2] == (1, 1)
     assert sum(v[0] for v in got.values()) == len(URLS)
+
+
+def test_list_objects_keeps_empty_and_hidden_files(spark, scratch):
+    import os
+
+    from hashcatalog.operators.blobs import list_objects, read_blob_files
+
+    # Invented files, including a zero-byte one and hidden names.
+    files = {"abc/def/one": b"1", "abc/_under": b"22", "abc/.dot": b"333", "top": b"", "x/y/z/deep": b"4444"}
+    for key, data in files.items():
+        path = os.path.join(scratch, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as f:
+            f.write(data)
+    listed = {r.key: r.size for r in list_objects(spark, scratch).collect()}
+    assert listed == {k: len(v) for k, v in files.items()}
+    import hashlib
+
+    hashed = {r.key: r.sha256 for r in read_blob_files(spark, scratch).collect()}
+    assert hashed == {k: hashlib.sha256(v).hexdigest() for k, v in files.items()}

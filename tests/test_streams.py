@@ -13,6 +13,7 @@ import glob
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from hashcatalog.operators import enrichment, ingest, tasks
@@ -50,17 +51,19 @@ def _drop_last_commit(out):
         os.remove(crc)
 
 
-def test_daily_call_counts_stream_restart_and_replay(spark, sf001, scratch):
+@pytest.mark.parametrize("compact_every", [100, 1])
+def test_daily_call_counts_stream_restart_and_replay(spark, sf001, scratch, compact_every):
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
     files = _split(spark, sf001, "api_calls", scratch, 3)
     out = os.path.join(scratch, "out")
+    run = {"out": out, "max_files_per_trigger": 1, "compact_every": compact_every}
     _arrive(files[:2], folder, "api_calls")
-    streams.stream_daily_call_counts(spark, folder, out=out, max_files_per_trigger=1)
+    streams.stream_daily_call_counts(spark, folder, **run)
     _arrive(files[2:], folder, "api_calls")
-    streams.stream_daily_call_counts(spark, folder, out=out, max_files_per_trigger=1)
+    streams.stream_daily_call_counts(spark, folder, **run)
     _drop_last_commit(out)
-    result = streams.stream_daily_call_counts(spark, folder, out=out, max_files_per_trigger=1)
+    result = streams.stream_daily_call_counts(spark, folder, **run)
 
     calls = read_table(spark, sf001, "api_calls")
     expected = (
@@ -146,3 +149,20 @@ def test_url_stream_matches_batch_outcomes(spark, sf001, scratch):
     max_id = read_table(spark, sf001, "samples").agg(F.max("id")).first()[0]
     assert all(v.sample_id > max_id for v in got.values() if v.ingest == "new")
     assert all(v.sample_id <= max_id for v in got.values() if v.ingest == "known")
+
+
+def test_batch_log_compaction_keeps_every_row(spark, scratch):
+    from pyspark.sql.types import LongType, StructField, StructType
+
+    from hashcatalog.streaming.batchlog import BatchLog
+
+    schema = StructType([StructField("v", LongType(), True)])
+    log = BatchLog(os.path.join(scratch, "log"))
+    for b in range(3):
+        log.publish(spark, b, {"t": spark.createDataFrame([(b * 10 + i,) for i in range(2)], schema)})
+    log.compact(spark, {"t": schema})
+    log.publish(spark, 3, {"t": spark.createDataFrame([(30,)], schema)})
+    rows = sorted((r.v, r.batch_id) for r in log.read(spark, "t", schema).collect())
+    assert rows == [(0, 0), (1, 0), (10, 1), (11, 1), (20, 2), (21, 2), (30, 3)]
+    assert log.published(1) and log.published(3) and not log.published(4)
+    assert schema.fieldNames() == ["v"]
