@@ -94,6 +94,19 @@ def digest_conflicts(samples: DataFrame) -> DataFrame:
     return sha.unionByName(md5)
 
 
+def ingest_volume_by_day(samples: DataFrame) -> DataFrame:
+    """Per UTC day of ``added``: samples, pending ones, known bytes and rows without a size.
+
+    The growth curve of the corpus; NULL ``added`` forms one NULL day.
+    """
+    return samples.groupBy(utc_date(F.col("added")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_samples"),
+        F.count_if(F.col("pending") == 1).alias("n_pending"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("known_bytes"),
+        F.count_if(F.col("size").isNull()).alias("n_unsized"),
+    )
+
+
 # DuckDB statements of the same results over tables registered as views
 # under their names, at the default parameters; used as test oracles.
 _DAY_OF_ADDED = "DATE '1970-01-01' + CAST(floor(added / 86400) AS INTEGER)"
@@ -162,3 +175,11 @@ def source_hosts(sources: DataFrame) -> DataFrame:
             F.col("host").rlike(r"^(\d{1,3}\.){3}\d{1,3}$") | F.col("host").startswith("["), F.lit(False)
         ).alias("ip_literal"),
     )
+
+INGEST_VOLUME_BY_DAY_SQL = f"""
+SELECT {_DAY_OF_ADDED} AS day, CAST(count(*) AS BIGINT) AS n_samples,
+       CAST(count(*) FILTER (WHERE pending = 1) AS BIGINT) AS n_pending,
+       CAST(coalesce(sum(size), 0) AS BIGINT) AS known_bytes,
+       CAST(count(*) FILTER (WHERE size IS NULL) AS BIGINT) AS n_unsized
+FROM samples GROUP BY 1
+"""

@@ -82,6 +82,23 @@ def apply_enrichment(samples: DataFrame, results: DataFrame) -> DataFrame:
     return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in samples.columns])
 
 
+def stale_pending(samples: DataFrame, blobs: DataFrame, now: int = 1782907200, days: int = 7) -> DataFrame:
+    """Samples pending since before ``now - days*86400``: age in days and whether an object exists.
+
+    These are the rows enrichment keeps retrying; ``has_object`` false means
+    the bytes never reached the store.
+    """
+    stored = blobs.select("sha256").distinct().withColumn("has_object", F.lit(True))
+    old = samples.filter((F.col("pending") == 1) & (F.col("added") < F.lit(now - days * 86400)))
+    return old.select("id", "sha256", "added").join(stored, "sha256", "left").select(
+        "id",
+        "sha256",
+        "added",
+        F.floor((F.lit(now) - F.col("added")) / 86400).cast("long").alias("age_days"),
+        F.coalesce("has_object", F.lit(False)).alias("has_object"),
+    )
+
+
 # DuckDB statements of the same results over tables registered as views
 # under their names; used as test oracles.  Type and fuzzy hash are
 # computed in Spark only, so these state outcome, size and pending.
@@ -98,3 +115,9 @@ SELECT s.id,
 FROM samples s LEFT JOIN blobs b ON s.sha256 = b.sha256
 WHERE s.pending = 1
 """
+
+STALE_PENDING_SQL = """
+SELECT s.id, s.sha256, s.added, CAST(floor((1782907200 - s.added) / 86400) AS BIGINT) AS age_days,
+       EXISTS (SELECT 1 FROM blobs b WHERE b.sha256 = s.sha256) AS has_object
+FROM samples s WHERE s.pending = 1 AND s.added < 1782907200 - 7 * 86400
+"""

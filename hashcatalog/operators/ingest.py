@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from hashcatalog.functions.digests import md5_hex, n_bytes, sha1_hex, sha256_hex, shard_key
 from hashcatalog.functions.filetype import file_type
 from hashcatalog.functions.ordering import numbered
+from hashcatalog.sources.schemas import SAMPLE_SOURCES
 
 
 def content_digests(submissions: DataFrame) -> DataFrame:
@@ -227,18 +228,23 @@ def ingest(
     return IngestResult(non_empty.unionByName(empty), new_samples, new_sources, blobs)
 
 
+def _no_sources(samples: DataFrame) -> DataFrame:
+    return samples.sparkSession.createDataFrame([], SAMPLE_SOURCES)
+
+
 def insert_new_samples(submissions: DataFrame, samples: DataFrame) -> DataFrame:
-    return ingest(submissions, samples, samples.sparkSession.createDataFrame([], "id long, source string, added long")).new_samples
+    """The catalog rows that ingest appends for unseen content."""
+    return ingest(submissions, samples, _no_sources(samples)).new_samples
 
 
 def insert_new_sources(submissions: DataFrame, samples: DataFrame, sources: DataFrame) -> DataFrame:
+    """The (sample, source URL) rows that ingest appends."""
     return ingest(submissions, samples, sources).new_sources
 
 
 def write_blobs(submissions: DataFrame, samples: DataFrame) -> DataFrame:
     """The objects to store for new samples, one per new digest."""
-    empty_sources = samples.sparkSession.createDataFrame([], "id long, source string, added long")
-    return ingest(submissions, samples, empty_sources).new_blobs
+    return ingest(submissions, samples, _no_sources(samples)).new_blobs
 
 
 # DuckDB statements of the same results over tables registered as views

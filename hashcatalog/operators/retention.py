@@ -104,19 +104,24 @@ class Compaction:
     report: DataFrame
 
 
+def _retention_counts(calls: DataFrame, daily: DataFrame, now: int, raw_days: int, user_days: int) -> dict:
+    """One-row count aggregates of a compaction run, each group counted once."""
+    tier1 = rollup_calls_daily(calls, now, raw_days)
+    merged_keys = daily.select(*DAILY_KEY).unionByName(tier1.select(*DAILY_KEY))
+    collapsed = merged_keys.filter(_collapsing(now, user_days)).distinct()
+    return {
+        "raw_expired": calls.filter(_rolled(calls, now, raw_days)).agg(F.count(F.lit(1))),
+        "tier1_groups": tier1.agg(F.count(F.lit(1))),
+        "user_rows_collapsed": collapsed.agg(F.count(F.lit(1))),
+        "tier2_groups": collapsed.select("day", "endpoint").distinct().agg(F.count(F.lit(1))),
+    }
+
+
 def compact_report(
     calls: DataFrame, daily: DataFrame, now: int = DEFAULT_NOW, raw_days: int = 30, user_days: int = 365
 ) -> DataFrame:
     """One row: raw rows expired, tier 1 groups, per-user rows collapsed, tier 2 groups."""
-    tier1 = rollup_calls_daily(calls, now, raw_days)
-    merged_keys = daily.select(*DAILY_KEY).unionByName(tier1.select(*DAILY_KEY))
-    collapsed = merged_keys.filter(_collapsing(now, user_days)).distinct()
-    return _one_row(
-        raw_expired=calls.filter(_rolled(calls, now, raw_days)).agg(F.count(F.lit(1))),
-        tier1_groups=tier1.agg(F.count(F.lit(1))),
-        user_rows_collapsed=collapsed.agg(F.count(F.lit(1))),
-        tier2_groups=collapsed.select("day", "endpoint").distinct().agg(F.count(F.lit(1))),
-    )
+    return _one_row(**_retention_counts(calls, daily, now, raw_days, user_days))
 
 
 def compact_api_calls(
@@ -161,14 +166,8 @@ def retention_report(
     ip_days: int = 90,
 ) -> DataFrame:
     """One row with the counts of a whole retention run, groups counted once."""
-    tier1 = rollup_calls_daily(calls, now, raw_days)
-    merged_keys = daily.select(*DAILY_KEY).unionByName(tier1.select(*DAILY_KEY))
-    collapsed = merged_keys.filter(_collapsing(now, user_days)).distinct()
     return _one_row(
-        raw_expired=calls.filter(_rolled(calls, now, raw_days)).agg(F.count(F.lit(1))),
-        tier1_groups=tier1.agg(F.count(F.lit(1))),
-        user_rows_collapsed=collapsed.agg(F.count(F.lit(1))),
-        tier2_groups=collapsed.select("day", "endpoint").distinct().agg(F.count(F.lit(1))),
+        **_retention_counts(calls, daily, now, raw_days, user_days),
         users_scrubbed=users.filter(_scrubbed(now, ip_days)).agg(F.count(F.lit(1))),
     )
 

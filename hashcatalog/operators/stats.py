@@ -101,7 +101,7 @@ def _json_key(key: Column) -> Column:
     return F.regexp_extract(F.to_json(F.array(key)), r"^\[(.*)\]$", 1)
 
 
-def _json_object(rows: DataFrame, order: str, key: Column, value: str) -> Column:
+def _json_object(order: str, key: Column, value: str) -> Column:
     """Aggregate expression: ``{"k": v, ...}`` in ``order``, with json.dumps spacing."""
     entries = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), key.alias("k"), F.col(value).alias("v"))))
     pairs = F.transform(entries, lambda e: F.concat(_json_key(e["k"]), F.lit(": "), e["v"].cast("string")))
@@ -138,12 +138,12 @@ def encode_stats(samples: DataFrame, calls: DataFrame, daily: DataFrame) -> Data
         "o", F.when(F.col("year").isNull(), F.lit(-(2**31))).otherwise(F.col("year"))
     )
     year_row = years.agg(
-        _json_object(years, "o", F.coalesce(F.col("year").cast("string"), F.lit("None")), "n").alias("value")
+        _json_object("o", F.coalesce(F.col("year").cast("string"), F.lit("None")), "n").alias("value")
     ).select(F.lit("uploads_by_year").alias("name"), "value")
 
     types = file_type_breakdown(samples)
     type_row = types.agg(
-        _json_object(types, "rank", F.coalesce(F.col("ftype"), F.lit("null")), "n").alias("value")
+        _json_object("rank", F.coalesce(F.col("ftype"), F.lit("null")), "n").alias("value")
     ).select(F.lit("file_type_breakdown").alias("name"), "value")
 
     calls_row = api_calls_all_time(calls, daily).select(

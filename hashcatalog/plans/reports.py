@@ -300,3 +300,11 @@ def scan_catalog_jdbc(
 def scan_bucket_folder(spark: SparkSession, root: str) -> DataFrame:
     """A bucket copy on a filesystem listed as (key, size), bodies unread."""
     return blobs.list_objects(spark, root)
+
+
+def ingest_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.ingest_volume_by_day(_t(spark, folder, "samples"))
+
+
+def stale_pending(spark: SparkSession, folder: str, now: int = NOW, days: int = 7) -> DataFrame:
+    return enrichment.stale_pending(_t(spark, folder, "samples"), _t(spark, folder, "blobs"), now, days)

@@ -39,6 +39,8 @@ CASES = [
     ("calendar_columns", reports.calendar_columns, catalog.CALENDAR_COLUMNS_SQL, None),
     ("digest_conflicts", reports.digest_conflicts, catalog.DIGEST_CONFLICTS_SQL, None),
     ("load_catalog_validated", jobs.load_catalog_validated, catalog.LOAD_CATALOG_VALIDATED_SQL, None),
+    ("ingest_volume_by_day", reports.ingest_volume_by_day, catalog.INGEST_VOLUME_BY_DAY_SQL, None),
+    ("stale_pending", reports.stale_pending, enrichment.STALE_PENDING_SQL, None),
     ("scan_object_listing", reports.scan_object_listing, backfill.SCAN_OBJECT_LISTING_SQL, None),
     ("parse_object_keys", reports.parse_object_keys, backfill.PARSE_OBJECT_KEYS_SQL, None),
     ("fill_missing_sizes", reports.fill_missing_sizes, backfill.FILL_MISSING_SIZES_SQL, None),
