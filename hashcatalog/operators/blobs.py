@@ -130,6 +130,42 @@ def write_blob_files(blobs: DataFrame, root: str) -> None:
     blobs.select("key", "content").mapInArrow(run, "written long").agg(F.sum("written")).collect()
 
 
+def _fetch(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = open_filesystem(root)
+        schema = pa.schema([("sha256", pa.string()), ("key", pa.string()), ("content", pa.binary())])
+        for batch in batches:
+            digests, keys, contents = [], [], []
+            for digest in batch.column("sha256").to_pylist():
+                if digest is None or len(digest) < 9:
+                    continue
+                key = f"{digest[0:3]}/{digest[3:6]}/{digest[6:9]}/{digest}"
+                path = f"{base}/{key}"
+                if fs.get_file_info(path).type != pafs.FileType.File:
+                    continue
+                with fs.open_input_stream(path) as stream:
+                    contents.append(stream.read())
+                digests.append(digest)
+                keys.append(key)
+            yield pa.RecordBatch.from_pydict({"sha256": digests, "key": keys, "content": contents}, schema=schema)
+
+    return run
+
+
+def fetch_objects(digests: DataFrame, root: str) -> DataFrame:
+    """The stored objects of the given digests, read by shard key from a blob store.
+
+    Only the named objects are read, so enriching a few pending samples of
+    a store of any size reads a few objects; a digest without an object is
+    absent from the result.  The digests are spread over the cluster first,
+    so the reads run in parallel.
+    """
+    spark = digests.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = digests.select("sha256").distinct().repartition(n, "sha256")
+    return wanted.mapInArrow(_fetch(root), "sha256 string, key string, content binary")
+
+
 # DuckDB statement of the same result over tables registered as views under
 # their names; used as a test oracle.
 BLOB_INTEGRITY_CHECK_SQL = """

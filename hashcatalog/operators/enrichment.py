@@ -82,6 +82,18 @@ def apply_enrichment(samples: DataFrame, results: DataFrame) -> DataFrame:
     return joined.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in samples.columns])
 
 
+def enrich_pending_from_store(samples: DataFrame, store_root: str) -> DataFrame:
+    """``enrich_pending`` with the objects read by key from a blob store folder.
+
+    Only the objects of pending digests are read; the rest of the store is
+    never touched.
+    """
+    from hashcatalog.operators.blobs import fetch_objects
+
+    pending = samples.filter(F.col("pending") == 1).select("sha256")
+    return enrich_pending(samples, fetch_objects(pending, store_root))
+
+
 def stale_pending(samples: DataFrame, blobs: DataFrame, now: int = 1782907200, days: int = 7) -> DataFrame:
     """Samples pending since before ``now - days*86400``: age in days and whether an object exists.
 

@@ -128,6 +128,15 @@ def enrich_pending(spark: SparkSession, folder: str, out: str | None = None) ->
     return run_enrichment(spark, _t(spark, folder, "samples"), _t(spark, folder, "blobs"), out)["outcomes"]
 
 
+def enrich_pending_from_store(spark: SparkSession, folder: str, store_root: str, out: str | None = None) -> DataFrame:
+    """Enrich pending samples with their objects read by key from ``store_root``."""
+    out = _folder(spark, "enrich_pending_from_store", out)
+    samples = _t(spark, folder, "samples")
+    results = enrichment.enrich_pending_from_store(samples, store_root).checkpoint()
+    publish(spark, out, {"outcomes": results, "samples": enrichment.apply_enrichment(samples, results)})
+    return read_published(spark, out, "outcomes")
+
+
 def upload_to_enriched_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ingest the submissions, then enrich the grown catalog with the stored bytes added."""
     out = _folder(spark, "upload_to_enriched_catalog", out)

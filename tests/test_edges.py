@@ -389,3 +389,13 @@ def test_backfill_rerun_changes_nothing(spark, scratch):
     folder2 = make_folder(spark, samples=[tuple(r) for r in filled.collect()], object_listing=[(shard(h[0]), 7), (shard(h[1]), 0)])
     assert reports.fill_missing_sizes(spark, folder2).count() == 0
     assert sorted(jobs.backfill_sizes(spark, folder2).collect()) == sorted(filled.select("id", "size").collect())
+
+
+def test_enrichment_from_store_equals_table(spark, sf001, scratch):
+    from hashcatalog.operators.blobs import write_blob_files
+
+    store = os.path.join(scratch, "store")
+    write_blob_files(read_table(spark, sf001, "blobs"), store)
+    from_store = jobs.enrich_pending_from_store(spark, sf001, store, out=os.path.join(scratch, "a"))
+    from_table = jobs.enrich_pending(spark, sf001, out=os.path.join(scratch, "b"))
+    assert sorted(from_store.collect(), key=str) == sorted(from_table.collect(), key=str)
