@@ -51,3 +51,20 @@ def cutoff(now: int, days: int) -> int:
 def cutoff_date_literal(now: int, days: int) -> Column:
     """The UTC date of ``now - days * 86400`` as a literal date column."""
     return F.date_from_unix_date(F.lit(cutoff(now, days) // DAY_SECONDS))
+
+
+def retention_cutoffs(now: int, raw_days: int = 30, ip_days: int = 90, user_days: int = 365) -> dict:
+    """The cutoffs of one retention run, all from the same ``now``.
+
+    ``raw`` and ``ip`` are instants (epoch seconds); ``user_day`` is the UTC
+    date of ``now - user_days * 86400``, since daily summaries are keyed by
+    date.  Whole days of 86,400 s are used, never calendar months.
+    """
+    import datetime as dt
+
+    user = cutoff(now, user_days)
+    return {
+        "raw": cutoff(now, raw_days),
+        "ip": cutoff(now, ip_days),
+        "user_day": dt.date(1970, 1, 1) + dt.timedelta(days=user // DAY_SECONDS),
+    }

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Leading-byte signatures, checked in this order: (bytes at offset 0, label).
@@ -47,21 +47,23 @@ ASCII_TEXT_OUTSIDE = "[^\\x07-\\x0d\\x1b\\x20-\\x7e]"
 UTF8_CONTROL = "[\\x00-\\x06\\x0e-\\x1a\\x1c-\\x1f\\x7f]"
 
 
-def _starts_with(content: Column, prefix: bytes) -> Column:
-    return F.substring(content, 1, len(prefix)) == F.lit(bytearray(prefix))
+HEAD_BYTES = 64
 
 
-def _le_uint(content: Column, offset: Column | int, width: int) -> Column:
-    """Little-endian unsigned integer of ``width`` bytes at 0-based ``offset``."""
-    pos = F.lit(offset + 1) if isinstance(offset, int) else offset + F.lit(1)
-    raw = F.hex(F.substring(content, pos, F.lit(width)))
-    swapped = F.concat(*[F.substring(raw, 2 * i + 1, 2) for i in reversed(range(width))])
-    return F.when(F.length(raw) == 2 * width, F.conv(swapped, 16, 10).cast("long"))
+def _le_hex(hex_text: Column, start_byte: int, width: int) -> Column:
+    """Little-endian unsigned integer of ``width`` bytes at a 0-based offset of a hex string."""
+    swapped = F.concat(*[F.substring(hex_text, 2 * (start_byte + i) + 1, 2) for i in reversed(range(width))])
+    return F.when(F.length(hex_text) >= 2 * (start_byte + width), F.conv(swapped, 16, 10).cast("long"))
 
 
-def _pe_label(content: Column) -> Column:
+def _le_uint(content: Column, offset: Column, width: int) -> Column:
+    """Little-endian unsigned integer of ``width`` bytes at a 0-based offset of ``content``."""
+    return _le_hex(F.hex(F.substring(content, offset + F.lit(1), F.lit(width))), 0, width)
+
+
+def _pe_label(content: Column, head: Column) -> Column:
     """``PE32`` or ``PE32+`` from the optional header, ``MS-DOS`` without a PE header."""
-    offset = _le_uint(content, 60, 4)
+    offset = _le_hex(head, 60, 4)
     header = F.when(offset < F.octet_length(content), offset).cast("int")
     signature = F.substring(content, header + F.lit(1), F.lit(4))
     optional_magic = _le_uint(content, header + F.lit(24), 2)
@@ -74,7 +76,8 @@ def _pe_label(content: Column) -> Column:
     )
 
 
-def _text_label(content: Column) -> Column:
+def text_label(content: Column) -> Column:
+    """``XML``, ``HTML``, ``ASCII`` or ``UTF-8`` for text content, else NULL."""
     text = content.cast("string")
     head = F.lower(F.substring(text, 1, 1024))
     ascii_text = ~text.rlike(ASCII_TEXT_OUTSIDE)
@@ -88,18 +91,44 @@ def _text_label(content: Column) -> Column:
     )
 
 
-def file_type(content: Column, extra_rules: Sequence[tuple[Column, str]] = ()) -> Column:
-    """The label of ``content``; NULL content gives NULL.
+def head_hex(content: Column) -> Column:
+    """Upper-case hex of the first bytes, which the signature rules look at."""
+    return F.hex(F.substring(content, 1, HEAD_BYTES))
 
-    ``extra_rules`` are (condition, label) pairs tried before the built-in
-    rules, for formats the built-in table lacks.
-    """
-    label = F.when(content.isNull(), F.lit(None).cast("string")).when(
-        F.octet_length(content) == 0, F.lit("empty")
-    )
+
+def label_of(
+    content: Column, head: Column, text: Column, extra_rules: Sequence[tuple[Column, str]] = ()
+) -> Column:
+    """The label from the bytes, their leading hex and their text label."""
+    label = F.when(F.octet_length(content) == 0, F.lit("empty"))
     for condition, name in extra_rules:
         label = label.when(condition, F.lit(name))
-    label = label.when(_starts_with(content, b"MZ"), _pe_label(content))
+    label = label.when(head.startswith(b"MZ".hex().upper()), _pe_label(content, head))
     for prefix, name in MAGIC_PREFIXES:
-        label = label.when(_starts_with(content, prefix), F.lit(name))
-    return F.when(content.isNotNull(), F.coalesce(label.otherwise(_text_label(content)), F.lit("data")))
+        label = label.when(head.startswith(prefix.hex().upper()), F.lit(name))
+    return F.when(content.isNotNull(), F.coalesce(label.otherwise(text), F.lit("data")))
+
+
+def file_type(content: Column, extra_rules: Sequence[tuple[Column, str]] = ()) -> Column:
+    """The label of ``content`` as one expression; NULL content gives NULL.
+
+    ``extra_rules`` are (condition, label) pairs tried before the built-in
+    rules, for formats the built-in table lacks.  For whole tables prefer
+    ``with_file_type``, which computes the shared parts once.
+    """
+    return label_of(content, head_hex(content), text_label(content), extra_rules)
+
+
+def with_file_type(
+    df: DataFrame, content: str = "content", out: str = "ftype", extra_rules: Sequence[tuple[Column, str]] = ()
+) -> DataFrame:
+    """``df`` with the label of column ``content`` in ``out``.
+
+    The leading hex and the text label are computed once per row in their
+    own projection; Spark keeps that projection because the rules use them
+    many times, so the generated code stays small and compiles quickly.
+    """
+    c = F.col(content)
+    staged = df.withColumn("_ft_head", head_hex(c)).withColumn("_ft_text", text_label(c))
+    labelled = staged.withColumn(out, label_of(c, F.col("_ft_head"), F.col("_ft_text"), extra_rules))
+    return labelled.drop("_ft_head", "_ft_text")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashcatalog.functions.digests import n_bytes
-from hashcatalog.functions.filetype import file_type
+from hashcatalog.functions.filetype import with_file_type
 from hashcatalog.functions.fuzzy import fuzzy_hash
 
 
@@ -33,10 +33,11 @@ def enrich_objects(blobs: DataFrame, digests: DataFrame) -> DataFrame:
     wanted = blobs.join(digests.select("sha256").distinct(), "sha256", "left_semi")
     content = F.col("content")
     size = n_bytes(content)
-    return wanted.select(
+    typed = with_file_type(wanted.select("sha256", "content"), out="_type")
+    return typed.select(
         "sha256",
         size.alias("blob_size"),
-        F.when(size > 0, file_type(content)).alias("blob_ftype"),
+        F.when(size > 0, F.col("_type")).alias("blob_ftype"),
         F.when(size > 0, fuzzy_hash(content)).alias("blob_ssdeep"),
     )
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashcatalog.functions.digests import md5_hex, n_bytes, sha1_hex, sha256_hex, shard_key
-from hashcatalog.functions.filetype import file_type
+from hashcatalog.functions.filetype import with_file_type
 from hashcatalog.functions.ordering import numbered
 from hashcatalog.sources.schemas import SAMPLE_SOURCES
 
@@ -211,7 +211,7 @@ def ingest(
             n_bytes(F.col("content")).alias("n_bytes"),
         )
     )
-    types = blobs.select("sha256", file_type(F.col("content")).alias("ftype"))
+    types = with_file_type(blobs.select("sha256", "content")).select("sha256", "ftype")
     new_samples = new_ids.join(types, "sha256").select(
         F.col("new_id").alias("id"),
         "md5",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashcatalog.functions.filetype import file_type
+from hashcatalog.functions.filetype import with_file_type
 from hashcatalog.functions.fuzzy import fuzzy_hash
 from hashcatalog.operators import backfill, blobs, catalog, enrichment, feeds, ingest, retention, stats, tasks
 from hashcatalog.sources.tables import read_table
@@ -167,8 +167,7 @@ def blob_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def classify_file_types(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored object's file-type label, from its bytes."""
-    b = _t(spark, folder, "blobs")
-    return b.select("sha256", "key", file_type(F.col("content")).alias("ftype"))
+    return with_file_type(_t(spark, folder, "blobs")).select("sha256", "key", "ftype")
 
 
 def fuzzy_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ import struct
 import pytest
 from pyspark.sql import functions as F
 
-from hashcatalog.functions.filetype import file_type
+from hashcatalog.functions.filetype import file_type, with_file_type
 from hashcatalog.functions.fuzzy import fuzzy_digest, fuzzy_hash
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -134,8 +134,10 @@ TYPE_CASES = [
 def test_file_type_rules(spark):
     df = spark.createDataFrame([(i, c) for i, (c, _) in enumerate(TYPE_CASES)], "i int, content binary")
     got = {r.i: r.t for r in df.select("i", file_type(F.col("content")).alias("t")).collect()}
+    staged = {r.i: r.ftype for r in with_file_type(df).collect()}
     for i, (content, label) in enumerate(TYPE_CASES):
         assert got[i] == label, (content[:12], got[i], label)
+        assert staged[i] == label, (content[:12], staged[i], label)
 
 
 def test_file_type_of_null_is_null(spark):

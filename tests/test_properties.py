@@ -64,3 +64,12 @@ def test_digest_from_key_matches_plain_version(spark):
     want = [plain_digest_from_key(k) for k in batch]
     assert got == want
     assert sum(w is not None for w in want) > 100
+
+
+def test_retention_cutoffs():
+    import datetime as dt
+
+    from hashcatalog.functions.calendar import retention_cutoffs
+
+    c = retention_cutoffs(1782907200)
+    assert c == {"raw": 1780315200, "ip": 1775131200, "user_day": dt.date(2025, 7, 1)}
