@@ -39,8 +39,9 @@ MAGIC_PREFIXES: list[tuple[bytes, str]] = [
     (b"{\\rtf", "Rich"),
 ]
 
-# Markup that makes a text file HTML, looked for at the start of the text.
-HTML_START = r"^\s*<(!doctype\s+html|html|head|body|title|script|iframe|meta)\b"
+# Markup that makes a text file HTML or XML, matched at the start of the text.
+HTML_START = r"(?i)^\s*<(!doctype\s+html|html|head|body|title|script|iframe|meta)\b"
+XML_START = r"^\s*<\?xml"
 
 # Characters outside these classes make a file binary rather than text.
 ASCII_TEXT_OUTSIDE = "[^\\x07-\\x0d\\x1b\\x20-\\x7e]"
@@ -79,13 +80,12 @@ def _pe_label(content: Column, head: Column) -> Column:
 def text_label(content: Column) -> Column:
     """``XML``, ``HTML``, ``ASCII`` or ``UTF-8`` for text content, else NULL."""
     text = content.cast("string")
-    head = F.lower(F.substring(text, 1, 1024))
     ascii_text = ~text.rlike(ASCII_TEXT_OUTSIDE)
     utf8_text = F.is_valid_utf8(text) & ~text.rlike(UTF8_CONTROL)
     is_text = ascii_text | utf8_text
     return (
-        F.when(is_text & head.startswith("<?xml"), F.lit("XML"))
-        .when(is_text & head.rlike(HTML_START), F.lit("HTML"))
+        F.when(is_text & text.rlike(XML_START), F.lit("XML"))
+        .when(is_text & text.rlike(HTML_START), F.lit("HTML"))
         .when(ascii_text, F.lit("ASCII"))
         .when(utf8_text, F.lit("UTF-8"))
     )

@@ -22,7 +22,7 @@ from hashcatalog.functions.calendar import DAY_SECONDS
 from hashcatalog.functions.ordering import numbered
 from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, retention, stats, tasks
 from hashcatalog.sources.tables import read_table
-from hashcatalog.sources.workspace import new_run_folder, publish, read_published
+from hashcatalog.sources.workspace import new_run_folder, publish, read_published, shared_root
 
 NOW = 1782907200
 
@@ -32,6 +32,8 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def _folder(spark: SparkSession, job: str, out: str | None) -> str:
+    """The run folder; also makes sure checkpoints have a shared folder."""
+    shared_root(spark)
     return out or new_run_folder(spark, job)
 
 

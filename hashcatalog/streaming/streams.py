@@ -30,7 +30,7 @@ from hashcatalog.operators import enrichment, ingest, tasks
 from hashcatalog.sources.schemas import BLOBS, SAMPLE_SOURCES, SAMPLES, TABLES
 from hashcatalog.sources.tables import read_table, table_path
 from hashcatalog.sources.textfiles import open_filesystem
-from hashcatalog.sources.workspace import new_run_folder
+from hashcatalog.sources.workspace import new_run_folder, shared_root
 from hashcatalog.streaming.batchlog import BatchLog
 
 COUNTS = StructType(
@@ -103,6 +103,12 @@ def _drain(stream: DataFrame, handler, checkpoint: str) -> None:
 COMPACT_EVERY = 100
 
 
+def _run_folder(spark: SparkSession, job: str, out: str | None) -> str:
+    """The stream's folder; also makes sure checkpoints have a shared folder."""
+    shared_root(spark)
+    return out or new_run_folder(spark, job)
+
+
 def _maybe_compact(log: BatchLog, session: SparkSession, batch_id: int, schemas: dict, every: int) -> None:
     """Fold the published batches into one snapshot every ``every`` batches."""
     if every and (batch_id + 1) % every == 0:
@@ -152,7 +158,7 @@ def stream_daily_call_counts(
 
     No watermark: a late row, whatever its lag, adds to its day.
     """
-    out = out or new_run_folder(spark, "stream_daily_call_counts")
+    out = _run_folder(spark, "stream_daily_call_counts", out)
     run_daily_call_counts(spark, stream_table(spark, folder, "api_calls", max_files_per_trigger), out, compact_every)
     return daily_call_counts(spark, out)
 
@@ -208,7 +214,7 @@ def stream_ingest_submissions(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Ingest submissions as they arrive; returns one outcome per submission."""
-    out = out or new_run_folder(spark, "stream_ingest_submissions")
+    out = _run_folder(spark, "stream_ingest_submissions", out)
     run_ingest_stream(
         spark,
         stream_table(spark, folder, "submissions", max_files_per_trigger),
@@ -262,7 +268,7 @@ def stream_enrichment(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Enrich pending samples as catalog rows arrive, re-examining every row still pending."""
-    out = out or new_run_folder(spark, "stream_enrichment")
+    out = _run_folder(spark, "stream_enrichment", out)
     run_enrichment_stream(
         spark,
         stream_table(spark, folder, "samples", max_files_per_trigger),
@@ -365,7 +371,7 @@ def stream_url_ingest(
     compact_every: int = COMPACT_EVERY,
 ) -> DataFrame:
     """Finish tasks as their responses arrive and ingest the accepted bodies."""
-    out = out or new_run_folder(spark, "stream_url_ingest")
+    out = _run_folder(spark, "stream_url_ingest", out)
     url_tasks = read_table(spark, folder, "url_tasks")
     samples = read_table(spark, folder, "samples")
     run_url_stream(
