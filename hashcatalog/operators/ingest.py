@@ -126,15 +126,13 @@ def ingest(
     samples: DataFrame,
     sources: DataFrame,
     hashed: DataFrame | None = None,
-    materialize=None,
     baseline: DataFrame | None = None,
 ) -> IngestResult:
     """Deduplicate a batch of submissions into the catalog.
 
     ``hashed`` may pass a materialized ``hashed_submissions`` so that the
-    bytes are hashed once however many outputs are written, and
-    ``materialize`` (for instance ``DataFrame.checkpoint``) is applied to
-    the table of new ids, which every output uses.
+    bytes are hashed once however many outputs are written.  The table of
+    new ids, which every output uses, is checkpointed by ``numbered``.
 
     ``baseline`` is the catalog before the first of a sequence of batches
     (a stream, or a backlog ingested in ordered parts).  Content that only
@@ -162,8 +160,6 @@ def ingest(
     )
     max_id = samples.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
     new_ids = numbered(fresh, order=["first_sub"], out="rank").withColumn("new_id", max_id + F.col("rank"))
-    if materialize is not None:
-        new_ids = materialize(new_ids)
 
     ids = resolved.join(new_ids.select("sha256", "first_sub", "new_id"), "sha256", "left")
     outcome = (
