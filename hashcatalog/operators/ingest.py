@@ -278,8 +278,8 @@ WHERE r.sample_id IS NOT NULL AND h.source_url IS NOT NULL AND h.source_url <> '
   AND NOT EXISTS (SELECT 1 FROM sample_sources s WHERE s.id = r.sample_id AND s.source = h.source_url)
 """
 
-_PLACED_SQL = f"""
-WITH h AS ({_HASHED_SQL}),
+PLACED_CTES = f"""
+h AS ({_HASHED_SQL}),
 k AS (SELECT sha256, min(id) AS sample_id FROM samples GROUP BY sha256),
 r AS (SELECT h.*, k.sample_id AS known_id FROM h LEFT JOIN k ON h.sha256 = k.sha256),
 fresh AS (SELECT sha256, min(submission_id) AS first_sub FROM r WHERE known_id IS NULL GROUP BY sha256),
@@ -304,6 +304,7 @@ new_pairs AS (
   WHERE NOT EXISTS (SELECT 1 FROM sample_sources s WHERE s.id = p.sample_id AND s.source = p.source_url)
 )
 """
+_PLACED_SQL = "WITH " + PLACED_CTES
 
 INGEST_SUBMISSIONS_SQL = f"""
 {_PLACED_SQL}

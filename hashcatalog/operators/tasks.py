@@ -183,7 +183,7 @@ FROM url_tasks t LEFT JOIN ({_FACTS_SQL}) f ON f.task_id = t.id
 WHERE t.started_at = {_SENTINEL_SQL}
 """
 
-_OUTCOMES_SQL = f"""
+OUTCOMES_SQL = f"""
 SELECT t.id AS task_id, CASE
     WHEN coalesce(contains(t.url, 'selfhost'), false) THEN 'self'
     WHEN t.url IS NULL THEN 'error'
@@ -203,7 +203,7 @@ SELECT task_id, outcome,
        CASE WHEN outcome = 'queued' THEN {_SENTINEL_SQL} ELSE {_NOW_SQL} END AS started_at,
        CASE WHEN outcome = 'queued' THEN {_SENTINEL_SQL} ELSE {_NOW_SQL} END AS finished_at,
        CASE WHEN outcome = 'ok' THEN n_bytes END AS n_bytes
-FROM ({_OUTCOMES_SQL})
+FROM ({OUTCOMES_SQL})
 """
 
 STAMP_TASKS_SQL = f"""
@@ -211,5 +211,5 @@ SELECT t.id, t.url, t.created_at,
        CASE WHEN o.outcome IS NOT NULL AND o.outcome <> 'queued' THEN {_NOW_SQL} ELSE t.started_at END AS started_at,
        CASE WHEN o.outcome IS NOT NULL AND o.outcome <> 'queued' THEN {_NOW_SQL} ELSE t.finished_at END AS finished_at,
        t.fetchall
-FROM url_tasks t LEFT JOIN ({_OUTCOMES_SQL}) o ON o.task_id = t.id
+FROM url_tasks t LEFT JOIN ({OUTCOMES_SQL}) o ON o.task_id = t.id
 """

@@ -139,14 +139,19 @@ def enrich_pending_from_store(spark: SparkSession, folder: str, store_root: str,
     return read_published(spark, out, "outcomes")
 
 
+def _with_stored(blobs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The blob store after ``stored`` was written: a stored key replaces an existing object."""
+    kept = blobs.join(stored.select("sha256"), "sha256", "left_anti")
+    return kept.unionByName(stored.select("sha256", "key", "content"))
+
+
 def upload_to_enriched_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ingest the submissions, then enrich the grown catalog with the stored bytes added."""
     out = _folder(spark, "upload_to_enriched_catalog", out)
     samples, blobs = _t(spark, folder, "samples"), _t(spark, folder, "blobs")
     added = run_ingest(spark, _t(spark, folder, "submissions"), samples, _t(spark, folder, "sample_sources"), f"{out}/ingest")
     grown = samples.unionByName(added["samples"])
-    stored = blobs.unionByName(added["blobs"])
-    enriched = run_enrichment(spark, grown, stored, f"{out}/enrich")["samples"]
+    enriched = run_enrichment(spark, grown, _with_stored(blobs, added["blobs"]), f"{out}/enrich")["samples"]
     after = enriched.select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"), "size")
     return added["outcomes"].join(after, "sample_id", "left").select(
         "submission_id", "sample_id", "outcome", "pending_after", "size"
@@ -168,7 +173,9 @@ def url_to_enriched_catalog(
     )
     samples, blobs = _t(spark, folder, "samples"), _t(spark, folder, "blobs")
     added = run_ingest(spark, done["submissions"], samples, _t(spark, folder, "sample_sources"), f"{out}/ingest")
-    enriched = run_enrichment(spark, samples.unionByName(added["samples"]), blobs.unionByName(added["blobs"]), f"{out}/enrich")
+    enriched = run_enrichment(
+        spark, samples.unionByName(added["samples"]), _with_stored(blobs, added["blobs"]), f"{out}/enrich"
+    )
     after = enriched["samples"].select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"))
     placed = added["outcomes"].select(
         F.col("submission_id").alias("task_id"), "sample_id", F.col("outcome").alias("ingest")
@@ -344,3 +351,48 @@ def publish_current(
     return numbered(current, order=["added", "id"], group=["kind"], out="line_no").select(
         "kind", "file_name", "line_no", "line"
     )
+
+
+# DuckDB statements of the end-to-end results over tables registered as
+# views under their names, at the default parameters; used as test oracles.
+_ENRICHED_CATALOG_SQL = """
+SELECT s.id,
+       CASE WHEN s.pending = 1 AND octet_length(b.content) > 0 THEN 0 ELSE s.pending END AS pending_after,
+       CASE WHEN s.pending = 1 AND octet_length(b.content) > 0 THEN CAST(octet_length(b.content) AS BIGINT)
+            ELSE s.size END AS size
+FROM samples s LEFT JOIN blobs b ON s.sha256 = b.sha256
+"""
+
+UPLOAD_TO_ENRICHED_CATALOG_SQL = f"""
+WITH {ingest.PLACED_CTES},
+after AS ({_ENRICHED_CATALOG_SQL})
+SELECT p.submission_id, p.sample_id, p.outcome,
+       CASE WHEN p.outcome IN ('new', 'repeat') THEN 0 ELSE a.pending_after END AS pending_after,
+       CASE WHEN p.outcome IN ('new', 'repeat')
+            THEN (SELECT CAST(octet_length(f.content) AS BIGINT) FROM submissions f WHERE f.submission_id = p.first_sub)
+            ELSE a.size END AS size
+FROM placed p LEFT JOIN after a ON a.id = p.sample_id
+UNION ALL
+SELECT submission_id, NULL, 'empty', NULL, NULL FROM submissions WHERE octet_length(content) = 0
+"""
+
+URL_TO_ENRICHED_CATALOG_SQL = f"""
+WITH outcomes AS ({tasks.OUTCOMES_SQL}),
+submissions AS (
+  SELECT o.task_id AS submission_id, r.content, t.url AS source_url, CAST(1782907200 AS BIGINT) AS submitted_at
+  FROM outcomes o
+  JOIN url_tasks t ON t.id = o.task_id
+  JOIN (SELECT task_id, any_value(content) AS content FROM responses GROUP BY task_id) r ON r.task_id = o.task_id
+  WHERE o.outcome = 'ok'
+),
+{ingest.PLACED_CTES},
+after AS ({_ENRICHED_CATALOG_SQL})
+SELECT o.task_id, o.outcome, p.sample_id, p.outcome AS ingest,
+       CASE WHEN p.sample_id IS NULL THEN NULL
+            WHEN p.outcome IN ('new', 'repeat') THEN 0 ELSE a.pending_after END AS pending_after
+FROM outcomes o LEFT JOIN placed p ON p.submission_id = o.task_id LEFT JOIN after a ON a.id = p.sample_id
+"""
+
+# Compaction keeps the raw-plus-summarized call total and touches no other
+# input of the statistics, so the refreshed cache equals a plain refresh.
+ROLLUP_THEN_REFRESH_STATS_SQL = stats.REFRESH_STATS_SQL

@@ -75,6 +75,9 @@ CASES = [
     ("export_daily", jobs.export_daily, feeds.EXPORT_DAILY_SQL, None),
     ("publish_current", jobs.publish_current, feeds.PUBLISH_CURRENT_SQL, None),
     ("audit_exported_days", reports.audit_exported_days, feeds.AUDIT_EXPORTED_DAYS_SQL, None),
+    ("upload_to_enriched_catalog", jobs.upload_to_enriched_catalog, jobs.UPLOAD_TO_ENRICHED_CATALOG_SQL, None),
+    ("url_to_enriched_catalog", jobs.url_to_enriched_catalog, jobs.URL_TO_ENRICHED_CATALOG_SQL, None),
+    ("rollup_then_refresh_stats", jobs.rollup_then_refresh_stats, jobs.ROLLUP_THEN_REFRESH_STATS_SQL, None),
 ]
 
 
