@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashcatalog.functions.calendar import cutoff, cutoff_date_literal, utc_date
@@ -217,6 +217,58 @@ def approx_daily_active_users(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
+TOP_USERS = 20
+
+
+def top_api_users(calls: DataFrame, daily: DataFrame, users: DataFrame, k: int = TOP_USERS) -> DataFrame:
+    """The k users with the most API calls, with their last login, ranked 1..k.
+
+    A user's calls are their raw rows plus their per-user daily counts, the
+    same total that retention conserves, so the ranking does not move when
+    tier 1 runs.  Anonymous calls and NULL-user summary rows (endpoint
+    totals, and per-user rows tier 2 has collapsed) belong to no user and
+    are left out.  Ties go to the smaller user id.
+
+    Both tables feed one partial-then-final sum per user, so a user making a
+    third of all calls sends one row per task through the shuffle.  The
+    top k then look up their login: ``users`` is reduced by a semi-join
+    against the broadcast k ids, a side bounded by ``k``, so the users
+    table is scanned once and never shuffled.  ``known_user`` is false for
+    ids of deleted users.
+    """
+    raw = calls.filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.lit(1).cast("long").alias("raw"), F.lit(0).cast("long").alias("summed")
+    )
+    summed = daily.filter(F.col("user_id").isNotNull()).select(
+        "user_id", F.lit(0).cast("long").alias("raw"), F.col("call_count").alias("summed")
+    )
+    per_user = (
+        raw.unionByName(summed)
+        .groupBy("user_id")
+        .agg(
+            F.coalesce(F.sum("raw"), F.lit(0)).cast("long").alias("raw_calls"),
+            F.coalesce(F.sum("summed"), F.lit(0)).cast("long").alias("summarized_calls"),
+        )
+        .withColumn("total_calls", F.col("raw_calls") + F.col("summarized_calls"))
+    )
+    order = [F.col("total_calls").desc(), F.col("user_id").asc()]
+    top = per_user.orderBy(*order).limit(k)
+    logins = (
+        users.join(F.broadcast(top.select(F.col("user_id").alias("id"))), "id", "left_semi")
+        .groupBy(F.col("id").alias("user_id"))
+        .agg(F.max("last_login").alias("last_login"), F.lit(True).alias("known_user"))
+    )
+    return top.join(logins, "user_id", "left").select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "user_id",
+        "raw_calls",
+        "summarized_calls",
+        "total_calls",
+        F.coalesce(F.col("known_user"), F.lit(False)).alias("known_user"),
+        "last_login",
+    )
+
+
 # DuckDB statements of the same results over tables registered as views
 # under their names, at the default parameters; used as test oracles.
 _DAY_OF_TS = "DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER)"
@@ -304,3 +356,25 @@ SELECT {_DAY_OF_TS} AS day, endpoint, user_id, CAST(count(*) AS BIGINT) AS call_
 FROM api_calls WHERE ts IS NOT NULL
 GROUP BY ALL
 """
+
+TOP_API_USERS_SQL = """
+WITH per_user AS (
+  SELECT user_id,
+         CAST(coalesce(sum(raw), 0) AS BIGINT) AS raw_calls,
+         CAST(coalesce(sum(summed), 0) AS BIGINT) AS summarized_calls
+  FROM (
+    SELECT user_id, 1 AS raw, 0 AS summed FROM api_calls WHERE user_id IS NOT NULL
+    UNION ALL
+    SELECT user_id, 0, call_count FROM api_calls_daily WHERE user_id IS NOT NULL
+  )
+  GROUP BY user_id
+),
+top AS (
+  SELECT *, raw_calls + summarized_calls AS total_calls FROM per_user
+  ORDER BY total_calls DESC, user_id LIMIT 20
+)
+SELECT CAST(row_number() OVER (ORDER BY total_calls DESC, t.user_id) AS INTEGER) AS rank,
+       t.user_id, raw_calls, summarized_calls, total_calls,
+       u.id IS NOT NULL AS known_user, u.last_login
+FROM top t LEFT JOIN (SELECT id, max(last_login) AS last_login FROM users GROUP BY id) u ON u.id = t.user_id
+"""

@@ -133,6 +133,12 @@ def approx_daily_active_users(spark: SparkSession, folder: str) -> DataFrame:
     return retention.approx_daily_active_users(_t(spark, folder, "api_calls"))
 
 
+def top_api_users(spark: SparkSession, folder: str, k: int = retention.TOP_USERS) -> DataFrame:
+    return retention.top_api_users(
+        _t(spark, folder, "api_calls"), _t(spark, folder, "api_calls_daily"), _t(spark, folder, "users"), k
+    )
+
+
 # Bucket listing and backfill.
 
 def scan_object_listing(spark: SparkSession, folder: str) -> DataFrame:

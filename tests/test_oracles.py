@@ -32,6 +32,7 @@ CASES = [
     ("cleanup_users", jobs.cleanup_users, retention.CLEANUP_USERS_SQL, None),
     ("retention_report", reports.retention_report, retention.RETENTION_REPORT_SQL, None),
     ("daily_endpoint_totals", reports.daily_endpoint_totals, retention.DAILY_ENDPOINT_TOTALS_SQL, None),
+    ("top_api_users", reports.top_api_users, retention.TOP_API_USERS_SQL, None),
     ("scan_catalog", reports.scan_catalog, catalog.SCAN_CATALOG_SQL, None),
     ("pending_samples", reports.pending_samples, catalog.PENDING_SAMPLES_SQL, None),
     ("samples_added_between", reports.samples_added_between, catalog.SAMPLES_ADDED_BETWEEN_SQL, None),
