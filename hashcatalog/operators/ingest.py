@@ -11,6 +11,10 @@ Plan shape, chosen for a catalog far larger than any batch:
 * New ids are the catalog maximum plus a dense rank in order of each new
   digest's first submission, computed by ``ordering.numbered`` without a
   single-task window.
+* The batch joined with its catalog ids, and the batch's unrecorded
+  source pairs, are checkpointed, so the outputs read those batch-sized
+  tables and the catalog and sources table are each scanned once per
+  batch, not once per output.
 * Content comes back (one join on submission id) only for the first
   submission of each new digest, to be stored and classified.
 """
@@ -26,6 +30,7 @@ from hashcatalog.functions.digests import md5_hex, n_bytes, sha1_hex, sha256_hex
 from hashcatalog.functions.filetype import with_file_type
 from hashcatalog.functions.ordering import numbered
 from hashcatalog.sources.schemas import SAMPLE_SOURCES
+from hashcatalog.sources.workspace import shared_root
 
 
 def content_digests(submissions: DataFrame) -> DataFrame:
@@ -131,8 +136,9 @@ def ingest(
     """Deduplicate a batch of submissions into the catalog.
 
     ``hashed`` may pass a materialized ``hashed_submissions`` so that the
-    bytes are hashed once however many outputs are written.  The table of
-    new ids, which every output uses, is checkpointed by ``numbered``.
+    bytes are hashed once however many outputs are written.  The batch
+    resolved against the catalog is checkpointed here, and the table of new
+    ids, which every output uses, by ``numbered``.
 
     ``baseline`` is the catalog before the first of a sequence of batches
     (a stream, or a backlog ingested in ordered parts).  Content that only
@@ -147,6 +153,11 @@ def ingest(
         resolved = resolved.join(before, "sha256", "left")
     else:
         resolved = resolved.withColumn("_before", F.col("sample_id").isNotNull())
+    # The batch with its catalog ids feeds the new ids, the outcomes and the
+    # source pairs, several times each.  Checkpointed once, it is the only
+    # plan that probes the catalog, so the catalog is scanned once per batch.
+    shared_root(resolved.sparkSession)
+    resolved = resolved.checkpoint()
 
     fresh = (
         resolved.filter(F.col("sample_id").isNull())
@@ -158,7 +169,9 @@ def ingest(
             F.min_by("submitted_at", "submission_id").alias("added"),
         )
     )
-    max_id = samples.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).scalar()
+    # One number, fetched once: every output then shares the same base id
+    # instead of each re-running a scalar subquery over the catalog.
+    max_id = F.lit(samples.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long")).first()[0])
     new_ids = numbered(fresh, order=["first_sub"], out="rank").withColumn("new_id", max_id + F.col("rank"))
 
     ids = resolved.join(new_ids.select("sha256", "first_sub", "new_id"), "sha256", "left")
@@ -182,7 +195,9 @@ def ingest(
         .groupBy(F.col("sample_id").alias("id"), F.col("source_url").alias("source"))
         .agg(F.min("submission_id").alias("pair_sub"), F.min("submitted_at").alias("added"))
     )
-    new_pairs = unrecorded_pairs(pairs, sources)
+    # Used by the outcomes and by the appended sources: checkpointed, so the
+    # sources table is scanned once per batch.
+    new_pairs = unrecorded_pairs(pairs, sources).checkpoint()
 
     flagged = placed.join(new_pairs.select("pair_sub", F.lit(True).alias("new_source")), placed.submission_id == F.col("pair_sub"), "left")
     non_empty = flagged.select(
