@@ -73,21 +73,30 @@ def expire_user_dailies(daily: DataFrame, now: int = DEFAULT_NOW, user_days: int
 
 
 def compact_daily(
-    calls: DataFrame, daily: DataFrame, now: int = DEFAULT_NOW, raw_days: int = 30, user_days: int = 365
+    calls: DataFrame,
+    daily: DataFrame,
+    now: int = DEFAULT_NOW,
+    raw_days: int = 30,
+    user_days: int = 365,
+    tier1: DataFrame | None = None,
 ) -> DataFrame:
     """The next daily table after tier 1 and then tier 2, in one aggregation.
 
     Rolled raw calls enter as rows of count 1 beside the existing daily rows;
     a per-user row that tier 2 collapses simply has its user replaced by NULL
     before the sum.  So both tiers cost one shuffle, and the raw calls are
-    combined map-side before it.
+    combined map-side before it.  Given ``tier1``, the already rolled groups
+    enter instead of the raw calls, with the same sums.
     """
-    raw = calls.filter(_rolled(calls, now, raw_days)).select(
-        utc_date(F.col("ts")).alias("day"),
-        "endpoint",
-        "user_id",
-        F.lit(1).cast("long").alias("call_count"),
-    )
+    if tier1 is not None:
+        raw = tier1.select(*DAILY_KEY, F.col("call_count").cast("long").alias("call_count"))
+    else:
+        raw = calls.filter(_rolled(calls, now, raw_days)).select(
+            utc_date(F.col("ts")).alias("day"),
+            "endpoint",
+            "user_id",
+            F.lit(1).cast("long").alias("call_count"),
+        )
     merged = daily.select(*DAILY_KEY, "call_count").unionByName(raw)
     user = F.when(_collapsing(now, user_days), F.lit(None).cast("long")).otherwise(F.col("user_id"))
     return (
@@ -104,13 +113,20 @@ class Compaction:
     report: DataFrame
 
 
-def _retention_counts(calls: DataFrame, daily: DataFrame, now: int, raw_days: int, user_days: int) -> dict:
-    """One-row count aggregates of a compaction run, each group counted once."""
-    tier1 = rollup_calls_daily(calls, now, raw_days)
+def _retention_counts(
+    calls: DataFrame, daily: DataFrame, now: int, raw_days: int, user_days: int, tier1: DataFrame | None = None
+) -> dict:
+    """One-row count aggregates of a compaction run, each group counted once.
+
+    The expired raw rows are exactly the rows tier 1 counts, so their number
+    is the sum of the tier 1 counts and the raw log is not read again.
+    """
+    if tier1 is None:
+        tier1 = rollup_calls_daily(calls, now, raw_days)
     merged_keys = daily.select(*DAILY_KEY).unionByName(tier1.select(*DAILY_KEY))
     collapsed = merged_keys.filter(_collapsing(now, user_days)).distinct()
     return {
-        "raw_expired": calls.filter(_rolled(calls, now, raw_days)).agg(F.count(F.lit(1))),
+        "raw_expired": tier1.agg(F.coalesce(F.sum("call_count"), F.lit(0))),
         "tier1_groups": tier1.agg(F.count(F.lit(1))),
         "user_rows_collapsed": collapsed.agg(F.count(F.lit(1))),
         "tier2_groups": collapsed.select("day", "endpoint").distinct().agg(F.count(F.lit(1))),
@@ -118,20 +134,35 @@ def _retention_counts(calls: DataFrame, daily: DataFrame, now: int, raw_days: in
 
 
 def compact_report(
-    calls: DataFrame, daily: DataFrame, now: int = DEFAULT_NOW, raw_days: int = 30, user_days: int = 365
+    calls: DataFrame,
+    daily: DataFrame,
+    now: int = DEFAULT_NOW,
+    raw_days: int = 30,
+    user_days: int = 365,
+    tier1: DataFrame | None = None,
 ) -> DataFrame:
     """One row: raw rows expired, tier 1 groups, per-user rows collapsed, tier 2 groups."""
-    return _one_row(**_retention_counts(calls, daily, now, raw_days, user_days))
+    return _one_row(**_retention_counts(calls, daily, now, raw_days, user_days, tier1))
 
 
 def compact_api_calls(
-    calls: DataFrame, daily: DataFrame, now: int = DEFAULT_NOW, raw_days: int = 30, user_days: int = 365
+    calls: DataFrame,
+    daily: DataFrame,
+    now: int = DEFAULT_NOW,
+    raw_days: int = 30,
+    user_days: int = 365,
+    tier1: DataFrame | None = None,
 ) -> Compaction:
-    """Both tiers: the next raw log, the next daily table, and the run's counts."""
+    """Both tiers: the next raw log, the next daily table, and the run's counts.
+
+    ``tier1`` may pass a materialized ``rollup_calls_daily(calls, now,
+    raw_days)``.  The daily table and the counts then read those groups, and
+    the raw log, the largest table, is scanned only for the next raw log.
+    """
     return Compaction(
         calls=expire_raw_calls(calls, now, raw_days),
-        daily=compact_daily(calls, daily, now, raw_days, user_days),
-        report=compact_report(calls, daily, now, raw_days, user_days),
+        daily=compact_daily(calls, daily, now, raw_days, user_days, tier1),
+        report=compact_report(calls, daily, now, raw_days, user_days, tier1),
     )
 
 

@@ -194,7 +194,9 @@ def url_to_enriched_catalog(
 def run_compaction(
     spark: SparkSession, calls: DataFrame, daily: DataFrame, out: str, now: int, raw_days: int, user_days: int
 ) -> dict[str, DataFrame]:
-    result = retention.compact_api_calls(calls, daily, now, raw_days, user_days)
+    # Tier 1 groups feed the next daily table and every count of the report.
+    tier1 = retention.rollup_calls_daily(calls, now, raw_days).checkpoint()
+    result = retention.compact_api_calls(calls, daily, now, raw_days, user_days, tier1)
     publish(spark, out, {"api_calls": result.calls, "api_calls_daily": result.daily, "report": result.report})
     return {name: read_published(spark, out, name) for name in ["api_calls", "api_calls_daily", "report"]}
 
