@@ -39,23 +39,30 @@ def fill_missing_sizes(samples: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def backfill_sizes(samples: DataFrame, listing: DataFrame) -> DataFrame:
-    """The next catalog: NULL sizes filled from the listing, everything else kept."""
+def unsized_with_listing(samples: DataFrame, listing: DataFrame) -> DataFrame:
+    """Catalog rows without a size, each with its digest's listed size (NULL if unlisted)."""
     listed = listed_digests(listing).select("sha256", "listed_size")
-    filled = samples.join(listed, "sha256", "left")
-    return filled.select(
-        *[
-            F.coalesce(F.col("size"), F.col("listed_size")).alias("size") if c == "size" else F.col(c)
-            for c in samples.columns
-        ]
-    )
+    return samples.filter(F.col("size").isNull()).join(listed, "sha256", "left")
+
+
+def backfill_sizes(samples: DataFrame, listing: DataFrame, unsized: DataFrame | None = None) -> DataFrame:
+    """The next catalog: NULL sizes filled from the listing, everything else kept.
 
+    Only rows without a size can change, so only they meet the listing; the
+    rows with a size pass through the scan unshuffled.  ``unsized`` may pass
+    a materialized ``unsized_with_listing`` shared with the report.
+    """
+    if unsized is None:
+        unsized = unsized_with_listing(samples, listing)
+    updated = unsized.select(*[F.col("listed_size").alias("size") if c == "size" else F.col(c) for c in samples.columns])
+    return samples.filter(F.col("size").isNotNull()).unionByName(updated)
 
-def backfill_report(samples: DataFrame, listing: DataFrame) -> DataFrame:
+
+def backfill_report(samples: DataFrame, listing: DataFrame, unsized: DataFrame | None = None) -> DataFrame:
     """Objects seen (keys without a digest included), rows updated, rows still NULL."""
-    listed = listed_digests(listing).select("sha256", "listed_size")
-    joined = samples.filter(F.col("size").isNull()).select("sha256").join(listed, "sha256", "left")
-    per_row = joined.agg(
+    if unsized is None:
+        unsized = unsized_with_listing(samples, listing)
+    per_row = unsized.agg(
         F.count_if(F.col("listed_size").isNotNull()).alias("rows_updated"),
         F.count_if(F.col("listed_size").isNull()).alias("rows_still_null"),
     )

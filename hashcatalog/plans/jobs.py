@@ -253,10 +253,15 @@ def backfill_sizes(spark: SparkSession, folder: str, out: str | None = None) ->
     """Fill NULL sizes from the listing; publishes the next catalog and the three counts."""
     out = _folder(spark, "backfill_sizes", out)
     samples, listing = _t(spark, folder, "samples"), _t(spark, folder, "object_listing")
+    # The rows without a size, joined with the listing once, feed both outputs.
+    unsized = backfill.unsized_with_listing(samples, listing).checkpoint()
     publish(
         spark,
         out,
-        {"samples": backfill.backfill_sizes(samples, listing), "report": backfill.backfill_report(samples, listing)},
+        {
+            "samples": backfill.backfill_sizes(samples, listing, unsized),
+            "report": backfill.backfill_report(samples, listing, unsized),
+        },
     )
     return read_published(spark, out, "samples").select("id", "size")
 
