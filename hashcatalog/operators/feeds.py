@@ -16,6 +16,8 @@ lists of all windows are built in one pass: format lines, shuffle by
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,9 +93,11 @@ def format_hash_lines(samples: DataFrame) -> DataFrame:
     return hash_lines(samples.select("id", "md5", "sha1", "sha256")).select("id", "kind", "line")
 
 
-def window_lines(samples: DataFrame, now: int | None = DEFAULT_NOW, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+def window_lines(
+    samples: DataFrame, now: int | None = DEFAULT_NOW, prefix: str = DEFAULT_PREFIX, anchor: Column | None = None
+) -> DataFrame:
     """Every list line of every counted window: day, kind, file_name, added, id, line."""
-    w = windowed(samples.select("id", "added", "md5", "sha1", "sha256"), now)
+    w = windowed(samples.select("id", "added", "md5", "sha1", "sha256"), now, anchor)
     return hash_lines(w).select(
         "day",
         "window_start",
@@ -169,6 +173,18 @@ def write_manifest_files(checksums: DataFrame, root: str) -> DataFrame:
     return ordered_checksums(lines, ["day"], ["line_no"], "line", root=root, path_col="path")
 
 
+def window_samples(samples: DataFrame, anchor: int, day: datetime.date) -> DataFrame:
+    """The samples of the window labelled ``day``, selected by a literal ``added`` range.
+
+    Windows start at the anchor's time of day, so the window labelled ``day``
+    is ``[midnight(day) + anchor % 86400, + 86400)``.  Literal bounds reach
+    the Parquet scan, which skips row groups outside them, so one day is read
+    without windowing the whole catalog.
+    """
+    start = (day - datetime.date(1970, 1, 1)).days * DAY_SECONDS + anchor % DAY_SECONDS
+    return samples.filter((F.col("added") >= F.lit(start)) & (F.col("added") < F.lit(start + DAY_SECONDS)))
+
+
 def current_lines(lines: DataFrame, latest: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """The latest day's list lines, named as the current copies."""
     chosen = lines.join(latest.filter(F.col("day").isNotNull()), "day", "left_semi")

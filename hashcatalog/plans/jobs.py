@@ -311,7 +311,16 @@ def export_daily(
     hashes = feeds.write_manifest_files(delta, root)
     days = feeds.done_days(manifest).unionByName(delta.select("day").distinct())
     latest = days.agg(F.max("day").alias("day"))
-    current = feeds.write_current_files(feeds.current_lines(all_lines, latest, prefix), root)
+    # Two single values: the anchor and the latest day pin the current
+    # window to a literal range of ``added``, so only that day is read.
+    anchor = samples.agg(F.min("added")).first()[0]
+    latest_day = latest.first()["day"]
+    if anchor is None or latest_day is None:
+        recent, anchor = samples.filter(F.lit(False)), 0
+    else:
+        recent = feeds.window_samples(samples, anchor, latest_day)
+    recent_lines = feeds.window_lines(recent, now, prefix, anchor=F.lit(anchor))
+    current = feeds.write_current_files(feeds.current_lines(recent_lines, latest, prefix), root)
     publish(
         spark,
         out,

@@ -399,3 +399,18 @@ def test_enrichment_from_store_equals_table(spark, sf001, scratch):
     from_store = jobs.enrich_pending_from_store(spark, sf001, store, out=os.path.join(scratch, "a"))
     from_table = jobs.enrich_pending(spark, sf001, out=os.path.join(scratch, "b"))
     assert sorted(from_store.collect(), key=str) == sorted(from_table.collect(), key=str)
+
+
+def test_window_range_matches_windowing_on_boundaries(spark):
+    from hashcatalog.operators import feeds
+
+    anchor = 1700000000 - 1700000000 % DAY + 9 * 3600 + 7
+    offsets = [0, 1, DAY - 1, DAY, DAY + 1, 2 * DAY - 1, 3 * DAY, 3 * DAY + 5, 5 * DAY - 1]
+    samples = [sample_row(i + 1, f"w{i}".encode(), added=anchor + o) for i, o in enumerate(offsets)]
+    folder = make_folder(spark, samples=samples)
+    table = read_table(spark, folder, "samples")
+    by_window = feeds.windowed(table, None).select("id", "day")
+    for day in {r.day for r in by_window.collect()}:
+        expected = sorted(r.id for r in by_window.filter(F.col("day") == day).collect())
+        got = sorted(r.id for r in feeds.window_samples(table, anchor, day).select("id").collect())
+        assert got == expected, day
