@@ -19,6 +19,7 @@ SPACES, WORD = r"[\x20\x09-\x0D]+", r"[^\x20\x09-\x0D]"
 LEAST_WORDS, MOST_REPEATED = 50, 50
 #: For each rate the least spread that counts as usual, so that a uniform group isn't held to zero.
 SPREADS = {"symbol_rate": 0.02, "shout_rate": 0.02, "repeat_rate": 0.08, "dup_line_rate": 0.1}
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 #: How many spreads above the median a text may lie.
 WIDTH = 5.0
 #: A group with fewer texts is judged by all texts of its language.
@@ -26,13 +27,18 @@ LEAST_TEXTS = 50
 SKETCH_SIZE = 400
 
 
-def repeated_words(words: str) -> Column:
-    """Words in 3-word windows that are found twice or more in the array column ``words``."""
+def repeated_words(words: Column) -> Column:
+    """Words in 3-word windows that are found twice or more in the array ``words``.
 
-    def window(word: Column, i: Column) -> Column:
-        return F.struct(F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("window"), i.alias("at"))
+    One-element arrays bind each intermediate value to a name, so that it is
+    computed once however Spark rearranges the plan.
+    """
+
+    def windows(own: Column) -> Column:
+        def window(word: Column, i: Column) -> Column:
+            return F.struct(F.xxhash64(word, F.get(own, i + 1), F.get(own, i + 2)).alias("window"), i.alias("at"))
 
-    windows = F.slice(F.transform(words, window), 1, F.greatest(F.size(words) - 2, F.lit(0)))
+        return F.sort_array(F.slice(F.transform(own, window), 1, F.greatest(F.size(own) - 2, F.lit(0))))
 
     def places(ranked: Column) -> Column:
         """Where the windows stand that have an equal neighbour in sorted order."""
@@ -46,8 +52,9 @@ def repeated_words(words: str) -> Column:
         new = F.transform(at, lambda x, i: F.least(F.coalesce(F.get(at, i + 1) - x, F.lit(3)), F.lit(3)))
         return F.aggregate(new, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    # One-element arrays bind an intermediate value, so it is computed once.
-    found = F.transform(F.transform(F.array(F.sort_array(windows)), places), covered)
+    found = F.array(words)
+    for step in (windows, places, covered):
+        found = F.transform(found, step)
     return F.get(found, F.lit(0))
 
 
@@ -58,19 +65,25 @@ def measured(docs: DataFrame) -> DataFrame:
     are replaced.  A null or empty text has no words and fails.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.filter(F.split(text, SPACES), lambda x: x != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD))
-    split = docs.withColumn("_words", F.filter(F.split(text, SPACES), lambda x: x != "")).withColumn("_lines", lines)
-    counted = split.withColumns(
-        {
-            "n_words": F.size("_words").cast("long"),
-            "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-            "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-            "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-            "n_repeat_words": repeated_words("_words"),
-            "_shouts": F.regexp_count(text, F.lit(SHOUTS)),
-            "_n_lines": F.size("_lines"),
-        }
-    ).drop("_words", "_lines")
+
+    def counts(parts: Column) -> Column:
+        own, rows = parts["words"], parts["lines"]
+        return F.struct(
+            F.size(own).cast("long").alias("n_words"),
+            F.length(F.array_join(own, "")).cast("long").alias("word_chars"),
+            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            (F.size(rows) - F.size(F.array_distinct(rows))).cast("long").alias("n_dup_lines"),
+            repeated_words(own).alias("n_repeat_words"),
+            F.regexp_count(text, F.lit(SHOUTS)).alias("_shouts"),
+            F.size(rows).alias("_n_lines"),
+        )
+
+    # A generator's columns are computed once, even if a later filter uses them several times.
+    once = F.explode(F.transform(F.array(F.struct(words.alias("words"), lines.alias("lines"))), counts))
+    docs = docs.drop(*MEASURES, *SPREADS)
+    counted = docs.select("*", once.alias("_counts")).select(*docs.columns, "_counts.*")
     words = F.greatest("n_words", F.lit(1))
     return counted.withColumns(
         {
