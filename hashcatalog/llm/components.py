@@ -12,7 +12,7 @@ def components(links: DataFrame) -> DataFrame:
     """(id, component) of every end of a link (a, b); component is the least id reachable.
 
     Each round points a node's root at the least root next to it and then
-    follows pointers twice, so chains shrink to a fraction at every round.
+    follows its pointer, so chains shrink to a fraction at every round.
     All steps are joins and aggregations with partial results, so a node with
     millions of links is no burden for one task.
     """
@@ -20,25 +20,16 @@ def components(links: DataFrame) -> DataFrame:
     roots = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("root")).withColumnRenamed("a", "id"), "roots")
     while True:
         old = roots.withColumnRenamed("root", "old")
-        near = (
-            both.join(roots.select(F.col("id").alias("b"), "root"), "b")
-            .groupBy("a")
-            .agg(F.min("root").alias("least"))
-            .withColumnRenamed("a", "id")
-        )
-        offers = old.join(near, "id")
+        near = both.join(roots.select(F.col("id").alias("b"), "root"), "b").groupBy("a").agg(F.min("root").alias("least"))
+        offers = old.join(near.withColumnRenamed("a", "id"), "id")
         hooked = (
             offers.select("id", F.least("old", "least").alias("root"))
             .unionByName(offers.where("least < old").select(F.col("old").alias("id"), F.col("least").alias("root")))
             .groupBy("id")
             .agg(F.min("root").alias("root"))
         )
-        hooked = stored(hooked, "roots")
         jump = hooked.select(F.col("id").alias("root"), F.col("root").alias("next"))
-        after = stored(
-            hooked.join(jump, "root").join(old, "id").select("id", F.col("next").alias("root"), "old"), "roots"
-        )
-        changed = after.where("root != old").limit(1).count()
+        after = stored(hooked.join(jump, "root").join(old, "id").select("id", F.col("next").alias("root"), "old"), "roots")
         roots = after.drop("old")
-        if not changed:
+        if after.where("root != old").isEmpty():
             return roots.select("id", F.col("root").alias("component"))

@@ -27,7 +27,7 @@ SIMILARITY = 0.8
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
 #: Sets that all others in a bucket are compared with, in each round.
-PIVOTS = 6
+PIVOTS = 4
 #: The estimate's standard error at 0.8 is 0.042; candidates four of them below the threshold go on.
 MARGIN = 0.17
 SIGNATURES = "doc long, twin int, n_shingles long, set_id long, bands array<long>, low array<long>"
@@ -147,8 +147,7 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: floa
     banded = full.select("set_id", F.explode("bands").alias("band"))
     sets = full.groupBy("set_id").agg(F.min("doc").alias("doc"), F.min_by("twin", "doc").alias("twin"), F.first("low").alias("low"))
     sets = stored(sets, "distinct_sets")
-    links = link_sets(banded, texts, sets, size, similarity)
-    group = components(links).withColumnRenamed("id", "set_id")
+    group = link_sets(banded, texts, sets, size, similarity).withColumnRenamed("id", "set_id")
     # Exact copies share a set, so they need no links of their own.
     placed = signed.join(group, "set_id", "left").select(
         "doc", "twin", "n_shingles",
@@ -165,14 +164,15 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: floa
 
 
 def link_sets(banded: DataFrame, texts: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Confirmed links (a, b) that connect the sets of every component.
+    """(id, component) of every set that a confirmed link connects with another.
 
     Each round draws ``PIVOTS`` sets from every bucket that still holds
     several components and compares all others with them, so the work is
     linear in the bucket and a large group never becomes all its pairs.
     Rounds with fresh pivots go on until one finds no new link.
     """
-    links = None
+    links = banded.sparkSession.createDataFrame([], "a long, b long")
+    group = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     named = banded.withColumn("component", F.col("set_id"))
     turn = 0
     while True:
@@ -190,16 +190,19 @@ def link_sets(banded: DataFrame, texts: DataFrame, sets: DataFrame, size: int, s
         )
         met = stored(_likely(met, sets, similarity), "candidate_pairs")
         # The likeliest partner first: most sets need no second comparison.
-        best = met.groupBy("a").agg(F.max_by("b", "likeness").alias("b"))
-        found = _confirm(best, sets, texts, size, similarity)
-        known = found if links is None else links.unionByName(found)
-        rest = _apart(met.join(best, ["a", "b"], "left_anti"), components(known))
-        found = stored(found.unionByName(_confirm(rest, sets, texts, size, similarity)), "new_links")
-        links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
-            return links
-        group = components(links).withColumnRenamed("id", "set_id")
-        named = banded.join(group, "set_id", "left").select("band", "set_id", F.coalesce("component", "set_id").alias("component"))
+        best = stored(met.groupBy("a").agg(F.max_by("b", "likeness").alias("b")), "likeliest_pairs")
+        rest, grown = best, False
+        for _ in range(2):
+            found = _confirm(rest, sets, texts, size, similarity)
+            if not found.isEmpty():
+                links, grown = links.unionByName(found), True
+                group = components(links)
+            rest = _apart(met.join(best, ["a", "b"], "left_anti"), group)
+        if not grown:
+            return group
+        named = banded.join(group.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+            "band", "set_id", F.coalesce("component", "set_id").alias("component")
+        )
         split = named.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
         named = stored(named.join(split.where("least < most").select("band"), "band"), "split_buckets")
         turn += 1
