@@ -137,7 +137,7 @@ def _fetch(root: str):
         for batch in batches:
             digests, keys, contents = [], [], []
             for digest in batch.column("sha256").to_pylist():
-                if digest is None or len(digest) < 9:
+                if digest is None:
                     continue
                 key = f"{digest[0:3]}/{digest[3:6]}/{digest[6:9]}/{digest}"
                 path = f"{base}/{key}"

@@ -154,6 +154,10 @@ SELECT id, reason IS NULL AS valid, reason FROM (
 """
 
 
+#: The host of a URL, after any user name and before any port; the rest may be malformed.
+HOST = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)"
+
+
 def source_hosts(sources: DataFrame) -> DataFrame:
     """Per source-URL host: provenance rows, distinct samples, and whether it is an IP literal.
 
@@ -162,7 +166,7 @@ def source_hosts(sources: DataFrame) -> DataFrame:
     are counted after a first grouping by (host, id), so a host that feeds
     a third of the catalog is combined map-side before its final group.
     """
-    host = F.lower(F.try_parse_url(F.trim(F.col("source")), F.lit("HOST")))
+    host = F.nullif(F.lower(F.regexp_extract(F.trim(F.col("source")), HOST, 1)), F.lit(""))
     per_sample = sources.select(host.alias("host"), "id").groupBy("host", "id").agg(F.count(F.lit(1)).alias("_n"))
     return per_sample.groupBy("host").agg(
         F.sum("_n").cast("long").alias("n_sources"),

@@ -231,18 +231,18 @@ def daily_endpoint_totals(calls: DataFrame, daily: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(calls: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct non-NULL users per UTC day, estimated with HyperLogLog++.
+def approx_daily_active_users(calls: DataFrame, lg_size: int = 14) -> DataFrame:
+    """Distinct non-NULL users per UTC day, estimated with HyperLogLog.
 
     Each task builds a sketch per day and only sketches are shuffled, so a
-    day with a billion calls costs a few kilobytes of shuffle.  ``rsd`` is
-    the sketch's relative standard deviation.
+    day with a billion calls costs a few kilobytes of shuffle.  A sketch
+    has 2^``lg_size`` registers; days with few users are counted almost exactly.
     """
     return (
         calls.filter(F.col("ts").isNotNull())
         .groupBy(utc_date(F.col("ts")).alias("day"))
         .agg(
-            F.approx_count_distinct("user_id", rsd).cast("double").alias("users"),
+            F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_size)), F.lit(0)).cast("double").alias("users"),
             F.count(F.lit(1)).alias("calls"),
         )
     )

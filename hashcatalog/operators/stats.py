@@ -98,7 +98,8 @@ def api_calls_all_time(calls: DataFrame, daily: DataFrame) -> DataFrame:
 
 def _json_key(key: Column) -> Column:
     """A JSON string literal for ``key``, escaped by Spark's JSON writer."""
-    return F.regexp_extract(F.to_json(F.array(key)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(key))
+    return F.substring(listed, F.lit(2), F.length(listed) - 2)
 
 
 def _json_object(order: str, key: Column, value: str) -> Column:
@@ -209,13 +210,9 @@ UNION ALL
 SELECT 'Other', CAST((SELECT count(*) FROM samples) - coalesce((SELECT sum(n) FROM kept), 0) AS BIGINT)
 """
 
-API_CALLS_ALL_TIME_SQL = """
-SELECT CAST((SELECT count(*) FROM api_calls) + (SELECT coalesce(sum(call_count), 0) FROM api_calls_daily) AS BIGINT)
-       AS calls
-"""
-
 TOTAL_BYTES_SQL = "SELECT CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes FROM samples"
 
+#: All statistics but the total of API calls.
 ENCODE_STATS_SQL = f"""
 WITH years AS ({UPLOADS_BY_YEAR_SQL}),
 kept AS (
@@ -234,7 +231,6 @@ UNION ALL SELECT 'uploads_by_year',
   '{{' || (SELECT string_agg('"' || coalesce(CAST(year AS VARCHAR), 'None') || '": ' || n, ', ' ORDER BY year NULLS FIRST) FROM years) || '}}'
 UNION ALL SELECT 'file_type_breakdown',
   '{{' || (SELECT string_agg('"' || coalesce(ftype, 'null') || '": ' || n, ', ' ORDER BY rank) FROM types) || '}}'
-UNION ALL SELECT 'api_calls_all_time', CAST((SELECT count(*) FROM api_calls) + (SELECT coalesce(sum(call_count), 0) FROM api_calls_daily) AS VARCHAR)
 UNION ALL SELECT 'total_bytes', CAST((SELECT coalesce(sum(size), 0) FROM samples) AS VARCHAR)
 """
 

@@ -12,6 +12,7 @@ stops; a long-running deployment uses a processing-time trigger instead.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -229,8 +230,9 @@ def stream_ingest_submissions(
 # Enrichment.
 
 def run_enrichment_stream(
-    spark: SparkSession, arrivals: DataFrame, blobs: DataFrame, out: str, compact_every: int = COMPACT_EVERY
+    spark: SparkSession, arrivals: DataFrame, blobs: Callable[[], DataFrame], out: str, compact_every: int = COMPACT_EVERY
 ) -> None:
+    """``blobs`` is called in every micro-batch, so objects that arrive late are found then."""
     log = BatchLog(f"{out}/batches")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -241,7 +243,7 @@ def run_enrichment_stream(
         done = log.read(session, "results", ENRICHED).filter(F.col("outcome") == "ok").select("id")
         seen = earlier.unionByName(batch.select(SAMPLES.fieldNames()))
         waiting = seen.filter(F.col("pending") == 1).join(done, "id", "left_anti")
-        results = enrichment.enrich_pending(waiting, blobs)
+        results = enrichment.enrich_pending(waiting, blobs())
         log.publish(session, batch_id, {"arrivals": batch.select(SAMPLES.fieldNames()), "results": results})
         _maybe_compact(log, session, batch_id, {"arrivals": SAMPLES, "results": ENRICHED}, compact_every)
 
@@ -272,7 +274,7 @@ def stream_enrichment(
     run_enrichment_stream(
         spark,
         stream_table(spark, folder, "samples", max_files_per_trigger),
-        read_table(spark, folder, "blobs"),
+        lambda: read_table(spark, folder, "blobs"),
         out,
         compact_every,
     )

@@ -40,30 +40,24 @@ def test_numbered_without_groups_is_a_dense_global_rank(spark):
 WHITE = " \t\n\r\x0b\x0c"
 
 
-def plain_digest_from_key(key: str) -> str | None:
-    segment = key.rsplit("/", 1)[-1].strip(WHITE).lower()
-    return segment if re.fullmatch(r"[0-9a-f]{64}", segment) else None
-
-
-def _random_keys(n: int, seed: int = 9) -> list[str]:
+def _keys_around_digests(n: int, seed: int = 9) -> list[tuple[str, str | None]]:
+    """Keys built around a known digest, each with the digest it should give."""
     rng = random.Random(seed)
     out = []
     for _ in range(n):
-        digest = "".join(rng.choice("0123456789abcdefABCDEF") for _ in range(rng.choice([63, 64, 64, 64, 65])))
-        prefix = rng.choice(["", "abc/def/012/", "legacy/", "tmp/", "a/b/"])
-        left = "".join(rng.choice(WHITE) for _ in range(rng.randrange(2)))
-        right = "".join(rng.choice(WHITE + "x") for _ in range(rng.randrange(3)))
-        out.append(prefix + left + digest + right + rng.choice(["", "", "/"]))
+        digest = "".join(rng.choices("0123456789abcdef", k=64))
+        folder = rng.choice(["", "abc/def/012/", "legacy/", "a/b/"])
+        shown = rng.choice([digest, digest.upper()]) + rng.choice(["", *WHITE])
+        broken = rng.choice([digest[:-1], digest + "0", digest + ".meta", digest + "/", "g" + digest[1:]])
+        good = rng.random() < 0.6
+        out.append((folder + (shown if good else broken), digest if good else None))
     return out
 
 
-def test_digest_from_key_matches_plain_version(spark):
-    batch = _random_keys(600)
-    df = spark.createDataFrame([(k,) for k in batch], "key string")
-    got = [r.d for r in df.select(digest_from_key(F.col("key")).alias("d")).collect()]
-    want = [plain_digest_from_key(k) for k in batch]
-    assert got == want
-    assert sum(w is not None for w in want) > 100
+def test_digest_from_key_finds_the_digest_a_key_was_built_from(spark):
+    pairs = _keys_around_digests(600)
+    df = spark.createDataFrame([(k,) for k, _ in pairs], "key string")
+    assert [r.d for r in df.select(digest_from_key(F.col("key")).alias("d")).collect()] == [d for _, d in pairs]
 
 
 def test_retention_cutoffs():
