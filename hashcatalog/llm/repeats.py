@@ -89,7 +89,7 @@ def repeated(parsed: DataFrame) -> DataFrame:
 def dictionary(found: DataFrame) -> DataFrame:
     """Each distinct branching phrase once, with its first document and a place there."""
     place = F.shiftleft(F.col("twin").cast("long"), 32) + F.col("start")
-    return (
+    words = (
         found.where("branching")
         .groupBy("trigger", "content")
         .agg(F.min("doc").alias("doc"), F.min_by(place, "doc").alias("place"), F.max("windows").alias("windows"))
@@ -99,6 +99,7 @@ def dictionary(found: DataFrame) -> DataFrame:
             F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("start"),
         )
     )
+    return stored(words, "dictionary")
 
 
 def cut_phrases(docs: DataFrame, words: DataFrame, cut: Callable, schema: str) -> DataFrame:
@@ -132,20 +133,15 @@ def spans(found: DataFrame, words: DataFrame, shared: DataFrame) -> DataFrame:
     document before the phrase's first one holds inside another phrase.
     """
     whole = found.where("not branching and doc > first_doc").select("doc", "twin", "start", "windows")
-    placed = found.where("branching").join(
-        words.select("trigger", "content", F.col("doc").alias("phrase_doc")), ["trigger", "content"]
-    )
-    later = placed.where("doc > phrase_doc").select("doc", "twin", "start", "windows")
-    inside = (
-        placed.where("doc = phrase_doc")
-        .join(shared, ["trigger", "content"])
-        .select("doc", "twin", (F.col("start") + F.col("offset")).alias("start"), F.col("length").alias("windows"))
-    )
-    return (
-        whole.unionByName(later).unionByName(inside)
-        .groupBy("doc", "twin")
-        .agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
-    )
+    # One join for both verdicts: Spark can then split a phrase that a third of the texts hold.
+    inside = shared.groupBy("trigger", "content").agg(F.collect_list(F.struct("offset", "length")).alias("inside"))
+    settled = words.select("trigger", "content", F.col("doc").alias("phrase_doc")).join(inside, ["trigger", "content"], "left")
+    placed = found.where("branching").join(stored(settled, "settled_phrases"), ["trigger", "content"])
+    later = F.array(F.struct("start", "windows"))
+    own = F.transform("inside", lambda x: F.struct((F.col("start") + x["offset"]).alias("start"), x["length"].alias("windows")))
+    runs = F.when(F.col("doc") > F.col("phrase_doc"), later).otherwise(own)
+    parts = placed.select("doc", "twin", F.explode(runs).alias("run")).select("doc", "twin", "run.start", "run.windows")
+    return whole.unionByName(parts).groupBy("doc", "twin").agg(F.collect_list(F.struct("start", "windows")).alias("spans"))
 
 
 def without(docs: DataFrame, found: DataFrame, remove: Callable, schema: str) -> DataFrame:
