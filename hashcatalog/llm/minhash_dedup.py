@@ -5,6 +5,10 @@ into common buckets.  Only the low bits of the minima are kept beside them:
 the share of equal bits, corrected for chance collisions, estimates the
 similarity of two candidates by counting bits.  Candidates that may reach
 the threshold are confirmed on their full sets.
+
+A bucket first compares its sets with a few drawn pivots, which turns a large
+group of copies into one component.  Then every pair of a bucket that lies in
+different components is compared, so no link is left to the draw.
 """
 
 from __future__ import annotations
@@ -26,15 +30,17 @@ SIMILARITY = 0.8
 #: Minima per text: ``BANDS`` bands of ``ROWS``.  Two texts at 0.8 miss each other with odds of 5e-8.
 BANDS, ROWS = 32, 4
 MINIMA = BANDS * ROWS
-#: Sets that all others in a bucket are compared with, in each round.
+#: Sets that all others in a bucket are compared with before the pairs still apart are.
 PIVOTS = 4
 #: The estimate's standard error at 0.8 is 0.042; candidates four of them below the threshold go on.
 MARGIN = 0.17
+#: Further minima, of which one bit each is kept, for sets that many candidates name; again four errors of 0.019.
+LONG_MINIMA, LONG_MARGIN = 1024, 0.075
 SIGNATURES = "doc long, twin int, n_shingles long, set_id long, bands array<long>, low array<long>"
 
 _random = np.random.default_rng(20)
-FLIP = _random.integers(0, 1 << 32, MINIMA, dtype=np.uint32)
-SCALE = _random.integers(0, 1 << 31, MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+FLIP = _random.integers(0, 1 << 32, MINIMA + LONG_MINIMA, dtype=np.uint32)
+SCALE = _random.integers(0, 1 << 31, MINIMA + LONG_MINIMA, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingles(words: np.ndarray, size: int) -> np.ndarray:
@@ -45,11 +51,13 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     return np.unique(mix(Hashes(words).all(size) + np.uint64(size)))
 
 
-def minima(found: np.ndarray) -> np.ndarray:
-    least = np.full(MINIMA, 0xFFFFFFFF, dtype=np.uint32)
+def minima(found: np.ndarray, which: slice = slice(MINIMA)) -> np.ndarray:
+    """The least value of the set under each of the hash functions ``which``."""
+    flip, scale = FLIP[which], SCALE[which]
+    least = np.full(len(flip), 0xFFFFFFFF, dtype=np.uint32)
     small = (found >> np.uint64(32)).astype(np.uint32)
     for at in range(0, len(small), 2048):
-        np.minimum(least, ((small[at : at + 2048, None] ^ FLIP) * SCALE).min(axis=0), out=least)
+        np.minimum(least, ((small[at : at + 2048, None] ^ flip) * scale).min(axis=0), out=least)
     return least
 
 
@@ -144,10 +152,10 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: floa
     texts = identified(docs)
     signed = stored(signatures(texts, size), "signatures")
     full = signed.where("n_shingles > 0")
-    banded = full.select("set_id", F.explode("bands").alias("band"))
-    sets = full.groupBy("set_id").agg(F.min("doc").alias("doc"), F.min_by("twin", "doc").alias("twin"), F.first("low").alias("low"))
-    sets = stored(sets, "distinct_sets")
-    group = link_sets(banded, texts, sets, size, similarity).withColumnRenamed("id", "set_id")
+    sets = full.groupBy("set_id").agg(
+        F.min("doc").alias("doc"), F.min_by("twin", "doc").alias("twin"), *[F.first(x).alias(x) for x in ("n_shingles", "bands", "low")]
+    )
+    group = link_sets(stored(sets, "distinct_sets"), texts, size, similarity).withColumnRenamed("id", "set_id")
     # Exact copies share a set, so they need no links of their own.
     placed = signed.join(group, "set_id", "left").select(
         "doc", "twin", "n_shingles",
@@ -163,77 +171,110 @@ def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: floa
     )
 
 
-def link_sets(banded: DataFrame, texts: DataFrame, sets: DataFrame, size: int, similarity: float) -> DataFrame:
-    """(id, component) of every set that a confirmed link connects with another.
+def link_sets(sets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """(id, component) of every set that a confirmed link connects with another."""
+    banded = sets.select("set_id", "n_shingles", "low", F.explode("bands").alias("band"))
+    common = banded.groupBy("band").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
+    with filtered_joins(sets.sparkSession):
+        shared = stored(banded.join(common.select("band"), "band"), "shared_buckets")
+
+    near = stored(with_pivots(shared, similarity), "pivot_pairs")
+    held = fetched(near, sets, texts)
+    # The likeliest partner first: most sets need no second comparison.
+    links = confirmed(near.groupBy("a").agg(F.max_by("b", "likeness").alias("b")), held, size, similarity)
+    links = links.unionByName(confirmed(bridges(near, components(links)), held, size, similarity))
+    group = components(links)
+
+    near = stored(still_apart(shared, group, similarity), "pairs_apart")
+    held = fetched(near, sets, texts)
+    near = stored(sharpened(near, held, size, similarity), "likely_pairs_apart")
+    links = links.unionByName(confirmed(bridges(near, group), held, size, similarity))
+    rest = apart(near, components(links)).select("a", "b")
+    return components(links.unionByName(confirmed(rest, held, size, similarity)))
+
+
+def _likely(similarity: float) -> F.Column:
+    """Whether the sets of a joined row may reach the threshold, by their sizes and signatures."""
+    sizes = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6
+    return sizes & (estimated("low_a", "low_b") >= similarity - MARGIN)
+
+
+def _side(rows: DataFrame, x: str, *more: str) -> DataFrame:
+    return rows.select("band", F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("low").alias(f"low_{x}"), *more)
+
+
+def with_pivots(shared: DataFrame, similarity: float) -> DataFrame:
+    """The likely pairs (a, b, likeness) of each bucket's sets with its pivots.
 
-    Each round draws ``PIVOTS`` sets from every bucket that still holds
-    several components and compares all others with them, so the work is
-    linear in the bucket and a large group never becomes all its pairs.
-    Rounds with fresh pivots go on until one finds no new link.
+    The work is linear in the bucket, however many copies it holds.
     """
-    links = banded.sparkSession.createDataFrame([], "a long, b long")
-    group = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
-    named = banded.withColumn("component", F.col("set_id"))
-    turn = 0
-    while True:
-        drawn = [F.min_by(F.struct("set_id", "component"), F.xxhash64("set_id", "band", F.lit(turn * PIVOTS + k))) for k in range(PIVOTS)]
-        pivots = (
-            named.groupBy("band")
-            .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.array(*drawn).alias("drawn"))
-            .where("least < most")
-            .select("band", F.explode(F.array_distinct("drawn")).alias("pivot"))
-            .select("band", F.col("pivot.set_id").alias("b"), F.col("pivot.component").alias("component_b"))
-        )
-        met = (
-            named.select("band", F.col("set_id").alias("a"), "component").join(pivots, "band")
-            .where("component != component_b").select("a", "b").distinct()
-        )
-        met = stored(_likely(met, sets, similarity), "candidate_pairs")
-        # The likeliest partner first: most sets need no second comparison.
-        best = stored(met.groupBy("a").agg(F.max_by("b", "likeness").alias("b")), "likeliest_pairs")
-        rest, grown = best, False
-        for _ in range(2):
-            found = _confirm(rest, sets, texts, size, similarity)
-            if not found.isEmpty():
-                links, grown = links.unionByName(found), True
-                group = components(links)
-            rest = _apart(met.join(best, ["a", "b"], "left_anti"), group)
-        if not grown:
-            return group
-        named = banded.join(group.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-            "band", "set_id", F.coalesce("component", "set_id").alias("component")
-        )
-        split = named.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most"))
-        named = stored(named.join(split.where("least < most").select("band"), "band"), "split_buckets")
-        turn += 1
-
-
-def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs whose signatures may reach the threshold, with that estimate."""
-    a, b = (sets.select(F.col("set_id").alias(x), F.col("low").alias(f"low_{x}")) for x in "ab")
-    likeness = estimated("low_a", "low_b").alias("likeness")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", likeness).where(F.col("likeness") >= similarity - MARGIN)
-
-
-def _apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
-    """The pairs whose ends are still in different components."""
-    a = group.select(F.col("id").alias("a"), F.col("component").alias("component_a"))
-    b = group.select(F.col("id").alias("b"), F.col("component").alias("component_b"))
-    return (
-        pairs.select("a", "b").join(a, "a", "left").join(b, "b", "left")
-        .where(F.coalesce("component_a", "a") != F.coalesce("component_b", "b"))
-        .select("a", "b")
+    drawn = [F.min_by("set_id", F.xxhash64("set_id", "band", F.lit(k))).alias(f"pivot_{k}") for k in range(PIVOTS)]
+    pivots = shared.groupBy("band").agg(*drawn)
+    pivots = pivots.select("band", F.explode(F.array_distinct(F.array(*[x for x in pivots.columns if x != "band"]))).alias("set_id"))
+    pivots = stored(pivots.join(shared, ["band", "set_id"]), "pivots")
+    met = _side(shared, "a").join(_side(pivots, "b"), "band").where(F.col("a") != F.col("b")).where(_likely(similarity))
+    return met.select("a", "b", estimated("low_a", "low_b").alias("likeness")).distinct()
+
+
+def still_apart(shared: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
+    """All likely pairs (a, b) that share a bucket but no component.
+
+    The sets outside a bucket's largest component meet all its sets, so the
+    copies inside that component never meet each other again.
+    """
+    named = shared.join(group.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    named = stored(named, "named_buckets")
+    main = (
+        named.groupBy("band", "component").count().groupBy("band")
+        .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
+        .where("parts > 1").select("band", "main")
     )
+    named = stored(named.join(main, "band"), "split_buckets")
+    every = _side(named, "a", F.col("component").alias("component_a"), (F.col("component") == F.col("main")).alias("inside"))
+    others = _side(named.where("component != main"), "b", F.col("component").alias("component_b"))
+    met = every.join(others, "band").where("component_a != component_b and (inside or a < b)").where(_likely(similarity))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """Fetch the texts of the pairs' sets, one for each, and compare the full sets."""
-    pairs = stored(pairs, "pairs")
+def fetched(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """(set_id, text) of the pairs' sets, one text for each."""
     ids = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
-    wanted = stored(sets.select("set_id", "doc", "twin").join(ids, "set_id"), "wanted_texts").where("set_id != 0")
+    wanted = stored(sets.select("set_id", "doc", "twin").join(ids, "set_id"), "wanted_texts").where("set_id is not null")
     with filtered_joins(pairs.sparkSession):
-        found = stored(texts.join(wanted, ["doc", "twin"]).select("set_id", "text").dropDuplicates(["set_id"]), "texts")
-    return confirmed(pairs, found, size, similarity)
+        return stored(texts.join(wanted, ["doc", "twin"]).select("set_id", "text").dropDuplicates(["set_id"]), "texts")
+
+
+def sharpened(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
+    """The pairs that still look similar by one bit of each of ``LONG_MINIMA`` minima, with that likeness."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = (x.lower() for x in batch.column("text").cast(pa.binary()).to_pylist())
+            least = [minima(shingles(words, size), slice(MINIMA, None)) & np.uint32(1) for words in word_hashes(data)]
+            if least:
+                bits = np.packbits(np.array(least), axis=1).view(np.int64)
+                yield pa.RecordBatch.from_arrays([batch.column("set_id"), _lists(bits)], names=["set_id", "bits"])
+
+    signed = stored(texts.mapInArrow(run, "set_id long, bits array<long>"), "long_signatures")
+    a, b = (signed.select(F.col("set_id").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
+    differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(LONG_MINIMA // 64)), F.lit(0))
+    likeness = (1 - 2 * differ / LONG_MINIMA).alias("likeness")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", likeness).where(F.col("likeness") >= similarity - LONG_MARGIN)
+
+
+def apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
+    """The pairs whose ends are in different components, with these."""
+    for x in "ab":
+        ends = group.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}"))
+        pairs = pairs.join(ends, x, "left").withColumn(f"component_{x}", F.coalesce(f"component_{x}", x))
+    return pairs.where("component_a != component_b")
+
+
+def bridges(pairs: DataFrame, group: DataFrame) -> DataFrame:
+    """For any two components that pairs connect, the likeliest pair."""
+    ends = (F.least("component_a", "component_b").alias("one"), F.greatest("component_a", "component_b").alias("other"))
+    best = apart(pairs, group).groupBy(*ends).agg(F.max_by(F.struct("a", "b"), "likeness").alias("best"))
+    return best.select("best.a", "best.b")
 
 
 def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similarity: float = SIMILARITY) -> DataFrame:
