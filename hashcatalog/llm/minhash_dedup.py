@@ -179,14 +179,15 @@ def link_sets(sets: DataFrame, texts: DataFrame, size: int, similarity: float) -
         shared = stored(banded.join(common.select("band"), "band"), "shared_buckets")
 
     near = stored(with_pivots(shared, similarity), "pivot_pairs")
-    held = fetched(near, sets, texts)
+    held = fetched(ends(near), sets, texts)
     # The likeliest partner first: most sets need no second comparison.
     links = confirmed(near.groupBy("a").agg(F.max_by("b", "likeness").alias("b")), held, size, similarity)
     links = links.unionByName(confirmed(bridges(near, components(links)), held, size, similarity))
     group = components(links)
 
-    near = stored(still_apart(shared, group, similarity), "pairs_apart")
-    held = fetched(near, sets, texts)
+    split = split_buckets(shared, group)
+    held = fetched(split.select("set_id").distinct(), sets, texts)
+    near = stored(still_apart(split, own_shingles(held, size), similarity), "pairs_apart")
     near = stored(sharpened(near, held, size, similarity), "likely_pairs_apart")
     links = links.unionByName(confirmed(bridges(near, group), held, size, similarity))
     rest = apart(near, components(links)).select("a", "b")
@@ -216,12 +217,8 @@ def with_pivots(shared: DataFrame, similarity: float) -> DataFrame:
     return met.select("a", "b", estimated("low_a", "low_b").alias("likeness")).distinct()
 
 
-def still_apart(shared: DataFrame, group: DataFrame, similarity: float) -> DataFrame:
-    """All likely pairs (a, b) that share a bucket but no component.
-
-    The sets outside a bucket's largest component meet all its sets, so the
-    copies inside that component never meet each other again.
-    """
+def split_buckets(shared: DataFrame, group: DataFrame) -> DataFrame:
+    """The buckets that hold several components, with the largest one as ``main``."""
     named = shared.join(group.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     named = stored(named, "named_buckets")
     main = (
@@ -229,18 +226,49 @@ def still_apart(shared: DataFrame, group: DataFrame, similarity: float) -> DataF
         .agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1").select("band", "main")
     )
-    named = stored(named.join(main, "band"), "split_buckets")
-    every = _side(named, "a", F.col("component").alias("component_a"), (F.col("component") == F.col("main")).alias("inside"))
-    others = _side(named.where("component != main"), "b", F.col("component").alias("component_b"))
-    met = every.join(others, "band").where("component_a != component_b and (inside or a < b)").where(_likely(similarity))
+    return stored(named.join(main, "band"), "split_buckets")
+
+
+def own_shingles(texts: DataFrame, size: int) -> DataFrame:
+    """(set_id, n_own): how many shingles of a set stand in no other set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = (x.lower() for x in batch.column("text").cast(pa.binary()).to_pylist())
+            for set_id, words in zip(batch.column("set_id").to_pylist(), word_hashes(data)):
+                found = shingles(words, size).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(np.full(len(found), set_id))], names=["shingle", "set_id"])
+
+    held = texts.mapInArrow(run, "shingle long, set_id long")
+    owners = held.groupBy("shingle").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("last")).where("set_id = last")
+    return stored(owners.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_own")), "own_shingles")
+
+
+def still_apart(split: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
+    """All likely pairs (a, b) that share a bucket but no component.
+
+    The sets outside a bucket's largest component meet all its sets, so the
+    copies inside that component never meet each other again.  Two sets have
+    no more in common than either shares with any set at all.  That rules out
+    texts around one popular passage before they meet.
+    """
+    named = split.join(own, "set_id", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("n_own", F.lit(0)))
+    named = stored(named.where(F.col("n_shared") >= similarity * F.col("n_shingles") - 1e-6), "linkable_sets")
+    every = _side(named, "a", F.col("component").alias("component_a"), F.col("n_shared").alias("shared_a"), (F.col("component") == F.col("main")).alias("inside"))
+    others = _side(named.where("component != main"), "b", F.col("component").alias("component_b"), F.col("n_shared").alias("shared_b"))
+    enough = F.least("shared_a", "shared_b") * (1 + similarity) >= similarity * (F.col("n_a") + F.col("n_b")) - 1e-6
+    met = every.join(others, "band").where("component_a != component_b and (inside or a < b)").where(enough & _likely(similarity))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def fetched(pairs: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
-    """(set_id, text) of the pairs' sets, one text for each."""
-    ids = pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+def ends(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.col("a").alias("set_id")).unionByName(pairs.select(F.col("b").alias("set_id"))).distinct()
+
+
+def fetched(ids: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """(set_id, text) of the sets in ``ids``, one text for each."""
     wanted = stored(sets.select("set_id", "doc", "twin").join(ids, "set_id"), "wanted_texts").where("set_id is not null")
-    with filtered_joins(pairs.sparkSession):
+    with filtered_joins(ids.sparkSession):
         return stored(texts.join(wanted, ["doc", "twin"]).select("set_id", "text").dropDuplicates(["set_id"]), "texts")
 
 
@@ -255,7 +283,7 @@ def sharpened(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
                 bits = np.packbits(np.array(least), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([batch.column("set_id"), _lists(bits)], names=["set_id", "bits"])
 
-    signed = stored(texts.mapInArrow(run, "set_id long, bits array<long>"), "long_signatures")
+    signed = stored(texts.join(ends(pairs), "set_id").select("set_id", "text").mapInArrow(run, "set_id long, bits array<long>"), "long_signatures")
     a, b = (signed.select(F.col("set_id").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
     differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(LONG_MINIMA // 64)), F.lit(0))
     likeness = (1 - 2 * differ / LONG_MINIMA).alias("likeness")
@@ -265,15 +293,15 @@ def sharpened(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
 def apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
     """The pairs whose ends are in different components, with these."""
     for x in "ab":
-        ends = group.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}"))
-        pairs = pairs.join(ends, x, "left").withColumn(f"component_{x}", F.coalesce(f"component_{x}", x))
+        named = group.select(F.col("id").alias(x), F.col("component").alias(f"component_{x}"))
+        pairs = pairs.join(named, x, "left").withColumn(f"component_{x}", F.coalesce(f"component_{x}", x))
     return pairs.where("component_a != component_b")
 
 
 def bridges(pairs: DataFrame, group: DataFrame) -> DataFrame:
     """For any two components that pairs connect, the likeliest pair."""
-    ends = (F.least("component_a", "component_b").alias("one"), F.greatest("component_a", "component_b").alias("other"))
-    best = apart(pairs, group).groupBy(*ends).agg(F.max_by(F.struct("a", "b"), "likeness").alias("best"))
+    both = (F.least("component_a", "component_b").alias("one"), F.greatest("component_a", "component_b").alias("other"))
+    best = apart(pairs, group).groupBy(*both).agg(F.max_by(F.struct("a", "b"), "likeness").alias("best"))
     return best.select("best.a", "best.b")
 
 
