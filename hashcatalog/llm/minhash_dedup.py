@@ -34,7 +34,7 @@ MINIMA = BANDS * ROWS
 PIVOTS = 4
 #: The estimate's standard error at 0.8 is 0.042; candidates four of them below the threshold go on.
 MARGIN = 0.17
-#: Further minima, of which one bit each is kept, for sets that many candidates name; again four errors of 0.019.
+#: Further minima, of which one bit each is kept, for sets that pivots leave apart; again four errors of 0.019.
 LONG_MINIMA, LONG_MARGIN = 1024, 0.075
 SIGNATURES = "doc long, twin int, n_shingles long, set_id long, bands array<long>, low array<long>"
 
@@ -68,15 +68,16 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = (x.lower() if x else b"" for x in batch.column("text").cast(pa.binary()).to_pylist())
-            counts, ids, least = [], [], []
+            counts, sums, least = [], [], []
             for words in word_hashes(data):
                 found = shingles(words, size)
                 counts.append(len(found))
-                ids.append(int(mix(np.bitwise_xor.reduce(mix(found)) + found.sum(dtype=np.uint64) + np.uint64(len(found))).view(np.int64)) if len(found) else 0)
+                sums.append((np.bitwise_xor.reduce(mix(found)), found.sum(dtype=np.uint64)))
                 least.append(minima(found))
             if not counts:
                 continue
             table = np.array(least)
+            ids = mix(np.array(sums, dtype=np.uint64).sum(axis=1, dtype=np.uint64) + np.array(counts, dtype=np.uint64))
             rows = table.reshape(-1, BANDS, ROWS).astype(np.uint64)
             band = mix(number)[None, :]
             for k in range(ROWS):
@@ -86,7 +87,7 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
             low = np.concatenate(planes, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [
-                    batch.column("doc"), batch.column("twin"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
+                    batch.column("doc"), batch.column("twin"), pa.array(counts, pa.int64()), pa.array(ids.view(np.int64)),
                     _lists(band.view(np.int64)), _lists(low),
                 ],
                 names=["doc", "twin", "n_shingles", "set_id", "bands", "low"],
@@ -187,21 +188,22 @@ def link_sets(sets: DataFrame, texts: DataFrame, size: int, similarity: float) -
 
     split = split_buckets(shared, group)
     held = fetched(split.select("set_id").distinct(), sets, texts)
-    near = stored(still_apart(split, own_shingles(held, size), similarity), "pairs_apart")
-    near = stored(sharpened(near, held, size, similarity), "likely_pairs_apart")
+    named = linkable(split, own_shingles(held, size), similarity)
+    signed = long_signatures(held.join(named.select("set_id").distinct(), "set_id"), size)
+    near = stored(still_apart(named, signed.join(sets.select("set_id", "bands"), "set_id"), similarity), "pairs_apart")
     links = links.unionByName(confirmed(bridges(near, group), held, size, similarity))
     rest = apart(near, components(links)).select("a", "b")
     return components(links.unionByName(confirmed(rest, held, size, similarity)))
 
 
-def _likely(similarity: float) -> F.Column:
-    """Whether the sets of a joined row may reach the threshold, by their sizes and signatures."""
-    sizes = F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6
-    return sizes & (estimated("low_a", "low_b") >= similarity - MARGIN)
+def _alike_sizes(similarity: float) -> F.Column:
+    return F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b") - 1e-6
 
 
 def _side(rows: DataFrame, x: str, *more: str) -> DataFrame:
-    return rows.select("band", F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), F.col("low").alias(f"low_{x}"), *more)
+    """One side of a join of buckets: the columns ``more`` get ``x`` at their end."""
+    named = [F.col(c).alias(f"{c}_{x}") for c in more]
+    return rows.select("band", F.col("set_id").alias(x), F.col("n_shingles").alias(f"n_{x}"), *named)
 
 
 def with_pivots(shared: DataFrame, similarity: float) -> DataFrame:
@@ -213,8 +215,10 @@ def with_pivots(shared: DataFrame, similarity: float) -> DataFrame:
     pivots = shared.groupBy("band").agg(*drawn)
     pivots = pivots.select("band", F.explode(F.array_distinct(F.array(*[x for x in pivots.columns if x != "band"]))).alias("set_id"))
     pivots = stored(pivots.join(shared, ["band", "set_id"]), "pivots")
-    met = _side(shared, "a").join(_side(pivots, "b"), "band").where(F.col("a") != F.col("b")).where(_likely(similarity))
-    return met.select("a", "b", estimated("low_a", "low_b").alias("likeness")).distinct()
+    likeness = estimated("low_a", "low_b")
+    met = _side(shared, "a", "low").join(_side(pivots, "b", "low"), "band").where(F.col("a") != F.col("b"))
+    met = met.where(_alike_sizes(similarity) & (likeness >= similarity - MARGIN))
+    return met.select("a", "b", likeness.alias("likeness")).distinct()
 
 
 def split_buckets(shared: DataFrame, group: DataFrame) -> DataFrame:
@@ -244,21 +248,36 @@ def own_shingles(texts: DataFrame, size: int) -> DataFrame:
     return stored(owners.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_own")), "own_shingles")
 
 
-def still_apart(split: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
-    """All likely pairs (a, b) that share a bucket but no component.
+def linkable(split: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``split`` whose sets share enough shingles with others to be linked at all.
 
-    The sets outside a bucket's largest component meet all its sets, so the
-    copies inside that component never meet each other again.  Two sets have
-    no more in common than either shares with any set at all.  That rules out
-    texts around one popular passage before they meet.
+    Two sets have no more in common than either shares with any set.  That
+    rules out texts around one popular passage before they meet.
     """
-    named = split.join(own, "set_id", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("n_own", F.lit(0)))
-    named = stored(named.where(F.col("n_shared") >= similarity * F.col("n_shingles") - 1e-6), "linkable_sets")
-    every = _side(named, "a", F.col("component").alias("component_a"), F.col("n_shared").alias("shared_a"), (F.col("component") == F.col("main")).alias("inside"))
-    others = _side(named.where("component != main"), "b", F.col("component").alias("component_b"), F.col("n_shared").alias("shared_b"))
-    enough = F.least("shared_a", "shared_b") * (1 + similarity) >= similarity * (F.col("n_a") + F.col("n_b")) - 1e-6
-    met = every.join(others, "band").where("component_a != component_b and (inside or a < b)").where(enough & _likely(similarity))
-    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    named = split.drop("low").join(own, "set_id", "left").withColumn("n_shared", F.col("n_shingles") - F.coalesce("n_own", F.lit(0)))
+    return stored(named.where(F.col("n_shared") >= similarity * F.col("n_shingles") - 1e-6), "linkable_sets")
+
+
+def still_apart(named: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+    """All likely pairs (a, b, likeness) that share a bucket but no component.
+
+    ``signed`` has the long signature and the bands of each set.  The sets
+    outside a bucket's largest component meet all its sets, so the copies
+    inside that component never meet each other again.  Two sets with several
+    buckets in common are a pair only in the first of them.
+    """
+    before = F.slice("bands", F.lit(1), F.array_position("bands", F.col("band")).cast("int") - 1)
+    rows = named.join(signed, "set_id").withColumn("before", before)
+    columns = ("component", "n_shared", "bits", "before")
+    every = _side(rows.withColumn("inside", F.col("component") == F.col("main")), "a", *columns, "inside")
+    others = _side(rows.where("component != main"), "b", *columns)
+    enough = F.least("n_shared_a", "n_shared_b") * (1 + similarity) >= similarity * (F.col("n_a") + F.col("n_b")) - 1e-6
+    differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(LONG_MINIMA // 64)), F.lit(0))
+    likeness = 1 - 2 * differ / LONG_MINIMA
+    met = every.join(others, "band").where("component_a != component_b and (inside_a or a < b)")
+    met = met.where(_alike_sizes(similarity) & enough & (likeness >= similarity - LONG_MARGIN))
+    met = met.where(~F.arrays_overlap("before_a", "before_b"))
+    return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), likeness.alias("likeness"))
 
 
 def ends(pairs: DataFrame) -> DataFrame:
@@ -272,8 +291,8 @@ def fetched(ids: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
         return stored(texts.join(wanted, ["doc", "twin"]).select("set_id", "text").dropDuplicates(["set_id"]), "texts")
 
 
-def sharpened(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
-    """The pairs that still look similar by one bit of each of ``LONG_MINIMA`` minima, with that likeness."""
+def long_signatures(texts: DataFrame, size: int) -> DataFrame:
+    """(set_id, bits): one bit of each of ``LONG_MINIMA`` minima."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -283,11 +302,7 @@ def sharpened(pairs: DataFrame, texts: DataFrame, size: int, similarity: float)
                 bits = np.packbits(np.array(least), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([batch.column("set_id"), _lists(bits)], names=["set_id", "bits"])
 
-    signed = stored(texts.join(ends(pairs), "set_id").select("set_id", "text").mapInArrow(run, "set_id long, bits array<long>"), "long_signatures")
-    a, b = (signed.select(F.col("set_id").alias(x), F.col("bits").alias(f"bits_{x}")) for x in "ab")
-    differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(LONG_MINIMA // 64)), F.lit(0))
-    likeness = (1 - 2 * differ / LONG_MINIMA).alias("likeness")
-    return pairs.join(a, "a").join(b, "b").select("a", "b", likeness).where(F.col("likeness") >= similarity - LONG_MARGIN)
+    return stored(texts.select("set_id", "text").mapInArrow(run, "set_id long, bits array<long>"), "long_signatures")
 
 
 def apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
