@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashcatalog.functions.digests import n_bytes, sha256_hex, shard_key
-from hashcatalog.sources.textfiles import open_filesystem
+from hashcatalog.sources.textfiles import open_filesystem, with_scheme
 
 READ_CHUNK = 1 << 20
 
@@ -90,6 +90,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
     Zero-byte files and names starting with ``_`` or ``.`` are kept, unlike
     Spark's file sources, so the row count is the number of objects.
     """
+    root = with_scheme(spark, root)
     fs, base = open_filesystem(root)
     top = [info.path[len(base.rstrip("/")) + 1:] for info in fs.get_file_info(pafs.FileSelector(base))]
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -100,6 +101,7 @@ def list_objects(spark: SparkSession, root: str) -> DataFrame:
 def read_blob_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root``: key (relative, '/'-separated), size and SHA-256."""
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = with_scheme(spark, root)
     listed = list_objects(spark, root)
     return listed.repartition(n, "key").mapInArrow(_hash_files(root), "key string, size long, sha256 string")
 
@@ -127,6 +129,7 @@ def write_blob_files(blobs: DataFrame, root: str) -> None:
                 written += 1
         yield pa.RecordBatch.from_pydict({"written": [written]}, schema=pa.schema([("written", pa.int64())]))
 
+    root = with_scheme(blobs.sparkSession, root)
     blobs.select("key", "content").mapInArrow(run, "written long").agg(F.sum("written")).collect()
 
 
@@ -163,7 +166,7 @@ def fetch_objects(digests: DataFrame, root: str) -> DataFrame:
     spark = digests.sparkSession
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     wanted = digests.select("sha256").distinct().repartition(n, "sha256")
-    return wanted.mapInArrow(_fetch(root), "sha256 string, key string, content binary")
+    return wanted.mapInArrow(_fetch(with_scheme(spark, root)), "sha256 string, key string, content binary")
 
 
 # DuckDB statement of the same result over tables registered as views under

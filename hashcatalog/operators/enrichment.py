@@ -28,9 +28,11 @@ def read_blobs(samples: DataFrame, blobs: DataFrame) -> DataFrame:
 def enrich_objects(blobs: DataFrame, digests: DataFrame) -> DataFrame:
     """Size, type and fuzzy hash of the objects whose digest is in ``digests``.
 
-    Empty objects get no type or hash: they stay pending.
+    Empty objects get no type or hash: they stay pending.  The digests stay
+    as they are, repeats included, so that Spark can make a Bloom filter of
+    them and drop other objects in the scan (see ``filtered_joins``).
     """
-    wanted = blobs.join(digests.select("sha256").distinct(), "sha256", "left_semi")
+    wanted = blobs.join(digests.select("sha256"), "sha256", "left_semi")
     content = F.col("content")
     size = n_bytes(content)
     typed = with_file_type(wanted.select("sha256", "content"), out="_type")

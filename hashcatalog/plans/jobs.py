@@ -4,8 +4,12 @@ Every job writes into a new run folder under the session's shared
 checkpoint folder (or ``out`` when given), one Parquet table per output,
 and finally a ``_PUBLISHED`` marker.  Tables are the next snapshots, or for
 append-only tables (catalog rows, sources, objects) the rows to append.  A
-job returns its contract result read back from what it wrote, so acting on
-the result does not run the job again, and lineage is cut.
+job returns its result read back from what it wrote, so acting on the
+result does not run the job again, and lineage is cut.
+
+A job goes on from earlier runs if it gets their folders as ``after``: it
+reads each table as they left it.  A job of several steps has one marker,
+written last.  ``feed_root`` names a lasting folder for the daily feed.
 
 Intermediate results that several outputs share (digests of a batch, new
 ids, enrichment results) are checkpointed to the shared folder, so an
@@ -15,20 +19,50 @@ checkpoint rather than from the start.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashcatalog.functions.calendar import DAY_SECONDS
+from hashcatalog.functions.joins import filtered_joins
 from hashcatalog.functions.ordering import numbered
 from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, retention, stats, tasks
-from hashcatalog.sources.tables import read_table
-from hashcatalog.sources.workspace import new_run_folder, publish, read_published, shared_root
+from hashcatalog.sources.schemas import TABLES
+from hashcatalog.sources.tables import conform, read_table, table_path
+from hashcatalog.sources.workspace import (
+    mark_published, new_run_folder, publish, published_tables, read_published, shared_root, write_tables,
+)
 
 NOW = 1782907200
+#: What an ingest publishes as rows to add; other tables are whole.
+ADDED_TO = ("samples", "sample_sources", "blobs")
+
+
+def _t(spark: SparkSession, folder: str, name: str, after: Sequence[str] = ()) -> DataFrame:
+    """A table of the folder as the published runs ``after``, oldest first, have left it."""
+    table = read_table(spark, folder, name)
+    for run in after:
+        path, appended = published_tables(spark, run).get(name, (None, False))
+        if path is None:
+            continue
+        written = conform(spark.read.parquet(path), TABLES[name])
+        if not appended:
+            table = written
+        elif name == "blobs":
+            table = _with_stored(table, written)
+        else:
+            table = table.unionByName(written)
+    return table
+
 
+def _written(spark: SparkSession, out: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Write the outputs of one step and read them back; the job's marker follows when all steps are done."""
+    return {name: spark.read.parquet(path) for name, path in write_tables(out, tables).items()}
 
-def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return read_table(spark, folder, name)
+
+def _paths(folder: str, *names: str) -> dict[str, str]:
+    return {name: table_path(folder, name) for name in names}
 
 
 def _folder(spark: SparkSession, job: str, out: str | None) -> str:
@@ -42,10 +76,10 @@ def _folder(spark: SparkSession, job: str, out: str | None) -> str:
 def run_ingest(
     spark: SparkSession, submissions: DataFrame, samples: DataFrame, sources: DataFrame, out: str
 ) -> dict[str, DataFrame]:
-    """Ingest a batch and publish outcomes, new catalog rows, sources and objects together."""
+    """Ingest a batch and write outcomes, new catalog rows, sources and objects."""
     hashed = ingest.hashed_submissions(submissions).checkpoint()
     result = ingest.ingest(submissions, samples, sources, hashed=hashed)
-    publish(
+    return _written(
         spark,
         out,
         {
@@ -55,15 +89,17 @@ def run_ingest(
             "blobs": result.new_blobs.select("sha256", "key", "content"),
         },
     )
-    return {name: read_published(spark, out, name) for name in ["outcomes", "samples", "sample_sources", "blobs"]}
 
 
-def ingest_submissions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def ingest_submissions(
+    spark: SparkSession, folder: str, out: str | None = None,
+    after: Sequence[str] = (),
+) -> DataFrame:
     """Deduplicate the submissions into the catalog; returns one outcome per submission."""
     out = _folder(spark, "ingest_submissions", out)
-    written = run_ingest(
-        spark, _t(spark, folder, "submissions"), _t(spark, folder, "samples"), _t(spark, folder, "sample_sources"), out
-    )
+    submissions, samples, sources = (_t(spark, folder, x, after) for x in ("submissions", "samples", "sample_sources"))
+    written = run_ingest(spark, submissions, samples, sources, out)
+    mark_published(spark, out, _paths(out, *written), ADDED_TO)
     return written["outcomes"]
 
 
@@ -90,7 +126,7 @@ def run_url_tasks(
     max_bytes: int = tasks.MAX_BYTES,
 ) -> dict[str, DataFrame]:
     outcomes = tasks.task_outcomes(url_tasks, responses, now, self_token, max_bytes).checkpoint()
-    publish(
+    return _written(
         spark,
         out,
         {
@@ -99,7 +135,6 @@ def run_url_tasks(
             "submissions": tasks.accepted_submissions(outcomes, responses, now),
         },
     )
-    return {name: read_published(spark, out, name) for name in ["outcomes", "url_tasks", "submissions"]}
 
 
 def process_url_tasks(
@@ -109,25 +144,29 @@ def process_url_tasks(
     now: int = NOW,
     self_token: str = tasks.SELF_TOKEN,
     max_bytes: int = tasks.MAX_BYTES,
+    after: Sequence[str] = (),
 ) -> DataFrame:
     """Finish queued tasks; publishes the next task table and the accepted bodies as submissions."""
     out = _folder(spark, "process_url_tasks", out)
     written = run_url_tasks(
-        spark, _t(spark, folder, "url_tasks"), _t(spark, folder, "responses"), out, now, self_token, max_bytes
+        spark, _t(spark, folder, "url_tasks", after), _t(spark, folder, "responses", after), out, now, self_token, max_bytes
     )
+    mark_published(spark, out, _paths(out, *written))
     return written["outcomes"].select("task_id", "outcome", "started_at", "finished_at", "n_bytes")
 
 
 def run_enrichment(spark: SparkSession, samples: DataFrame, blobs: DataFrame, out: str) -> dict[str, DataFrame]:
-    results = enrichment.enrich_pending(samples, blobs).checkpoint()
-    publish(spark, out, {"outcomes": results, "samples": enrichment.apply_enrichment(samples, results)})
-    return {name: read_published(spark, out, name) for name in ["outcomes", "samples"]}
+    with filtered_joins(spark):
+        results = enrichment.enrich_pending(samples, blobs).checkpoint()
+    return _written(spark, out, {"outcomes": results, "samples": enrichment.apply_enrichment(samples, results)})
 
 
-def enrich_pending(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def enrich_pending(spark: SparkSession, folder: str, out: str | None = None, after: Sequence[str] = ()) -> DataFrame:
     """Enrich pending samples from their objects; publishes the next catalog."""
     out = _folder(spark, "enrich_pending", out)
-    return run_enrichment(spark, _t(spark, folder, "samples"), _t(spark, folder, "blobs"), out)["outcomes"]
+    written = run_enrichment(spark, _t(spark, folder, "samples", after), _t(spark, folder, "blobs", after), out)
+    mark_published(spark, out, _paths(out, *written))
+    return written["outcomes"]
 
 
 def enrich_pending_from_store(spark: SparkSession, folder: str, store_root: str, out: str | None = None) -> DataFrame:
@@ -145,15 +184,20 @@ def _with_stored(blobs: DataFrame, stored: DataFrame) -> DataFrame:
     return kept.unionByName(stored.select("sha256", "key", "content"))
 
 
-def upload_to_enriched_catalog(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def upload_to_enriched_catalog(
+    spark: SparkSession, folder: str, out: str | None = None,
+    after: Sequence[str] = (),
+) -> DataFrame:
     """Ingest the submissions, then enrich the grown catalog with the stored bytes added."""
     out = _folder(spark, "upload_to_enriched_catalog", out)
-    samples, blobs = _t(spark, folder, "samples"), _t(spark, folder, "blobs")
-    added = run_ingest(spark, _t(spark, folder, "submissions"), samples, _t(spark, folder, "sample_sources"), f"{out}/ingest")
+    samples, blobs = _t(spark, folder, "samples", after), _t(spark, folder, "blobs", after)
+    added = run_ingest(spark, _t(spark, folder, "submissions", after), samples, _t(spark, folder, "sample_sources", after), f"{out}/ingest")
     grown = samples.unionByName(added["samples"])
     enriched = run_enrichment(spark, grown, _with_stored(blobs, added["blobs"]), f"{out}/enrich")["samples"]
-    after = enriched.select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"), "size")
-    return added["outcomes"].join(after, "sample_id", "left").select(
+    paths = _paths(f"{out}/ingest", "outcomes", "sample_sources", "blobs") | _paths(f"{out}/enrich", "samples")
+    mark_published(spark, out, paths, ("sample_sources", "blobs"))
+    state = enriched.select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"), "size")
+    return added["outcomes"].join(state, "sample_id", "left").select(
         "submission_id", "sample_id", "outcome", "pending_after", "size"
     )
 
@@ -165,18 +209,20 @@ def url_to_enriched_catalog(
     now: int = NOW,
     self_token: str = tasks.SELF_TOKEN,
     max_bytes: int = tasks.MAX_BYTES,
+    after: Sequence[str] = (),
 ) -> DataFrame:
     """Finish queued tasks, ingest the accepted bodies, then enrich the grown catalog."""
     out = _folder(spark, "url_to_enriched_catalog", out)
-    done = run_url_tasks(
-        spark, _t(spark, folder, "url_tasks"), _t(spark, folder, "responses"), f"{out}/tasks", now, self_token, max_bytes
-    )
-    samples, blobs = _t(spark, folder, "samples"), _t(spark, folder, "blobs")
-    added = run_ingest(spark, done["submissions"], samples, _t(spark, folder, "sample_sources"), f"{out}/ingest")
+    queue, responses = _t(spark, folder, "url_tasks", after), _t(spark, folder, "responses", after)
+    done = run_url_tasks(spark, queue, responses, f"{out}/tasks", now, self_token, max_bytes)
+    samples, blobs = _t(spark, folder, "samples", after), _t(spark, folder, "blobs", after)
+    added = run_ingest(spark, done["submissions"], samples, _t(spark, folder, "sample_sources", after), f"{out}/ingest")
     enriched = run_enrichment(
         spark, samples.unionByName(added["samples"]), _with_stored(blobs, added["blobs"]), f"{out}/enrich"
     )
-    after = enriched["samples"].select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"))
+    paths = _paths(f"{out}/tasks", "outcomes", "url_tasks") | _paths(f"{out}/ingest", "sample_sources", "blobs")
+    mark_published(spark, out, paths | _paths(f"{out}/enrich", "samples"), ("sample_sources", "blobs"))
+    state = enriched["samples"].select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"))
     placed = added["outcomes"].select(
         F.col("submission_id").alias("task_id"), "sample_id", F.col("outcome").alias("ingest")
     )
@@ -184,7 +230,7 @@ def url_to_enriched_catalog(
         done["outcomes"]
         .select("task_id", "outcome")
         .join(placed, "task_id", "left")
-        .join(after, "sample_id", "left")
+        .join(state, "sample_id", "left")
         .select("task_id", "outcome", "sample_id", "ingest", "pending_after")
     )
 
@@ -197,28 +243,33 @@ def run_compaction(
     # Tier 1 groups feed the next daily table and every count of the report.
     tier1 = retention.rollup_calls_daily(calls, now, raw_days).checkpoint()
     result = retention.compact_api_calls(calls, daily, now, raw_days, user_days, tier1)
-    publish(spark, out, {"api_calls": result.calls, "api_calls_daily": result.daily, "report": result.report})
-    return {name: read_published(spark, out, name) for name in ["api_calls", "api_calls_daily", "report"]}
+    return _written(spark, out, {"api_calls": result.calls, "api_calls_daily": result.daily, "report": result.report})
 
 
 def compact_api_calls(
-    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, raw_days: int = 30, user_days: int = 365
+    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, raw_days: int = 30, user_days: int = 365,
+    after: Sequence[str] = (),
 ) -> DataFrame:
     """Both retention tiers; publishes the next raw log and daily table together."""
     out = _folder(spark, "compact_api_calls", out)
-    return run_compaction(
-        spark, _t(spark, folder, "api_calls"), _t(spark, folder, "api_calls_daily"), out, now, raw_days, user_days
-    )["api_calls_daily"]
+    written = run_compaction(
+        spark, _t(spark, folder, "api_calls", after), _t(spark, folder, "api_calls_daily", after), out, now, raw_days, user_days
+    )
+    mark_published(spark, out, _paths(out, *written))
+    return written["api_calls_daily"]
 
 
-def refresh_stats(spark: SparkSession, folder: str, out: str | None = None, now: int = NOW) -> DataFrame:
+def refresh_stats(
+    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW,
+    after: Sequence[str] = (),
+) -> DataFrame:
     """Recompute the seven statistics and publish the next cache in one write."""
     out = _folder(spark, "refresh_stats", out)
     cache = stats.refresh_stats(
-        _t(spark, folder, "samples"),
-        _t(spark, folder, "api_calls"),
-        _t(spark, folder, "api_calls_daily"),
-        _t(spark, folder, "stats_cache"),
+        _t(spark, folder, "samples", after),
+        _t(spark, folder, "api_calls", after),
+        _t(spark, folder, "api_calls_daily", after),
+        _t(spark, folder, "stats_cache", after),
         now,
     )
     publish(spark, out, {"stats_cache": cache})
@@ -234,14 +285,20 @@ def rollup_then_refresh_stats(spark: SparkSession, folder: str, out: str | None
     cache = stats.refresh_stats(
         _t(spark, folder, "samples"), compacted["api_calls"], compacted["api_calls_daily"], _t(spark, folder, "stats_cache"), now
     )
-    publish(spark, f"{out}/stats", {"stats_cache": cache})
-    return read_published(spark, f"{out}/stats", "stats_cache")
+    written = _written(spark, f"{out}/stats", {"stats_cache": cache})
+    mark_published(
+        spark, out, _paths(f"{out}/retention", "api_calls", "api_calls_daily", "report") | _paths(f"{out}/stats", "stats_cache")
+    )
+    return written["stats_cache"]
 
 
-def cleanup_users(spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, days: int = 90) -> DataFrame:
+def cleanup_users(
+    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, days: int = 90,
+    after: Sequence[str] = (),
+) -> DataFrame:
     """Apply the privacy rule; publishes the next users table and the number cleared."""
     out = _folder(spark, "cleanup_users", out)
-    users = _t(spark, folder, "users")
+    users = _t(spark, folder, "users", after)
     report = retention.scrub_inactive_users(users, now, days).agg(F.count(F.lit(1)).alias("addresses_cleared"))
     publish(spark, out, {"users": retention.cleanup_users(users, now, days), "report": report})
     return read_published(spark, out, "users")
@@ -249,10 +306,10 @@ def cleanup_users(spark: SparkSession, folder: str, out: str | None = None, now:
 
 # Catalog maintenance.
 
-def backfill_sizes(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def backfill_sizes(spark: SparkSession, folder: str, out: str | None = None, after: Sequence[str] = ()) -> DataFrame:
     """Fill NULL sizes from the listing; publishes the next catalog and the three counts."""
     out = _folder(spark, "backfill_sizes", out)
-    samples, listing = _t(spark, folder, "samples"), _t(spark, folder, "object_listing")
+    samples, listing = _t(spark, folder, "samples", after), _t(spark, folder, "object_listing", after)
     # The rows without a size, joined with the listing once, feed both outputs.
     unsized = backfill.unsized_with_listing(samples, listing).checkpoint()
     publish(
@@ -284,7 +341,8 @@ def _window_starts(samples: DataFrame, now: int) -> DataFrame:
 
 
 def export_daily(
-    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, prefix: str = feeds.DEFAULT_PREFIX
+    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, prefix: str = feeds.DEFAULT_PREFIX,
+    after: Sequence[str] = (), feed_root: str | None = None,
 ) -> DataFrame:
     """Write the lists of windows not yet done, their checksum files and the current copies.
 
@@ -293,8 +351,8 @@ def export_daily(
     list written before its day is over is written again next time.
     """
     out = _folder(spark, "export_daily", out)
-    root = f"{out}/feed"
-    samples, manifest = _t(spark, folder, "samples"), _t(spark, folder, "export_manifest")
+    root = feed_root or f"{out}/feed"
+    samples, manifest = _t(spark, folder, "samples", after), _t(spark, folder, "export_manifest", after)
     todo = feeds.windows_to_export(samples, manifest, now).select("day", "window_start")
     all_lines = feeds.window_lines(samples, now, prefix)
     lines = all_lines.join(todo.select("day"), "day", "left_semi")
@@ -306,8 +364,7 @@ def export_daily(
         "n_rows",
         (F.col("window_start") + F.lit(DAY_SECONDS) <= F.lit(now)).alias("complete"),
     )
-    publish(spark, f"{out}/lists", {"written": written})
-    delta = read_published(spark, f"{out}/lists", "written")
+    delta = _written(spark, f"{out}/lists", {"written": written})["written"]
     hashes = feeds.write_manifest_files(delta, root)
     days = feeds.done_days(manifest).unionByName(delta.select("day").distinct())
     latest = days.agg(F.max("day").alias("day"))
@@ -349,21 +406,21 @@ def write_manifests(
     """Write every counted window's checksum file; returns its lines."""
     out = _folder(spark, "write_manifests", out)
     lines = feeds.window_lines(_t(spark, folder, "samples"), now, prefix)
-    publish(spark, f"{out}/lists", {"checksums": feeds.list_checksums_of(lines)})
-    checksums = read_published(spark, f"{out}/lists", "checksums")
+    checksums = _written(spark, f"{out}/lists", {"checksums": feeds.list_checksums_of(lines)})["checksums"]
     publish(spark, out, {"checksum_files": feeds.write_manifest_files(checksums, f"{out}/feed")})
     return feeds.manifest_lines(checksums)
 
 
 def publish_current(
-    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, prefix: str = feeds.DEFAULT_PREFIX
+    spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, prefix: str = feeds.DEFAULT_PREFIX,
+    after: Sequence[str] = (), feed_root: str | None = None,
 ) -> DataFrame:
     """Overwrite the current copies with the latest day's lists; returns their lines."""
     out = _folder(spark, "publish_current", out)
-    samples, manifest = _t(spark, folder, "samples"), _t(spark, folder, "export_manifest")
+    samples, manifest = _t(spark, folder, "samples", after), _t(spark, folder, "export_manifest", after)
     latest = feeds.latest_export_window(samples, manifest, now)
     current = feeds.current_lines(feeds.window_lines(samples, now, prefix), latest, prefix)
-    publish(spark, out, {"current_files": feeds.write_current_files(current, f"{out}/feed")})
+    publish(spark, out, {"current_files": feeds.write_current_files(current, feed_root or f"{out}/feed")})
     return numbered(current, order=["added", "id"], group=["kind"], out="line_no").select(
         "kind", "file_name", "line_no", "line"
     )

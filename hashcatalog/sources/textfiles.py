@@ -10,7 +10,8 @@ files of different groups are written in parallel.
 Files are written under a temporary name and then moved into place, so a
 retried or speculative task never leaves a torn file; rewriting gives the
 same bytes.  The output folder may be any filesystem that pyarrow can open
-(local or mounted shared storage, HDFS, S3).
+(local or mounted shared storage, HDFS, S3); a path without a scheme is on
+Spark's default filesystem.
 """
 
 from __future__ import annotations
@@ -21,12 +22,22 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.fs as pafs
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 
+def with_scheme(spark: SparkSession, root: str) -> str:
+    """``root`` as Spark itself would resolve it, with the scheme of its filesystem."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
+def arrow_uri(root: str) -> str:
+    """``root`` under the name that pyarrow has for its filesystem."""
+    return "s3://" + root.split("://", 1)[1] if root.startswith(("s3a://", "s3n://")) else root
+
+
 def open_filesystem(root: str) -> tuple[pafs.FileSystem, str]:
     """A pyarrow filesystem and the path of ``root`` within it."""
     if root.startswith("file:"):
@@ -36,7 +47,7 @@ def open_filesystem(root: str) -> tuple[pafs.FileSystem, str]:
         return pafs.LocalFileSystem(), path
     if "://" not in root:
         return pafs.LocalFileSystem(), root
-    return pafs.FileSystem.from_uri(root)
+    return pafs.FileSystem.from_uri(arrow_uri(root))
 
 
 def _writer(
@@ -123,6 +134,7 @@ def ordered_checksums(
     when it is evaluated, so evaluate it once (for instance by writing it).
     """
     spark = df.sparkSession
+    root = root and with_scheme(spark, root)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = list(group_cols)
     keep = group_cols + list(order_cols) + [line_col] + ([path_col] if path_col and path_col not in group_cols else [])
@@ -138,7 +150,3 @@ def ordered_checksums(
 
 
 EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
-
-
-def empty_checksum():
-    return F.lit(EMPTY_SHA256)

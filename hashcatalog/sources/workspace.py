@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hashcatalog.sources.tables import table_path
 
 MARKER = "_PUBLISHED"
+MARKER_SCHEMA = "table string, path string, appended boolean"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,13 +44,12 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/runs/{job}/{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Write all tables into ``folder``, then the marker; return their paths.
+def write_tables(folder: str, tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Write all tables into ``folder`` and return their paths.
 
     The tables are written by concurrent Spark jobs, so the outputs of one
-    run share the cluster instead of queueing; the marker follows only once
-    every write has succeeded.  Nothing that a plan reads is ever
-    overwritten: ``folder`` is new.
+    run share the cluster instead of queueing.  Nothing that a plan reads is
+    ever overwritten: ``folder`` is new.
     """
     paths = {name: table_path(folder, name) for name in tables}
 
@@ -58,12 +59,25 @@ def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame]) -> d
     with ThreadPoolExecutor(max_workers=max(1, min(len(tables), 8))) as pool:
         for done in [pool.submit(write, name) for name in tables]:
             done.result()
-    marker = spark.createDataFrame([(name, path) for name, path in paths.items()], "table string, path string")
-    marker.coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
     return paths
 
 
+def mark_published(spark: SparkSession, folder: str, paths: dict[str, str], appended: Collection[str] = ()) -> None:
+    """Publish written tables together; those in ``appended`` hold only the rows to add."""
+    rows = [(name, path, name in appended) for name, path in paths.items()]
+    spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("errorifexists").json(f"{folder}/{MARKER}")
+
+
+def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame], appended: Collection[str] = ()) -> None:
+    """Write all tables into ``folder``, then the marker, once every write has succeeded."""
+    mark_published(spark, folder, write_tables(folder, tables), appended)
+
+
+def published_tables(spark: SparkSession, folder: str) -> dict[str, tuple[str, bool]]:
+    """Path of each table of a published run, and whether it only adds rows; fails if the run never published."""
+    return {r.table: (r.path, r.appended) for r in spark.read.schema(MARKER_SCHEMA).json(f"{folder}/{MARKER}").collect()}
+
+
 def read_published(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read a table of a published run; fails if the run never published."""
-    spark.read.json(f"{folder}/{MARKER}", schema="table string, path string")
-    return spark.read.parquet(table_path(folder, name))
+    return spark.read.parquet(published_tables(spark, folder)[name][0])

@@ -25,13 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from hashcatalog.sources.tables import table_path
-from hashcatalog.sources.textfiles import open_filesystem
+from hashcatalog.sources.textfiles import open_filesystem, with_scheme
 from hashcatalog.sources.workspace import MARKER, publish
 
 
 class BatchLog:
     def __init__(self, root: str):
-        self.root = root.rstrip("/")
+        self.root = with_scheme(SparkSession.active(), root.rstrip("/"))
 
     def _published(self, folder: str) -> dict[int, str]:
         fs, base = open_filesystem(folder)

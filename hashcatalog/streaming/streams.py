@@ -28,9 +28,9 @@ from pyspark.sql.types import (
 
 from hashcatalog.functions.calendar import utc_date
 from hashcatalog.operators import enrichment, ingest, tasks
-from hashcatalog.sources.schemas import BLOBS, SAMPLE_SOURCES, SAMPLES, TABLES
+from hashcatalog.sources.schemas import SAMPLE_SOURCES, SAMPLES, TABLES
 from hashcatalog.sources.tables import read_table, table_path
-from hashcatalog.sources.textfiles import open_filesystem
+from hashcatalog.sources.textfiles import open_filesystem, with_scheme
 from hashcatalog.sources.workspace import new_run_folder, shared_root
 from hashcatalog.streaming.batchlog import BatchLog
 
@@ -77,7 +77,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     """A table of the folder as a file stream, with its declared schema."""
     schema = TABLES[name]
     path = table_path(folder, name)
-    fs, local = open_filesystem(path)
+    fs, local = open_filesystem(with_scheme(spark, path))
     reader = spark.readStream.format("parquet").schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -172,7 +172,8 @@ def _catalog_state(spark: SparkSession, log: BatchLog, samples: DataFrame, sourc
     return grown, recorded
 
 
-CATALOG_LOG = {"samples": SAMPLES, "sample_sources": SAMPLE_SOURCES, "blobs": BLOBS}
+# Objects stay in their batch folders: a snapshot holds no bytes.
+CATALOG_LOG = {"samples": SAMPLES, "sample_sources": SAMPLE_SOURCES}
 
 
 def run_ingest_stream(
