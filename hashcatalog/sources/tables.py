@@ -31,17 +31,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(folder, name)).select(schema.fieldNames())
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
-
-
-def write_table(df: DataFrame, folder: str, name: str, mode: str = "errorifexists") -> str:
-    """Write a table in the folder layout that ``read_table`` reads."""
-    path = table_path(folder, name)
-    df.write.mode(mode).parquet(path)
-    return path
-
-
 def read_jdbc_table(
     spark: SparkSession,
     url: str,
