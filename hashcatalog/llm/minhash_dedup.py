@@ -1,7 +1,7 @@
 """Find groups of near-duplicate texts with b-bit MinHash.
 
 Each text is a set of word shingles.  Bands of full minima put similar sets
-into common buckets.  Only the low bits of the minima are kept beside them:
+into common buckets.  Only two bits of each minimum are kept beside them:
 the share of equal bits, corrected for chance collisions, estimates the
 similarity of two candidates by counting bits.  Candidates that may reach
 the threshold are confirmed on their full sets.
@@ -61,8 +61,13 @@ def minima(found: np.ndarray, which: slice = slice(MINIMA)) -> np.ndarray:
     return least
 
 
+def low_bits(least: np.ndarray, bit: int = 0) -> np.ndarray:
+    """One bit of each minimum, mixed first: the plain low bits of two shingles agree under all functions or none."""
+    return (mix(least.astype(np.uint64)) >> np.uint64(bit)).astype(np.uint8) & np.uint8(1)
+
+
 def signatures(texts: DataFrame, size: int) -> DataFrame:
-    """Rows of ``SIGNATURES``: a set's identity, its bands and the two low bits of its minima."""
+    """Rows of ``SIGNATURES``: a set's identity, its bands and two bits of each of its minima."""
     number = np.arange(BANDS, dtype=np.uint64)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,8 +87,8 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
             band = mix(number)[None, :]
             for k in range(ROWS):
                 band = mix(band + rows[:, :, k])
-            # One word holds one of the two low bits of 64 minima.
-            planes = [np.packbits((table >> np.uint32(bit)) & np.uint32(1), axis=1).view(np.int64) for bit in (0, 1)]
+            # One word holds one of the two bits of 64 minima.
+            planes = [np.packbits(low_bits(table, bit), axis=1).view(np.int64) for bit in (0, 1)]
             low = np.concatenate(planes, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -297,7 +302,7 @@ def long_signatures(texts: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = (x.lower() for x in batch.column("text").cast(pa.binary()).to_pylist())
-            least = [minima(shingles(words, size), slice(MINIMA, None)) & np.uint32(1) for words in word_hashes(data)]
+            least = [low_bits(minima(shingles(words, size), slice(MINIMA, None))) for words in word_hashes(data)]
             if least:
                 bits = np.packbits(np.array(least), axis=1).view(np.int64)
                 yield pa.RecordBatch.from_arrays([batch.column("set_id"), _lists(bits)], names=["set_id", "bits"])
