@@ -3,6 +3,7 @@
 A notice with at most k errors, cut into k + 1 pieces, keeps one piece
 unharmed.  So an exact search for the pieces finds every candidate, and only
 there a bounded-error match checks the edits and gives the notice's span.
+The words that tell licences apart, and versions, must be right all the same.
 """
 
 from __future__ import annotations
@@ -37,11 +38,38 @@ NOTICES = {
 }
 #: One error is allowed for so many letters of a notice.
 LETTERS_PER_ERROR = 10
+#: Words that tell one licence from another.  Only names of ``LONG_NAME`` letters or more may have an error, and one at most.
+NAMES = {"apache", "gnu", "general", "lesser", "cc", "by", "sa", "nc", "nd", "mit", "mozilla"}
+LONG_NAME = 6
 #: Words are runs of digits, letters in lower case and anything beyond ASCII; the rest parts them.
 WORDS = bytes(x + 32 if 65 <= x < 91 else x if 48 <= x < 58 or 97 <= x < 123 or x > 127 else 32 for x in range(256))
 PLACES = "array<struct<label:string,first_word:long,last_word:long,errors:int,exact:boolean,score:double>>"
 
 
+def identity(text: str) -> regex.Pattern:
+    """What a place must hold, in words with a space on either side, to be this notice and not a similar one.
+
+    Names may be spelled with spaces (M.I.T.) and joined with the next; the
+    ".0" of a version may be missing.
+    """
+    out, last = "", None
+    words = text.split()
+    for i, word in enumerate(words):
+        if word not in NAMES and not word.isdigit():
+            continue
+        if last != i - 1 or last is None:
+            out += "(?<= )" if last is None else ".*(?<= )"
+        if word == "0" and last == i - 1 and words[last].isdigit():
+            out += "(?:0 )?(?![0-9])"
+        elif word.isdigit():
+            out += f"{word} "
+        else:
+            own = f"(?:{word}){{e<=1}}" if len(word) >= LONG_NAME else " ?".join(word)
+            out += own + (" ?" if i + 1 < len(words) and (words[i + 1] in NAMES or words[i + 1].isdigit()) else " ")
+        last = i
+    return regex.compile(out.encode())
+
+
 class Notice:
     def __init__(self, text: str, label: str):
         self.text, self.label = text.encode(), label
@@ -49,6 +77,12 @@ class Notice:
         cuts = np.linspace(0, len(text), self.errors + 2).astype(int)
         self.seeds = [(self.text[a:b], int(a)) for a, b in zip(cuts, cuts[1:])]
         self.pattern = regex.compile(b"(?:" + regex.escape(self.text, literal_spaces=True) + b"){e<=%d}" % self.errors, regex.BESTMATCH)
+        self.identity = identity(text)
+
+    def named(self, data: bytes, start: int, end: int) -> bool:
+        """Whether the whole words from ``start`` to ``end`` name this licence."""
+        first, last = data.rfind(b" ", 0, start + 1), data.find(b" ", end - 1)
+        return self.identity.search(data[max(first, 0) : last + 1 if last >= 0 else len(data)]) is not None
 
 
 def places(data: bytes, phrase: bytes) -> Iterator[int]:
@@ -69,7 +103,7 @@ def near_notices(data: bytes, notices: list[Notice]) -> list[tuple[int, int, int
                 continue
             low = max(0, start - notice.errors)
             match = notice.pattern.search(data, low, start + len(notice.text) + notice.errors)
-            if match and match.end() > match.start():
+            if match and match.end() > match.start() and notice.named(data, *match.span()):
                 errors = sum(match.fuzzy_counts)
                 found.add((*match.span(), errors, 1 - errors / len(notice.text), notice.label))
                 done = match.start() + 1 if errors else match.end()
