@@ -23,7 +23,7 @@ from hashcatalog.llm.windows import Hashes, mix
 
 #: The longest piece, and the longest run of letters scored as one word, in letters.
 PIECE, WORD = 6, 24
-#: Texts that the model learns from, at most about so many, chosen by hash.
+#: Texts of each language that the model learns from, at most about so many, chosen by hash; a language with fewer gives all.
 TRAINING_TEXTS = 6000
 #: Letters scanned at once, at least; the words a worker remembers.
 SCAN, REMEMBERED = 1 << 18, 1 << 20
@@ -125,14 +125,14 @@ class Model:
 
 
 def learn(labelled: DataFrame, pieces: list[str], most: int = TRAINING_TEXTS) -> Model:
-    """Count the pieces of (text, lang) in a sample of about ``most`` texts.
+    """Count the pieces of (text, lang) in all texts of a language, or a sample of about ``most``.
 
     Only the counts reach the driver, at most one for each piece and language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    total = labelled.count()
-    if total > most:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1e6 * most / total) + 1)
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n_texts"))
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n_texts") < F.lit(1_000_000 * most)
+    labelled = labelled.join(F.broadcast(sizes), "lang").where((F.col("n_texts") <= most) | drawn).select("text", "lang")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = piece_numbers(pieces), Counter()
