@@ -1,8 +1,9 @@
 """Find credentials in texts, and blank them.
 
-A pattern proposes every long token with a digit.  Most of these are harmless
-numbers, names and digests, so a random forest judges each by its length,
-character transitions, dictionary coverage, path and neighbouring words.
+Patterns propose every long token, and whatever is assigned to a credential
+word.  Most of these are harmless words, numbers, names and digests, so a
+random forest judges each by its length, character transitions, dictionary
+coverage, path and neighbouring words.
 The forest is trained from labelled findings.
 """
 
@@ -20,7 +21,27 @@ from pyspark.sql import functions as F
 from hashcatalog.llm.texts import LAST, identified
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9_+/-]{12,}={0,2}")
-DIGIT = re.compile(rb"[0-9]")
+#: A name that ends in a credential word, with = or : after it, and the value: quoted, or up to the next space.
+#: The value is only looked at, so an assignment inside it is found as well.
+ASSIGNED = re.compile(
+    rb"(?:(?P<password>passw(?:or)?d|passphrase|pwd|secret|credential)|token|api[_-]?key|(?<![A-Za-z])(?:access|api|auth|bearer|private|key)"
+    rb"|(?:access|private|secret)[_ -]?key)s?[0-9]*[\"']?[ \t]*[=:]+>?[ \t]*"
+    rb"(?=\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|[\"']?(?P<bare>[^\s\"'][^\s]*))",
+    re.IGNORECASE,
+)
+#: What closes a sentence, a bracket or a string after a bare value.
+CLOSING = b".,;\"')]}>"
+OPENING = re.compile(rb"[(\[{<]")
+#: The fixed form of an AWS key id.
+KEY_ID = re.compile(rb"A[KS]IA[A-Z0-9]{16}")
+#: Values that stand for a password without being one.
+PLACEHOLDERS = re.compile(
+    rb"(?:none|null|nil|true|false|required|optional|string|str|text|password|secret|token|key|yes|no|empty|unknown|changed|missing|hidden|invalid|incorrect|"
+    rb"x+|\*+|\.+|-+|\[secret\]|<.*|[$%]?[{(].*|\$[A-Za-z_].*|your.*|[\w.]+[(\[].*)",
+    re.IGNORECASE,
+)
+VOWEL = re.compile(rb"[aeiouy]", re.IGNORECASE)
+CONSONANTS = re.compile(rb"[b-df-hj-np-tv-xz]+", re.IGNORECASE)
 BLANK = b"[secret]"
 #: Bytes around a candidate in which its neighbours are looked for.
 NEAR = 40
@@ -43,7 +64,8 @@ TRAINING_FINDINGS = 6000
 LEAST_SCORE = 0.5
 
 
-def features(text: bytes, start: int, end: int) -> list[float]:
+def features(text: bytes, start: int, end: int, assigned: int = 0) -> list[float]:
+    """What the forest knows of a place; ``assigned`` is 2 for the value of a password, 1 of another credential word."""
     token = text[start:end]
     codes = np.frombuffer(token, dtype=np.uint8)
     digit = (codes >= 48) & (codes < 58)
@@ -63,11 +85,37 @@ def features(text: bytes, start: int, end: int) -> list[float]:
         token.count(b"/") + token.count(b"-") + token.count(b"_"),
         before[-1:] in (b"/", b".", b"@", b"#") or after[:1] in (b"/", b".", b"@"),
         bool(re.search(rb"[=:]\s*[\"']?$", before)),
+        bool(re.search(rb"=\s*[\"']?$", before)),
         any(x in CREDENTIAL_WORDS for x in words),
         any(x in HARMLESS_WORDS for x in words),
+        assigned,
+        KEY_ID.fullmatch(token) is not None,
+        PLACEHOLDERS.fullmatch(token) is not None,
+        len(VOWEL.findall(token)) / max(1, upper.sum() + lower.sum()),
+        max(map(len, CONSONANTS.findall(token)), default=0),
+        np.count_nonzero(upper[1:] & lower[:-1]) / size,
+        np.count_nonzero(codes > 127) / size,
     ]
 
 
+def assigned_values(text: bytes) -> Iterator[tuple[int, int, int]]:
+    """(start, end, assigned) of the values that follow a credential word."""
+    for match in ASSIGNED.finditer(text):
+        start, end = match.span(next(x for x in ("double", "single", "bare") if match[x] is not None))
+        if bare := match["bare"]:
+            end = start + len(bare.rstrip(CLOSING[:5] if OPENING.search(bare) else CLOSING))
+        if end > start:
+            yield start, end, 2 if match["password"] else 1
+
+
+def candidates(text: bytes) -> list[tuple[int, int, int]]:
+    """(start, end, assigned) of all places to judge, in order, the longer first."""
+    values = list(assigned_values(text))
+    known = {x[:2] for x in values}
+    tokens = [(*x.span(), 0) for x in CANDIDATE.finditer(text) if x.span() not in known]
+    return sorted(values + tokens, key=lambda x: (x[0], -x[1]))
+
+
 class Forest:
     """Decision trees on random samples and columns; the score is their mean share of positives."""
 
@@ -113,48 +161,86 @@ def example_findings(count: int = TRAINING_FINDINGS, seed: int = 11) -> Iterator
     """Labelled findings (text, start, end, secret), all made up at random: no credential here is real."""
     chance = random.Random(seed)
     hexes, upper, lower, digits = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-    several = lambda letters, low, high: "".join(chance.choices(letters, k=chance.randint(low, high)))
-    word = lambda: "".join(chance.choices(["th", "er", "on", "an", "re", "ti", "es", "en", "at", "ing", "ment", "de"], k=chance.randint(1, 4)))
-    names = ["password", "passwd", "secret", "token", "api_key", "auth token", "access key", "private key", "pwd"]
+    passwords, keys = ["password", "passwd", "secret", "pwd", "db_password"], ["token", "api_key", "auth token", "access key", "private key"]
+    endings = ["er", "en", "al", "is", "ou", "in", "an", "es", "or", "at", "ung", "ich", "ight", "ment", "tion", "ness", "a", "e", "i", "o"]
+
+    def several(letters: str, low: int, high: int) -> str:
+        return "".join(chance.choices(letters, k=chance.randint(low, high)))
+
+    def word(low: int = 1, high: int = 4) -> str:
+        starts = ["", "b", "c", "d", "f", "g", "h", "k", "l", "m", "n", "p", "r", "s", "t", "v", "w", "st", "tr", "pr", "sch", "ch", "th"]
+        return "".join(chance.choice(starts) + chance.choice(endings) for _ in range(chance.randint(low, high)))
+
+    def name(names: list[str]) -> str:
+        return chance.choice(names) + chance.choice(["=", " = ", ": ", ' = "', "='", ":"])
+
+    def secret() -> tuple[str, str]:
+        token = chance.choice([
+            several(hexes, 12, 64), several(upper + lower + digits, 16, 64), several(upper + lower + digits + "+/", 24, 60) + "=",
+            several(upper + lower, 16, 48), several(lower, 16, 40),
+        ])
+        password = chance.choice([
+            word(2, 3) + several(digits, 1, 4), word(1, 3).title() + several("!@#$%&*?._-", 1, 1) + word(1, 3).title(),
+            several(upper + lower + digits + "!@#$%&*?._-+/", 6, 20), several(upper + lower, 6, 15), word(3, 5), several(digits, 4, 10),
+        ])
+        return chance.choice([
+            (name(passwords + keys), token), (name(passwords + keys), token), (name(passwords), password), (name(passwords), password),
+            ("", "AKIA" + several(upper + "234567", 16, 16)),
+            (chance.choice(["", name(keys)]), several(lower, 2, 4) + "_" + several(upper + lower + digits, 30, 40)),
+        ])
+
+    def harmless() -> tuple[str, str]:
+        long = word(4, 8)
+        return chance.choice([
+            (chance.choice(["", "", "card ", "phone: ", "id=", "order "]), several(digits, 12, 19)),
+            (chance.choice(["", "tel: "]), several(digits, 3, 4) + "-" + several(digits, 3, 4) + "-" + several(digits, 4, 6)),
+            (chance.choice(["sha256:", "md5 ", "commit ", "/objects/", "checksum=", "etag: "]), several(hexes, 32, 64)),
+            (chance.choice(["", "uuid=", "id: "]), "-".join(several(hexes, k, k) for k in (8, 4, 4, 4, 12))),
+            ("", word(3, 8) + several(digits, 1, 4)),
+            (chance.choice(["", "/", "file: "]), word() + "-" + word() + "-" + word() + "-" + several(digits, 1, 4)),
+            ("/", word() + "/" + word(2, 6) + "/" + several(digits, 2, 6)),
+            ("", chance.choice([long, long.title(), long.upper()])),
+            (chance.choice(["", "the key ", "a token "]), long),
+            ("", chance.choice(["-", "_", "/", ""]).join(chance.choice([str.title, str.lower])(word(2, 4)) for _ in range(3))),
+            ("", several("-", 12, 40) if chance.random() < 0.5 else several("_", 12, 40)),
+            (chance.choice(["key", "token", "access", "api", "auth"]) + ": ", word(1, 4)),
+            (chance.choice(passwords) + ": ", several(lower, 1, 3)),
+            (name(passwords + keys), chance.choice(["None", "null", "true", "required", "your_password", "<password>", "${PASSWORD}", "getpass()", "****"])),
+            (name(passwords + keys), chance.choice(["get", "read", "config.", "self.", ""]) + word().title() + chance.choice(["()", "(" + word() + ")", "[0]"])),
+        ])
+
     for _ in range(count):
-        secret = chance.random() < 0.5
-        if secret:
-            token, named = chance.choice([
-                (several(hexes, 12, 64), True),
-                (several(upper + lower + digits, 16, 64), True),
-                (several(upper + lower + digits + "+/", 24, 60) + "=", True),
-                ("AKIA" + several(upper + digits, 16, 16), False),
-                (several(lower, 2, 4) + "_" + several(upper + lower + digits, 30, 40), False),
-            ])
-            lead = chance.choice(names) + chance.choice(["=", " = ", ": ", ' = "', "='"]) if named or chance.random() < 0.3 else ""
-        else:
-            token, lead = chance.choice([
-                (several(digits, 12, 19), chance.choice(["", "", "card ", "phone: ", "id=", "order "])),
-                (several(digits, 3, 4) + "-" + several(digits, 3, 4) + "-" + several(digits, 4, 6), chance.choice(["", "tel: "])),
-                (several(hexes, 32, 64), chance.choice(["sha256:", "md5 ", "commit ", "/objects/", "checksum=", "etag: "])),
-                ("-".join(several(hexes, k, k) for k in (8, 4, 4, 4, 12)), chance.choice(["", "uuid=", "id: "])),
-                (word() + word() + word() + several(digits, 1, 4), ""),
-                (word() + "-" + word() + "-" + word() + "-" + several(digits, 1, 4), chance.choice(["", "/", "file: "])),
-                (word() + "/" + word() + word() + "/" + several(digits, 2, 6), "/"),
-            ])
+        hidden = chance.random() < 0.5
+        lead, token = secret() if hidden else harmless()
         before = " ".join(word() for _ in range(4)) + " " + lead
-        if DIGIT.search(token.encode()) and CANDIDATE.fullmatch(token.encode()):
-            yield f"{before}{token} {word()}", len(before), len(before) + len(token), secret
+        text, start = f"{before}{token} {word()}", len(before)
+        if any(place[:2] == (start, start + len(token)) for place in candidates(text.encode())):
+            yield text, start, start + len(token), hidden
 
 
 def train(findings: Iterable[tuple[str, int, int, bool]] | None = None) -> Forest:
     """Learn from (text, start, end, secret), places in bytes; by default from made-up examples."""
     found = list(example_findings() if findings is None else findings)[:TRAINING_FINDINGS]
-    table = np.array([features(text.encode(), start, end) for text, start, end, _ in found], dtype=np.float64)
+    rows = []
+    for text, start, end, _ in found:
+        data = text.encode()
+        rows.append(features(data, start, end, {(a, b): kind for a, b, kind in assigned_values(data)}.get((start, end), 0)))
+    table = np.array(rows, dtype=np.float64)
     return Forest(table, np.array([x[3] for x in found], dtype=np.float64))
 
 
-def _scan(text: bytes, forest: Forest) -> Iterator[tuple[int, int, float]]:
-    for match in CANDIDATE.finditer(text):
-        if DIGIT.search(match[0]):
-            score = forest.score(features(text, *match.span()))
+def _scan(text: bytes, forest: Forest) -> list[tuple[int, int, float]]:
+    """The secrets in order; none overlaps another."""
+    found: list[tuple[int, int, float]] = []
+    taken = 0
+    # A value comes before the tokens inside it, which are looked at only if it is harmless.
+    for start, end, assigned in candidates(text):
+        if start >= taken:
+            score = forest.score(features(text, start, end, assigned))
             if score >= LEAST_SCORE:
-                yield *match.span(), score
+                found.append((start, end, score))
+                taken = end
+    return found
 
 
 def find_secrets(docs: DataFrame, forest: Forest) -> DataFrame:
@@ -181,7 +267,7 @@ def blank_secrets(docs: DataFrame, forest: Forest) -> DataFrame:
         for batch in batches:
             out = []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
-                for start, end, _ in reversed(list(_scan(text or b"", forest))):
+                for start, end, _ in reversed(_scan(text or b"", forest)):
                     text = text[:start] + BLANK + text[end:]
                 out.append(text)
             at = batch.schema.get_field_index("text")
