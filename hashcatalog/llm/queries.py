@@ -13,6 +13,7 @@ from hashcatalog.llm import (
     minhash_dedup,
     quality_rules,
     secret_scan,
+    source_divergence,
     source_mixing,
     substring_dedup,
     suffix_dedup,
@@ -93,3 +94,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings with one label that point almost the same way."""
     return embedding_dedup.similar_vectors(spark.read.parquet(table_path(folder, "embeddings")))
+
+
+def differing_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each source differs from its language's and from other sources'."""
+    return source_divergence.compare_sources(read_documents(spark, folder))
