@@ -27,15 +27,19 @@ from hashcatalog.llm.windows import Hashes, mix
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Minima per text: ``BANDS`` bands of ``ROWS``.  Two texts at 0.8 miss each other with odds of 5e-8.
-BANDS, ROWS = 32, 4
+#: Minima per text: ``BANDS`` bands of ``ROWS``.  Two texts at 0.8 miss each other with odds of 5e-6, while
+#: only 1 in 40 pairs at 0.3 meet.
+BANDS, ROWS = 40, 6
 MINIMA = BANDS * ROWS
+#: The first minima, of which two bits each are kept.
+KEPT = 128
 #: Sets that all others in a bucket are compared with before the pairs still apart are.
 PIVOTS = 4
 #: The estimate's standard error at 0.8 is 0.042; candidates four of them below the threshold go on.
 MARGIN = 0.17
-#: Further minima, of which one bit each is kept, for sets that pivots leave apart; again four errors of 0.019.
-LONG_MINIMA, LONG_MARGIN = 1024, 0.075
+#: Further minima, of which one bit each is kept, for sets that pivots leave apart.  This estimate is the last before
+#: the full sets, so it leaves six errors of 0.019: four would lose one in 30,000 of the pairs at the threshold.
+LONG_MINIMA, LONG_MARGIN = 1024, 0.12
 SIGNATURES = "doc long, twin int, n_shingles long, set_id long, bands array<long>, low array<long>"
 
 _random = np.random.default_rng(20)
@@ -88,7 +92,7 @@ def signatures(texts: DataFrame, size: int) -> DataFrame:
             for k in range(ROWS):
                 band = mix(band + rows[:, :, k])
             # One word holds one of the two bits of 64 minima.
-            planes = [np.packbits(low_bits(table, bit), axis=1).view(np.int64) for bit in (0, 1)]
+            planes = [np.packbits(low_bits(table[:, :KEPT], bit), axis=1).view(np.int64) for bit in (0, 1)]
             low = np.concatenate(planes, axis=1)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -112,7 +116,7 @@ def estimated(a: str, b: str) -> F.Column:
     for k in (0, 1):
         first, second = (F.col(a)[k + p].bitwiseXOR(F.col(b)[k + p]) for p in (0, 2))
         differ = differ + F.bit_count(first.bitwiseOR(second))
-    return (1 - differ / MINIMA - 0.25) / 0.75
+    return (1 - differ / KEPT - 0.25) / 0.75
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, similarity: float) -> DataFrame:
@@ -214,9 +218,11 @@ def _side(rows: DataFrame, x: str, *more: str) -> DataFrame:
 def with_pivots(shared: DataFrame, similarity: float) -> DataFrame:
     """The likely pairs (a, b, likeness) of each bucket's sets with its pivots.
 
-    The work is linear in the bucket, however many copies it holds.
+    The work is linear in the bucket, however many copies it holds.  The draw
+    does not depend on the bucket, so sets that share many buckets meet the
+    same few pivots in all of them.
     """
-    drawn = [F.min_by("set_id", F.xxhash64("set_id", "band", F.lit(k))).alias(f"pivot_{k}") for k in range(PIVOTS)]
+    drawn = [F.min_by("set_id", F.xxhash64("set_id", F.lit(k))).alias(f"pivot_{k}") for k in range(PIVOTS)]
     pivots = shared.groupBy("band").agg(*drawn)
     pivots = pivots.select("band", F.explode(F.array_distinct(F.array(*[x for x in pivots.columns if x != "band"]))).alias("set_id"))
     pivots = stored(pivots.join(shared, ["band", "set_id"]), "pivots")
@@ -291,7 +297,8 @@ def ends(pairs: DataFrame) -> DataFrame:
 
 def fetched(ids: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
     """(set_id, text) of the sets in ``ids``, one text for each."""
-    wanted = stored(sets.select("set_id", "doc", "twin").join(ids, "set_id"), "wanted_texts").where("set_id is not null")
+    # A comparison in the filter lets Spark make a Bloom filter of these rows.
+    wanted = stored(sets.select("set_id", "doc", "twin", "n_shingles").join(ids, "set_id"), "wanted_texts").where("n_shingles > 0")
     with filtered_joins(ids.sparkSession):
         return stored(texts.join(wanted, ["doc", "twin"]).select("set_id", "text").dropDuplicates(["set_id"]), "texts")
 
