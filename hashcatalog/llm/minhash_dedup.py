@@ -343,9 +343,13 @@ def without_near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, similari
         F.first("kept").alias("_kept"), F.count(F.lit(1)).alias("_rows")
     )
     found = stored(found.where("not _kept or _rows > 1"), "surplus_texts")
-    keyed = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)), "_twin": F.hash(F.col("text").cast("string"))})
+    # The rows travel as one value, so none of their columns can clash with those used here.
+    keyed = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("_doc"), F.hash(F.col("text").cast("string")).alias("_twin"),
+        F.struct("*").alias("_row"),
+    )
     single = keyed.join(found, ["_doc", "_twin"], "left_anti")
     with filtered_joins(docs.sparkSession):
         again = keyed.join(found.where("_kept and _rows > 1").select("_doc", "_twin"), ["_doc", "_twin"])
         again = stored(again.dropDuplicates(["_doc", "_twin"]), "repeated_rows")
-    return single.unionByName(again).select(*docs.columns)
+    return single.unionByName(again).select("_row.*")

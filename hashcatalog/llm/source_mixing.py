@@ -96,3 +96,12 @@ def emit_copies(mixed: DataFrame) -> DataFrame:
     """Each row as often as its ``copies`` say, in the columns the mix was given."""
     own = [c for c in mixed.columns if c not in ("size", "source_size", "target", "copies")]
     return mixed.where("copies > 0").select(*own, F.explode(F.sequence(F.lit(1), "copies")).alias("_copy")).drop("_copy")
+
+
+def mixed_documents(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
+    """The documents as often as the mix takes them, with all their columns, whatever these are called.
+
+    A null or empty text has no words to take, but its source's rate still repeats or drops it.
+    """
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("_row"))
+    return emit_copies(mix_sources(rows, weights, most)).select("_row.*")
