@@ -31,7 +31,7 @@ def secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mixing(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or thin out documents until each source has its share."""
-    return source_mixing.emit_copies(source_mixing.mix_sources(docs))
+    return source_mixing.mixed_documents(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
