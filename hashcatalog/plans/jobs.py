@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from hashcatalog.functions.calendar import DAY_SECONDS
 from hashcatalog.functions.joins import filtered_joins
 from hashcatalog.functions.ordering import numbered
-from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, retention, stats, tasks
+from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, relations, retention, stats, tasks
 from hashcatalog.sources.schemas import TABLES
 from hashcatalog.sources.tables import conform, read_table, table_path
 from hashcatalog.sources.workspace import (
@@ -323,6 +323,16 @@ def backfill_sizes(spark: SparkSession, folder: str, out: str | None = None, aft
     return read_published(spark, out, "samples").select("id", "size")
 
 
+def merge_duplicate_samples(spark: SparkSession, folder: str, out: str | None = None, after: Sequence[str] = ()) -> DataFrame:
+    """Merge rows with one SHA-256; publishes the next catalog and sources table together."""
+    out = _folder(spark, "merge_duplicate_samples", out)
+    result = relations.merge_duplicate_samples(_t(spark, folder, "samples", after), _t(spark, folder, "sample_sources", after))
+    publish(spark, out, {"samples": result.samples, "sample_sources": result.sources, "merged": result.merged})
+    return read_published(spark, out, "merged").select(
+        "id", "sha256", "counter", "pending", "ftype", "ssdeep", "size", "n_merged", "n_sources"
+    )
+
+
 def load_catalog_validated(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Read with the declared schema; publish valid rows as the catalog, quarantine the rest."""
     out = _folder(spark, "load_catalog_validated", out)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from hashcatalog.functions.filetype import with_file_type
 from hashcatalog.functions.fuzzy import fuzzy_hash
-from hashcatalog.operators import backfill, blobs, catalog, enrichment, feeds, ingest, retention, stats, tasks
+from hashcatalog.operators import backfill, blobs, catalog, enrichment, feeds, ingest, load, relations, retention, stats, tasks
 from hashcatalog.sources.tables import read_table
 
 NOW = 1782907200
@@ -313,3 +313,20 @@ def ingest_volume_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def stale_pending(spark: SparkSession, folder: str, now: int = NOW, days: int = 7) -> DataFrame:
     return enrichment.stale_pending(_t(spark, folder, "samples"), _t(spark, folder, "blobs"), now, days)
+
+
+# Relations between samples, and load by users.
+
+def shared_source_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The distribution cluster of every sample: samples that one URL, or a chain of them, connects."""
+    return relations.shared_source_clusters(_t(spark, folder, "samples"), _t(spark, folder, "sample_sources"))
+
+
+def similar_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """All pairs of samples whose fuzzy hashes show shared content."""
+    return relations.similar_samples(_t(spark, folder, "samples"))
+
+
+def peak_api_load(spark: SparkSession, folder: str, span: int = load.SPAN) -> DataFrame:
+    """Each user's busiest ``span`` seconds in the raw call log."""
+    return load.peak_api_load(_t(spark, folder, "api_calls"), span)
