@@ -17,8 +17,9 @@ lists of all windows are built in one pass: format lines, shuffle by
 from __future__ import annotations
 
 import datetime
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashcatalog.functions.calendar import DAY_SECONDS, date_text, last_midnight, utc_date
@@ -196,6 +197,30 @@ def write_current_files(current: DataFrame, root: str) -> DataFrame:
     return ordered_checksums(current, ["kind", "file_name"], ["added", "id"], "line", root=root, path_col="file_name")
 
 
+def current_copies(day: datetime.date, prefix: str = DEFAULT_PREFIX) -> dict[str, str]:
+    """Where each of the day's four lists stands in a feed, and the name of its current copy."""
+    return {f"{day}/{prefix}_fileList.{day}{suffix}": f"{prefix}.current{suffix}" for suffix in LIST_SUFFIX.values()}
+
+
+def text_lines(spark: SparkSession, root: str, names: dict[str, str]) -> DataFrame:
+    """(kind, file_name, line_no, line) of the feed files ``names``, given by kind."""
+    parts = [spark.createDataFrame([], "kind string, file_name string, line string, block long, place long")]
+    for kind, name in names.items():
+        text = spark.read.text(f"{root}/{name}", lineSep="\n")
+        # Lines of one block of a file are read in order, and blocks are told apart by where they start.
+        parts.append(text.select(
+            F.lit(kind).alias("kind"), F.lit(name).alias("file_name"), F.col("value").alias("line"),
+            F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("place"),
+        ))
+    lines = reduce(DataFrame.unionByName, parts)
+    return numbered(lines, order=["block", "place"], group=["kind"], out="line_no").select("kind", "file_name", "line_no", "line")
+
+
+def text_checksums(spark: SparkSession, root: str, names: dict[str, str]) -> DataFrame:
+    """(kind, file_name, checksum, n_rows, n_bytes) of the feed files ``names``, given by kind."""
+    return ordered_checksums(text_lines(spark, root, names), ["kind", "file_name"], ["line_no"], "line")
+
+
 def recorded_lists(manifest: DataFrame) -> DataFrame:
     """One manifest row per (day, kind): a complete row first, then the greatest checksum and count."""
     best = F.max_by(F.struct("checksum", "n_rows"), F.struct("complete", "checksum", "n_rows"))

@@ -52,12 +52,13 @@ def drop_empty_content(submissions: DataFrame) -> DataFrame:
 def hashed_submissions(submissions: DataFrame) -> DataFrame:
     """Non-empty submissions with their digests and size, without the content."""
     c = F.col("content")
-    return submissions.filter(F.octet_length(c) > 0).select(
+    return with_file_type(submissions.filter(F.octet_length(c) > 0)).select(
         "submission_id",
         md5_hex(c).alias("md5"),
         sha1_hex(c).alias("sha1"),
         sha256_hex(c).alias("sha256"),
         n_bytes(c).alias("n_bytes"),
+        "ftype",
         "source_url",
         "submitted_at",
     )
@@ -167,6 +168,7 @@ def ingest(
             F.min_by("md5", "submission_id").alias("md5"),
             F.min_by("sha1", "submission_id").alias("sha1"),
             F.min_by("submitted_at", "submission_id").alias("added"),
+            F.min_by("ftype", "submission_id").alias("ftype"),
         )
     )
     # One number, fetched once: every output then shares the same base id
@@ -222,8 +224,7 @@ def ingest(
             n_bytes(F.col("content")).alias("n_bytes"),
         )
     )
-    types = with_file_type(blobs.select("sha256", "content")).select("sha256", "ftype")
-    new_samples = new_ids.join(types, "sha256").select(
+    new_samples = new_ids.select(
         F.col("new_id").alias("id"),
         "md5",
         "sha1",

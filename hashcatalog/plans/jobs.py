@@ -19,10 +19,14 @@ checkpoint rather than from the start.
 
 from __future__ import annotations
 
+import datetime
+import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from hashcatalog.functions.calendar import DAY_SECONDS
 from hashcatalog.functions.joins import filtered_joins
@@ -30,13 +34,22 @@ from hashcatalog.functions.ordering import numbered
 from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, relations, retention, stats, tasks
 from hashcatalog.sources.schemas import TABLES
 from hashcatalog.sources.tables import conform, read_table, table_path
+from hashcatalog.sources.textfiles import all_exist, copy_files
 from hashcatalog.sources.workspace import (
-    mark_published, new_run_folder, publish, published_tables, read_published, shared_root, write_tables,
+    is_published, mark_published, new_run_folder, publish, published_tables, read_published, shared_root, write_tables,
 )
 
 NOW = 1782907200
+INGEST_REPORT = StructType(
+    [StructField("day", DateType())]
+    + [StructField(x, LongType()) for x in (
+        "n_submissions", "n_empty", "n_known", "n_new", "n_repeat", "n_sources", "first_id", "last_id", "catalog_rows"
+    )]
+)
 #: What an ingest publishes as rows to add; other tables are whole.
 ADDED_TO = ("samples", "sample_sources", "blobs")
+#: 01:00 UTC on three consecutive days.
+DAILY_RUNS = (1782694800, 1782781200, 1782867600)
 
 
 def _t(spark: SparkSession, folder: str, name: str, after: Sequence[str] = ()) -> DataFrame:
@@ -103,8 +116,50 @@ def ingest_submissions(
     return written["outcomes"]
 
 
-def write_blobs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Store the bytes of each new sample once under its shard key, in a blob folder."""
+def resume_ingest_runs(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Ingest the submissions of each UTC date in a run of its own; returns what every run added.
+
+    Each run publishes catalog rows, sources and objects together and starts
+    from what all runs before it published.  With the ``out`` of a sequence
+    that was stopped, finished dates are kept and the others go on from them.
+    """
+    out = _folder(spark, "resume_ingest_runs", out)
+    submissions, samples, sources = (_t(spark, folder, x) for x in ("submissions", "samples", "sample_sources"))
+    day = F.floor(F.col("submitted_at") / DAY_SECONDS)
+    runs: dict[int, dict[str, str]] = {}
+
+    def grown(table: DataFrame, name: str) -> DataFrame:
+        paths = [run[name] for run in runs.values()]
+        return table.unionByName(spark.read.schema(TABLES[name]).parquet(*paths)) if paths else table
+
+    for number in sorted(r[0] for r in submissions.select(day).distinct().collect()):
+        run = f"{out}/{number}"
+        if not is_published(spark, run):
+            start = number * DAY_SECONDS
+            batch = submissions.where((F.col("submitted_at") >= start) & (F.col("submitted_at") < start + DAY_SECONDS))
+            attempt = f"{run}/{uuid.uuid4().hex}"
+            written = run_ingest(spark, batch, grown(samples, "samples"), grown(sources, "sample_sources"), attempt)
+            mark_published(spark, run, _paths(attempt, *written), ADDED_TO)
+        runs[number] = {name: path for name, (path, _) in published_tables(spark, run).items()}
+    if not runs:
+        return spark.createDataFrame([], INGEST_REPORT)
+
+    def counted(name: str, *columns: Column) -> DataFrame:
+        parts = [spark.read.parquet(run[name]).agg(*columns).withColumn("number", F.lit(number)) for number, run in runs.items()]
+        return reduce(DataFrame.unionByName, parts)
+
+    by_outcome = [F.count_if(F.col("outcome") == x).alias(f"n_{x}") for x in ("empty", "known", "new", "repeat")]
+    outcomes = counted("outcomes", F.count(F.lit(1)).alias("n_submissions"), *by_outcome)
+    added = counted("sample_sources", F.count(F.lit(1)).alias("n_sources"))
+    ids = counted("samples", F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    # One row per date, so one task can add them up.
+    so_far = F.sum("n_new").over(Window.orderBy("number")) + F.lit(samples.count())
+    report = outcomes.join(added, "number").join(ids, "number").withColumn("catalog_rows", so_far)
+    return report.withColumn("day", F.date_from_unix_date(F.col("number").cast("int"))).select(INGEST_REPORT.fieldNames())
+
+
+def write_blobs(spark: SparkSession, folder: str, out: str | None = None, store_root: str | None = None) -> DataFrame:
+    """Store the bytes of each new sample once under its shard key in ``store_root``, or in a store of the run."""
     out = _folder(spark, "write_blobs", out)
     submissions, samples = _t(spark, folder, "submissions"), _t(spark, folder, "samples")
     empty_sources = spark.createDataFrame([], "id long, source string, added long")
@@ -112,7 +167,7 @@ def write_blobs(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     new = ingest.ingest(submissions, samples, empty_sources, hashed=hashed).new_blobs
     publish(spark, out, {"blobs": new})
     stored = read_published(spark, out, "blobs")
-    blob_ops.write_blob_files(stored, f"{out}/store")
+    blob_ops.write_blob_files(stored, store_root or f"{out}/store")
     return stored
 
 
@@ -155,9 +210,20 @@ def process_url_tasks(
     return written["outcomes"].select("task_id", "outcome", "started_at", "finished_at", "n_bytes")
 
 
-def run_enrichment(spark: SparkSession, samples: DataFrame, blobs: DataFrame, out: str) -> dict[str, DataFrame]:
+def run_enrichment(
+    spark: SparkSession, samples: DataFrame, blobs: DataFrame, out: str, added: dict[str, DataFrame] | None = None
+) -> dict[str, DataFrame]:
+    """Enrich a catalog and what an ingest ``added`` to it.
+
+    The added samples are new to the catalog, so their objects are looked up
+    among the added ones alone.  The store never has to be joined with these.
+    """
     with filtered_joins(spark):
-        results = enrichment.enrich_pending(samples, blobs).checkpoint()
+        results = enrichment.enrich_pending(samples, blobs)
+        if added is not None:
+            results = results.unionByName(enrichment.enrich_pending(added["samples"], added["blobs"]))
+            samples = samples.unionByName(added["samples"])
+        results = results.checkpoint()
     return _written(spark, out, {"outcomes": results, "samples": enrichment.apply_enrichment(samples, results)})
 
 
@@ -192,8 +258,7 @@ def upload_to_enriched_catalog(
     out = _folder(spark, "upload_to_enriched_catalog", out)
     samples, blobs = _t(spark, folder, "samples", after), _t(spark, folder, "blobs", after)
     added = run_ingest(spark, _t(spark, folder, "submissions", after), samples, _t(spark, folder, "sample_sources", after), f"{out}/ingest")
-    grown = samples.unionByName(added["samples"])
-    enriched = run_enrichment(spark, grown, _with_stored(blobs, added["blobs"]), f"{out}/enrich")["samples"]
+    enriched = run_enrichment(spark, samples, blobs, f"{out}/enrich", added)["samples"]
     paths = _paths(f"{out}/ingest", "outcomes", "sample_sources", "blobs") | _paths(f"{out}/enrich", "samples")
     mark_published(spark, out, paths, ("sample_sources", "blobs"))
     state = enriched.select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"), "size")
@@ -217,9 +282,7 @@ def url_to_enriched_catalog(
     done = run_url_tasks(spark, queue, responses, f"{out}/tasks", now, self_token, max_bytes)
     samples, blobs = _t(spark, folder, "samples", after), _t(spark, folder, "blobs", after)
     added = run_ingest(spark, done["submissions"], samples, _t(spark, folder, "sample_sources", after), f"{out}/ingest")
-    enriched = run_enrichment(
-        spark, samples.unionByName(added["samples"]), _with_stored(blobs, added["blobs"]), f"{out}/enrich"
-    )
+    enriched = run_enrichment(spark, samples, blobs, f"{out}/enrich", added)
     paths = _paths(f"{out}/tasks", "outcomes", "url_tasks") | _paths(f"{out}/ingest", "sample_sources", "blobs")
     mark_published(spark, out, paths | _paths(f"{out}/enrich", "samples"), ("sample_sources", "blobs"))
     state = enriched["samples"].select(F.col("id").alias("sample_id"), F.col("pending").alias("pending_after"))
@@ -346,8 +409,43 @@ def load_catalog_validated(spark: SparkSession, folder: str, out: str | None = N
 
 # Feeds.
 
-def _window_starts(samples: DataFrame, now: int) -> DataFrame:
-    return feeds.export_windows(samples, now).select("day", "window_start")
+def _copy_current(
+    spark: SparkSession, samples: DataFrame, root: str, day: datetime.date | None, done: bool, anchor: int | None, now: int, prefix: str
+) -> DataFrame:
+    """Overwrite the current copies with the day's four lists; returns (kind, file_name, checksum, n_rows, n_bytes).
+
+    Lists that are ``done`` and stand in the feed are copied as they are.
+    Otherwise the lines come from the catalog, of which only that day is read.
+    """
+    names = feeds.current_copies(day, prefix) if day else {}
+    if names and done and all_exist(spark, root, list(names)):
+        copy_files(spark, root, names)
+        return feeds.text_checksums(spark, root, {kind: name for kind, name in zip(feeds.KINDS, names.values())})
+    recent = samples.where(F.lit(False)) if anchor is None or day is None else feeds.window_samples(samples, anchor, day)
+    lines = feeds.window_lines(recent, now, prefix, anchor=F.lit(anchor or 0))
+    latest = spark.createDataFrame([(day,)], "day date")
+    return feeds.write_current_files(feeds.current_lines(lines, latest, prefix), root)
+
+
+def run_export(
+    spark: SparkSession, samples: DataFrame, manifest: DataFrame, root: str, out: str, now: int, prefix: str
+) -> dict[str, DataFrame]:
+    """Bring the feed below ``root`` up to date; writes the lists' rows, checksum files and current copies to ``out``."""
+    anchor = samples.agg(F.min("added")).first()[0]
+    todo = feeds.windows_to_export(samples, manifest, now).select("day", "window_start").checkpoint()
+    first, last = todo.agg(F.min("window_start"), F.max("window_start")).first()
+    # Literal bounds reach the scan, so a daily run reads little more than a day.
+    open_ = samples.where(F.col("added").between(first, last + DAY_SECONDS - 1) if first is not None else F.lit(False))
+    lines = feeds.window_lines(open_, now, prefix, anchor=F.lit(anchor or 0)).join(todo.select("day"), "day", "left_semi")
+    written = feeds.list_checksums_of(lines, root=root).join(todo, "day").select(
+        "day", "kind", "file_name", "checksum", "n_rows", (F.col("window_start") + F.lit(DAY_SECONDS) <= F.lit(now)).alias("complete")
+    )
+    delta = _written(spark, f"{out}/lists", {"written": written})["written"]
+    days = feeds.done_days(manifest).unionByName(delta.select("day").distinct())
+    current = _copy_current(spark, samples, root, days.agg(F.max("day")).first()[0], True, anchor, now, prefix)
+    return {"written": delta} | _written(
+        spark, f"{out}/files", {"checksum_files": feeds.write_manifest_files(delta, root), "current_files": current}
+    )
 
 
 def export_daily(
@@ -361,43 +459,39 @@ def export_daily(
     list written before its day is over is written again next time.
     """
     out = _folder(spark, "export_daily", out)
-    root = feed_root or f"{out}/feed"
     samples, manifest = _t(spark, folder, "samples", after), _t(spark, folder, "export_manifest", after)
-    todo = feeds.windows_to_export(samples, manifest, now).select("day", "window_start")
-    all_lines = feeds.window_lines(samples, now, prefix)
-    lines = all_lines.join(todo.select("day"), "day", "left_semi")
-    written = feeds.list_checksums_of(lines, root=root).join(todo, "day").select(
-        "day",
-        "kind",
-        "file_name",
-        "checksum",
-        "n_rows",
-        (F.col("window_start") + F.lit(DAY_SECONDS) <= F.lit(now)).alias("complete"),
-    )
-    delta = _written(spark, f"{out}/lists", {"written": written})["written"]
-    hashes = feeds.write_manifest_files(delta, root)
-    days = feeds.done_days(manifest).unionByName(delta.select("day").distinct())
-    latest = days.agg(F.max("day").alias("day"))
-    # Two single values: the anchor and the latest day pin the current
-    # window to a literal range of ``added``, so only that day is read.
-    anchor = samples.agg(F.min("added")).first()[0]
-    latest_day = latest.first()["day"]
-    if anchor is None or latest_day is None:
-        recent, anchor = samples.filter(F.lit(False)), 0
-    else:
-        recent = feeds.window_samples(samples, anchor, latest_day)
-    recent_lines = feeds.window_lines(recent, now, prefix, anchor=F.lit(anchor))
-    current = feeds.write_current_files(feeds.current_lines(recent_lines, latest, prefix), root)
-    publish(
-        spark,
-        out,
-        {
-            "checksum_files": hashes,
-            "current_files": current,
-            "export_manifest": manifest.unionByName(delta),
-        },
-    )
-    return delta
+    result = run_export(spark, samples, manifest, feed_root or f"{out}/feed", out, now, prefix)
+    _written(spark, out, {"export_manifest": manifest.unionByName(result["written"])})
+    paths = _paths(f"{out}/lists", "written") | _paths(f"{out}/files", "checksum_files", "current_files")
+    mark_published(spark, out, paths | _paths(out, "export_manifest"))
+    return result["written"]
+
+
+def resume_feed_runs(
+    spark: SparkSession, folder: str, out: str | None = None, runs: Sequence[int] = DAILY_RUNS, prefix: str = feeds.DEFAULT_PREFIX,
+    feed_root: str | None = None,
+) -> DataFrame:
+    """Export at several times into one lasting feed; returns its lists with the time that last wrote each.
+
+    Every run sees the samples added before it and publishes the feed's
+    manifest, with one entry per list.  With the ``out`` of a sequence that
+    was stopped, finished runs are kept and the others go on from them.
+    """
+    out = _folder(spark, "resume_feed_runs", out)
+    samples, root = _t(spark, folder, "samples"), feed_root or f"{out}/feed"
+    lists = spark.createDataFrame([], StructType([*TABLES["export_manifest"].fields, StructField("written_at", LongType())]))
+    for now in runs:
+        run = f"{out}/{now}"
+        if not is_published(spark, run):
+            attempt = f"{run}/{uuid.uuid4().hex}"
+            seen = samples.where(F.col("added") < now)
+            fresh = run_export(spark, seen, lists.drop("written_at"), root, attempt, now, prefix)["written"]
+            kept = lists.join(fresh.select("day", "kind"), ["day", "kind"], "left_anti")
+            state = kept.unionByName(fresh.withColumn("written_at", F.lit(now).cast("long")))
+            _written(spark, attempt, {"export_manifest": state})
+            mark_published(spark, run, _paths(attempt, "export_manifest"))
+        lists = read_published(spark, run, "export_manifest")
+    return lists.select("day", "kind", "file_name", "checksum", "n_rows", "complete", "written_at")
 
 
 def write_daily_lists(
@@ -428,12 +522,13 @@ def publish_current(
     """Overwrite the current copies with the latest day's lists; returns their lines."""
     out = _folder(spark, "publish_current", out)
     samples, manifest = _t(spark, folder, "samples", after), _t(spark, folder, "export_manifest", after)
-    latest = feeds.latest_export_window(samples, manifest, now)
-    current = feeds.current_lines(feeds.window_lines(samples, now, prefix), latest, prefix)
-    publish(spark, out, {"current_files": feeds.write_current_files(current, feed_root or f"{out}/feed")})
-    return numbered(current, order=["added", "id"], group=["kind"], out="line_no").select(
-        "kind", "file_name", "line_no", "line"
-    )
+    root = feed_root or f"{out}/feed"
+    latest = feeds.latest_export_window(samples, manifest, now).first()["day"]
+    done = not feeds.done_days(manifest).where(F.col("day") == F.lit(latest)).isEmpty()
+    anchor = samples.agg(F.min("added")).first()[0]
+    publish(spark, out, {"current_files": _copy_current(spark, samples, root, latest, done, anchor, now, prefix)})
+    names = dict(zip(feeds.KINDS, feeds.current_copies(latest, prefix).values())) if latest else {}
+    return feeds.text_lines(spark, root, {kind: name for kind, name in names.items() if all_exist(spark, root, [name])})
 
 
 # DuckDB statements of the end-to-end results over tables registered as

@@ -22,6 +22,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from hashcatalog.sources.tables import table_path
+from hashcatalog.sources.textfiles import all_exist
 
 MARKER = "_PUBLISHED"
 MARKER_SCHEMA = "table string, path string, appended boolean"
@@ -73,6 +74,10 @@ def publish(spark: SparkSession, folder: str, tables: dict[str, DataFrame], appe
     mark_published(spark, folder, write_tables(folder, tables), appended)
 
 
+def is_published(spark: SparkSession, folder: str) -> bool:
+    return all_exist(spark, folder, [f"{MARKER}/_SUCCESS"])
+
+
 def published_tables(spark: SparkSession, folder: str) -> dict[str, tuple[str, bool]]:
     """Path of each table of a published run, and whether it only adds rows; fails if the run never published."""
     return {r.table: (r.path, r.appended) for r in spark.read.schema(MARKER_SCHEMA).json(f"{folder}/{MARKER}").collect()}
