@@ -12,8 +12,8 @@ from __future__ import annotations
 import glob
 import os
 import shutil
+from hashlib import sha256
 
-import pytest
 from pyspark.sql import functions as F
 
 from hashcatalog.operators import enrichment, ingest, tasks
@@ -51,13 +51,12 @@ def _drop_last_commit(out):
         os.remove(crc)
 
 
-@pytest.mark.parametrize("compact_every", [100, 1])
-def test_daily_call_counts_stream_restart_and_replay(spark, sf001, scratch, compact_every):
+def test_daily_call_counts_stream_restart_and_replay(spark, sf001, scratch):
     folder = os.path.join(scratch, "tables")
     os.makedirs(folder)
     files = _split(spark, sf001, "api_calls", scratch, 3)
     out = os.path.join(scratch, "out")
-    run = {"out": out, "max_files_per_trigger": 1, "compact_every": compact_every}
+    run = {"out": out, "max_files_per_trigger": 1}
     _arrive(files[:2], folder, "api_calls")
     streams.stream_daily_call_counts(spark, folder, **run)
     _arrive(files[2:], folder, "api_calls")
@@ -151,18 +150,52 @@ def test_url_stream_matches_batch_outcomes(spark, sf001, scratch):
     assert all(v.sample_id <= max_id for v in got.values() if v.ingest == "known")
 
 
-def test_batch_log_compaction_keeps_every_row(spark, scratch):
-    from pyspark.sql.types import LongType, StructField, StructType
+def test_enriched_catalog_and_stamped_tasks_equal_the_jobs(spark, data_dir, scratch):
+    folder = os.path.join(data_dir, "sf0.001")
+    samples, blobs, url_tasks, responses = (read_table(spark, folder, x) for x in ("samples", "blobs", "url_tasks", "responses"))
+    streams.stream_enrichment(spark, folder, out=f"{scratch}/enrichment")
+    want = enrichment.apply_enrichment(samples, enrichment.enrich_pending(samples, blobs))
+    assert sorted(streams.enriched_catalog(spark, f"{scratch}/enrichment").collect()) == sorted(want.select(samples.columns).collect())
 
-    from hashcatalog.streaming.batchlog import BatchLog
+    streams.stream_url_ingest(spark, folder, out=f"{scratch}/urls", now=1782907200)
+    outcomes = tasks.task_outcomes(url_tasks, responses)
+    want = tasks.stamp_tasks(url_tasks, outcomes, 1782907200)
+    assert sorted(streams.current_url_tasks(spark, url_tasks, f"{scratch}/urls").collect(), key=str) == sorted(want.collect(), key=str)
 
-    schema = StructType([StructField("v", LongType(), True)])
-    log = BatchLog(os.path.join(scratch, "log"))
-    for b in range(3):
-        log.publish(spark, b, {"t": spark.createDataFrame([(b * 10 + i,) for i in range(2)], schema)})
-    log.compact(spark, {"t": schema})
-    log.publish(spark, 3, {"t": spark.createDataFrame([(30,)], schema)})
-    rows = sorted((r.v, r.batch_id) for r in log.read(spark, "t", schema).collect())
-    assert rows == [(0, 0), (1, 0), (10, 1), (11, 1), (20, 2), (21, 2), (30, 3)]
-    assert log.published(1) and log.published(3) and not log.published(4)
-    assert schema.fieldNames() == ["v"]
+
+def test_intake_runs_at_an_interval_and_goes_on_after_a_stop(spark, data_dir, scratch):
+    source, folder, out = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "tables"), os.path.join(scratch, "out")
+    os.makedirs(folder)
+    _copy_tables(source, folder, ["samples", "sample_sources", "blobs", "url_tasks"])
+    uploads, bodies = (_split(spark, source, name, scratch, 2) for name in ("submissions", "responses"))
+    _arrive(uploads[:1], folder, "submissions")
+    _arrive(bodies[1:], folder, "responses")
+    state = [read_table(spark, folder, x) for x in ("url_tasks", "samples", "sample_sources")]
+    inputs = [streams.stream_table(spark, folder, x, 1) for x in ("submissions", "responses")]
+    query = streams.run_intake_stream(
+        spark, *inputs, *state, lambda: read_table(spark, folder, "blobs"), out, now=1782907200, every="1 second"
+    )
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    _arrive(uploads[1:], folder, "submissions")
+    _arrive(bodies[:1], folder, "responses")
+    streams.stream_intake_to_catalog(spark, folder, out=out, now=1782907200, max_files_per_trigger=1)
+    _drop_last_commit(out)
+    got = streams.stream_intake_to_catalog(spark, folder, out=out, now=1782907200, max_files_per_trigger=1).collect()
+
+    ids, entered = {}, {}
+    for r in state[1].collect():
+        ids[r.sha256] = min(ids.get(r.sha256, r), r, key=lambda x: x.id)
+    bytes_of = {r.task_id: r.content for r in read_table(spark, source, "responses").collect()}
+    done = tasks.process_url_tasks(state[0], read_table(spark, source, "responses")).where("outcome = 'ok'").collect()
+    contents = [(0, r.content) for r in read_table(spark, source, "submissions").collect()] + [(1, bytes_of[r.task_id]) for r in done]
+    for kind, content in contents:
+        if content:
+            entered.setdefault(sha256(content).hexdigest(), [0, 0])[kind] += 1
+    enriched = {r.id: r.pending_after for r in enrichment.enrich_pending(state[1], read_table(spark, folder, "blobs")).collect()}
+    assert {r.sha256: (r.n_submissions, r.n_tasks, r.known) for r in got} == {h: (*n, h in ids) for h, n in entered.items()}
+    most = max(r.id for r in ids.values())
+    new = [r for r in got if not r.known]
+    assert all(r.sample_id > most and r.pending_after == 0 for r in new) and len({r.sample_id for r in new}) == len(new)
+    assert all((r.sample_id, r.pending_after) == (ids[r.sha256].id, enriched.get(r.sample_id, ids[r.sha256].pending)) for r in got if r.known)
