@@ -197,6 +197,22 @@ def write_current_files(current: DataFrame, root: str) -> DataFrame:
     return ordered_checksums(current, ["kind", "file_name"], ["added", "id"], "line", root=root, path_col="file_name")
 
 
+def export_full_hash_sets(samples: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Write four lists over all samples, each line once and sorted; (kind, file_name, n_rows, n_bytes, checksum)."""
+    names = samples.sparkSession.createDataFrame([(k, f"{prefix}.full{x}", None) for k, x in LIST_SUFFIX.items()], "kind string, file_name string, line string")
+    lines = hash_lines(samples.select("md5", "sha1", "sha256")).select("kind", "line").distinct()
+    # The null line of each list makes a file even of an empty one.
+    staged = lines.join(names.drop("line"), "kind").select("kind", "file_name", "line").unionByName(names)
+    sets = ordered_checksums(staged, ["kind", "file_name"], ["line"], "line", root=root, path_col="file_name")
+    return sets.select("kind", "file_name", "n_rows", "n_bytes", "checksum")
+
+
+def write_full_manifest(sets: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """Write the checksum file of the full hash sets."""
+    lines = manifest_lines(sets.withColumn("day", F.lit(None).cast("date"))).withColumn("file_name", F.lit(f"{prefix}.full.{MANIFEST_NAME}"))
+    return ordered_checksums(lines, ["file_name"], ["line_no"], "line", root=root, path_col="file_name")
+
+
 def current_copies(day: datetime.date, prefix: str = DEFAULT_PREFIX) -> dict[str, str]:
     """Where each of the day's four lists stands in a feed, and the name of its current copy."""
     return {f"{day}/{prefix}_fileList.{day}{suffix}": f"{prefix}.current{suffix}" for suffix in LIST_SUFFIX.values()}
@@ -359,3 +375,11 @@ SELECT r.day, r.kind, r.recorded_checksum, r.recorded_rows,
        coalesce(f.checksum, '{EMPTY_SHA256}') = r.recorded_checksum AND coalesce(f.n_rows, 0) = r.recorded_rows AS matches
 FROM recorded r LEFT JOIN fresh f ON r.day = f.day AND r.kind = f.kind
 """
+
+EXPORT_FULL_HASH_SETS_SQL = f"""
+WITH lines AS (SELECT DISTINCT kind, line FROM ({FORMAT_HASH_LINES_SQL}))
+SELECT kind, 'catalog.full' || CASE kind WHEN 'all' THEN '.all' WHEN 'md5' THEN '' ELSE '.' || kind END || '.txt' AS file_name,
+       count(*) AS n_rows, CAST(sum(strlen(line) + 1) AS BIGINT) AS n_bytes,
+       sha256(string_agg(line || chr(10), '' ORDER BY encode(line))) AS checksum
+FROM lines GROUP BY kind
+"""

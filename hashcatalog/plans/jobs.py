@@ -31,7 +31,8 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 from hashcatalog.functions.calendar import DAY_SECONDS
 from hashcatalog.functions.joins import filtered_joins
 from hashcatalog.functions.ordering import numbered
-from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, relations, retention, stats, tasks
+from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, relations, repair, retention, stats, tasks
+from hashcatalog.sources import lookup
 from hashcatalog.sources.schemas import TABLES
 from hashcatalog.sources.tables import conform, read_table, table_path
 from hashcatalog.sources.textfiles import all_exist, copy_files
@@ -386,6 +387,27 @@ def backfill_sizes(spark: SparkSession, folder: str, out: str | None = None, aft
     return read_published(spark, out, "samples").select("id", "size")
 
 
+def repair_store(spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, after: Sequence[str] = ()) -> DataFrame:
+    """Restore broken objects from bytes received again and catalogue stray ones; publishes catalog and blobs together."""
+    out = _folder(spark, "repair_store", out)
+    blobs, samples = _t(spark, folder, "blobs", after), _t(spark, folder, "samples", after)
+    received = _t(spark, folder, "submissions").select("content").unionByName(_t(spark, folder, "responses").select("content"))
+    result = repair.repair_store(blobs, samples, received, now)
+    tables = {"report": result.report, "blobs": result.restored, "samples": result.adopted}
+    publish(spark, out, tables, appended=("blobs", "samples"))
+    return read_published(spark, out, "report")
+
+
+def match_hash_lists(spark: SparkSession, folder: str, lines: DataFrame, lookup_path: str | None = None) -> DataFrame:
+    """Which hashes of a list the catalog holds; ``lookup_path`` names a lasting copy that serves further lists."""
+    path = lookup_path or f"{_folder(spark, 'match_hash_lists', None)}/lookup"
+    if all_exist(spark, path, ["_SUCCESS"]):
+        copy = lookup.open_lookup(spark, path)
+    else:
+        copy = lookup.write_lookup(_t(spark, folder, "samples"), path)
+    return lookup.match_hash_lists(lines, copy, _t(spark, folder, "sample_sources"))
+
+
 def merge_duplicate_samples(spark: SparkSession, folder: str, out: str | None = None, after: Sequence[str] = ()) -> DataFrame:
     """Merge rows with one SHA-256; publishes the next catalog and sources table together."""
     out = _folder(spark, "merge_duplicate_samples", out)
@@ -494,6 +516,17 @@ def resume_feed_runs(
     return lists.select("day", "kind", "file_name", "checksum", "n_rows", "complete", "written_at")
 
 
+def export_full_hash_sets(
+    spark: SparkSession, folder: str, out: str | None = None, prefix: str = feeds.DEFAULT_PREFIX, feed_root: str | None = None
+) -> DataFrame:
+    """Publish the digests of the whole catalog as four sorted files with a checksum file."""
+    out = _folder(spark, "export_full_hash_sets", out)
+    root = feed_root or f"{out}/feed"
+    sets = _written(spark, f"{out}/lists", {"written": feeds.export_full_hash_sets(_t(spark, folder, "samples"), root, prefix)})["written"]
+    publish(spark, out, {"checksum_files": feeds.write_full_manifest(sets, root, prefix)})
+    return sets
+
+
 def write_daily_lists(
     spark: SparkSession, folder: str, out: str | None = None, now: int = NOW, prefix: str = feeds.DEFAULT_PREFIX
 ) -> DataFrame:

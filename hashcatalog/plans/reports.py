@@ -9,12 +9,14 @@ scans and prunes unread columns.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashcatalog.functions.filetype import with_file_type
 from hashcatalog.functions.fuzzy import fuzzy_hash
-from hashcatalog.operators import backfill, blobs, catalog, enrichment, feeds, ingest, load, relations, retention, stats, tasks
+from hashcatalog.operators import backfill, blobs, catalog, enrichment, feeds, hunting, ingest, load, relations, retention, stats, tasks
 from hashcatalog.sources.tables import read_table
 
 NOW = 1782907200
@@ -330,3 +332,8 @@ def similar_samples(spark: SparkSession, folder: str) -> DataFrame:
 def peak_api_load(spark: SparkSession, folder: str, span: int = load.SPAN) -> DataFrame:
     """Each user's busiest ``span`` seconds in the raw call log."""
     return load.peak_api_load(_t(spark, folder, "api_calls"), span)
+
+
+def hunt_byte_patterns(spark: SparkSession, folder: str, patterns: Mapping[str, str] = hunting.PATTERNS) -> DataFrame:
+    """The stored objects, and their samples, whose bytes hold any of the named patterns."""
+    return hunting.hunt_byte_patterns(_t(spark, folder, "blobs"), _t(spark, folder, "samples"), patterns)
