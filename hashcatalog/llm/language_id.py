@@ -21,8 +21,6 @@ from pyspark.sql import functions as F
 from hashcatalog.llm.byte_bpe import LETTER, classes
 from hashcatalog.llm.windows import Hashes, mix
 
-#: The longest piece, and the longest run of letters scored as one word, in letters.
-PIECE, WORD = 6, 24
 #: Texts of each language that the model learns from, at most about so many, chosen by hash; a language with fewer gives all.
 TRAINING_TEXTS = 6000
 #: Letters scanned at once, at least; the words a worker remembers.
@@ -38,7 +36,7 @@ def read_pieces(path: str | None = None) -> list[str]:
     with open(path, "rb") as file:
         for line in file:
             text = base64.b64decode(line.split()[0]).decode(errors="replace").strip().lower()
-            if text.isalpha() and len(text) <= PIECE:
+            if text.isalpha():
                 found.add(text)
     return sorted(found)
 
@@ -50,14 +48,21 @@ def words(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, Hashes]
     letter = np.concatenate(([False], classes()[points] == LETTER))
     edges = np.flatnonzero(np.diff(letter.view(np.int8)))
     start, end = edges[::2], edges[1::2]
-    parts = -(-(end - start) // WORD)  # a longer run is scored in parts
-    each = np.repeat(np.arange(len(start)), parts)
-    start = start[each] + WORD * (np.arange(len(each)) - np.repeat(np.cumsum(parts) - parts, parts))
-    length = np.minimum(end[each] - start, WORD)
+    length = end - start
     text = np.searchsorted(np.cumsum([len(x) for x in joined]), start, side="right")
     return start, length, text, Hashes(points.astype(np.uint64) + np.uint64(1))
 
 
+def portions(texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Where to cut a list of texts so that each part has little more than ``SCAN`` letters, or one text."""
+    first = size = 0
+    for i, text in enumerate(texts):
+        size += len(text)
+        if size >= SCAN or i + 1 == len(texts):
+            yield first, i + 1
+            first, size = i + 1, 0
+
+
 def piece_numbers(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The pieces' hashes in order, and which piece each belongs to."""
     size = np.array([len(x) for x in pieces])
@@ -79,6 +84,7 @@ class Model:
 
     def __init__(self, pieces: list[str], languages: list[str], counts: np.ndarray):
         self.table, self.languages = piece_numbers(pieces), languages
+        self.sizes = sorted({1, *map(len, pieces)})
         smooth = np.vstack([counts, np.zeros((1, len(languages)))]) + UNSEEN
         self.chance = smooth / smooth.sum(axis=0)
         self.known = np.zeros(0, dtype=np.uint64)
@@ -86,22 +92,37 @@ class Model:
 
     def forward(self, hashes: Hashes, start: np.ndarray, length: np.ndarray) -> np.ndarray:
         """The log of each word's probability, summed over all its segmentations."""
-        order = np.argsort(-length)
+        order = np.argsort(-length, kind="stable")
         start, length = start[order], length[order]
-        sums = np.zeros((int(length.max()) + 1, len(start), len(self.languages)))
+        # Only as many sums as the longest piece has letters are held.  They share a scale, so long words don't vanish.
+        held = self.sizes[-1] + 1
+        sums = np.zeros((held, len(start), len(self.languages)))
         sums[0] = 1.0
-        for end in range(1, len(sums)):
-            n = int(np.searchsorted(-length, -end, side="right"))
-            for size in range(1, min(PIECE, end) + 1):
+        scale = np.zeros(sums.shape[1:])
+        out = np.zeros(sums.shape[1:])
+        n = len(start)
+        for end in range(1, int(length.max(initial=0)) + 1):
+            now = np.zeros((n, len(self.languages)))
+            for size in self.sizes:
+                if size > end:
+                    break
                 piece = found_pieces(hashes, start[:n] + end - size, size, self.table)
+                before = sums[(end - size) % held]
                 if size == 1:
-                    sums[end, :n] += sums[end - 1, :n] * self.chance[piece]
+                    now += before[:n] * self.chance[piece]
                 else:
                     has = np.flatnonzero(piece >= 0)
-                    sums[end, has] += sums[end - size, has] * self.chance[piece[has]]
-        out = np.empty((len(start), len(self.languages)))
-        out[order] = np.log(np.maximum(sums[length, np.arange(len(start))], 1e-300))
-        return out
+                    now[has] += before[has] * self.chance[piece[has]]
+            sums[end % held, :n] = now
+            if end % 8 == 0:
+                sums[:, :n] /= now
+                scale[:n] += np.log(now)
+            left = int(np.searchsorted(-length, -end, side="left"))
+            out[left:n] = np.log(sums[end % held, left:n]) + scale[left:n]
+            n = left
+        placed = np.empty_like(out)
+        placed[order] = out
+        return placed
 
     def score(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log-probability by language, and its number of words."""
@@ -134,15 +155,22 @@ def learn(labelled: DataFrame, pieces: list[str], most: int = TRAINING_TEXTS) ->
     drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("n_texts") < F.lit(1_000_000 * most)
     labelled = labelled.join(F.broadcast(sizes), "lang").where((F.col("n_texts") <= most) | drawn).select("text", "lang")
 
+    sizes = sorted(set(map(len, pieces)))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, seen = piece_numbers(pieces), Counter()
         for batch in batches:
-            texts, languages = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist(), dtype=object)
-            start, length, text, hashes = words(texts)
-            for size in range(1, PIECE + 1):
-                for offset in range(WORD - size + 1):
-                    fits = length >= offset + size
-                    piece = found_pieces(hashes, start[fits] + offset, size, table)
+            every, own_language = batch.column("text").to_pylist(), np.array(batch.column("lang").to_pylist(), dtype=object)
+            for first, last in portions(every):
+                texts, languages = every[first:last], own_language[first:last]
+                start, length, text, hashes = words(texts)
+                # Every letter, with the letters that follow it in its word and the word's text.
+                word = np.repeat(np.arange(len(start)), length)
+                place = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
+                at, after, text = start[word] + place, length[word] - place, text[word]
+                for size in sizes:
+                    fits = after >= size
+                    piece = found_pieces(hashes, at[fits], size, table)
                     for language in set(languages):
                         own = piece[(piece >= 0) & (languages[text[fits]] == language)]
                         number, count = np.unique(own, return_counts=True)
@@ -169,20 +197,16 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [x or "" for x in batch.column("text").to_pylist()]
-            names, scores, first, size = [], [], 0, 0
-            for i, text in enumerate(texts):
-                size += len(text)
-                if size < SCAN and i + 1 < len(texts):
-                    continue
+            names, scores = [], []
+            for first, last in portions(texts):
                 if not model.languages:
-                    names += [None] * (i + 1 - first)
-                    scores += [0.0] * (i + 1 - first)
-                else:
-                    logs, count = model.score(texts[first : i + 1])
-                    share = np.exp(logs - logs.max(axis=1, keepdims=True))
-                    names += [model.languages[k] if n else None for k, n in zip(logs.argmax(axis=1), count)]
-                    scores += np.where(count > 0, 1 / share.sum(axis=1), 0.0).tolist()
-                first, size = i + 1, 0
+                    names += [None] * (last - first)
+                    scores += [0.0] * (last - first)
+                    continue
+                logs, count = model.score(texts[first:last])
+                share = np.exp(logs - logs.max(axis=1, keepdims=True))
+                names += [model.languages[k] if n else None for k, n in zip(logs.argmax(axis=1), count)]
+                scores += np.where(count > 0, 1 / share.sum(axis=1), 0.0).tolist()
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([x or "und" for x in names], pa.string()), pa.array(scores, pa.float64())],
                 names=["doc_id", "lang_pred", "score"],

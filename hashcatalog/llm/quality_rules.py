@@ -22,8 +22,8 @@ SPREADS = {"symbol_rate": 0.02, "shout_rate": 0.02, "repeat_rate": 0.08, "dup_li
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 #: How many spreads above the median a text may lie.
 WIDTH = 5.0
-#: A group with fewer texts is judged by all texts of its language.
-LEAST_TEXTS = 50
+#: How many texts of its own weigh as much in a group's thresholds as all texts of its language.
+EVEN_TEXTS = 50
 SKETCH_SIZE = 400
 
 
@@ -98,7 +98,11 @@ def measured(docs: DataFrame) -> DataFrame:
 
 
 def thresholds(texts: DataFrame) -> DataFrame:
-    """The highest usual rates of each (lang, source), from measured texts that pass the base rules."""
+    """The highest usual rates of each (lang, source), from measured texts that pass the base rules.
+
+    They are means of the group's own and the language's, weighted by the
+    number of the group's texts, so one text more moves them only a little.
+    """
     sketches = (
         texts.where("not base_failed")
         .groupBy("lang", "source")
@@ -117,9 +121,10 @@ def thresholds(texts: DataFrame) -> DataFrame:
     language = language.select(F.col("lang").alias("_lang"), *limits("_all_"))
     own = sketches.select("lang", "source", "texts", *limits("_own_"))
     both = own.join(language, F.col("lang").eqNullSafe(F.col("_lang")))
+    weight = F.col("texts") / (F.col("texts") + EVEN_TEXTS)
     return both.select(
         "lang", "source",
-        *[F.when(F.col("texts") >= LEAST_TEXTS, F.col(f"_own_{x}")).otherwise(F.col(f"_all_{x}")).alias(f"most_{x}") for x in SPREADS],
+        *[(weight * F.col(f"_own_{x}") + (1 - weight) * F.col(f"_all_{x}")).alias(f"most_{x}") for x in SPREADS],
     )
 
 

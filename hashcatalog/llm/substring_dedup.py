@@ -1,11 +1,10 @@
 """Remove long word passages that an earlier document already holds.
 
-Every run of 50 words is an edge of a De Bruijn graph: it leads from its
-first 49 words to its last 49.  A passage that several documents share is a
-path in the graph.  Where the path does not branch, its edges always occur
-together, so they are compacted to one phrase and counted as one row.  At
-branches, where texts join or part, the single edges are grouped by Spark.
-The places of the phrases in their documents turn both back into spans.
+Hashes inside the windows of 50 words cut every text into phrases, so that
+equal windows lie in phrases with equal triggers.  A phrase that always
+occurs as a whole is counted as one row.  Where texts join or part within
+a phrase, its single windows are grouped by Spark.  The places of the phrases
+in their documents turn both back into spans.
 """
 
 from __future__ import annotations

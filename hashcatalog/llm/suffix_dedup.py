@@ -4,9 +4,9 @@ The corpus is parsed prefix-free: hashes that roll over the bytes place
 triggers, which cut each text into phrases that overlap so far that every
 string of the wanted length lies in exactly one phrase.  Highly repetitive
 text thus becomes a small dictionary of distinct phrases and a parse that
-says where they stand.  Suffix arrays over the dictionary bring equal strings
-together, and the parse puts them in corpus order, which tells the first
-place of a string from its repeats.
+says where they stand.  Suffix arrays over the dictionary's phrases bring equal
+strings together, and the smallest document that holds a phrase tells the
+first place of a string from its repeats.
 """
 
 from __future__ import annotations
