@@ -232,11 +232,6 @@ def text_lines(spark: SparkSession, root: str, names: dict[str, str]) -> DataFra
     return numbered(lines, order=["block", "place"], group=["kind"], out="line_no").select("kind", "file_name", "line_no", "line")
 
 
-def text_checksums(spark: SparkSession, root: str, names: dict[str, str]) -> DataFrame:
-    """(kind, file_name, checksum, n_rows, n_bytes) of the feed files ``names``, given by kind."""
-    return ordered_checksums(text_lines(spark, root, names), ["kind", "file_name"], ["line_no"], "line")
-
-
 def recorded_lists(manifest: DataFrame) -> DataFrame:
     """One manifest row per (day, kind): a complete row first, then the greatest checksum and count."""
     best = F.max_by(F.struct("checksum", "n_rows"), F.struct("complete", "checksum", "n_rows"))

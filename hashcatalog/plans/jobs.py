@@ -432,21 +432,26 @@ def load_catalog_validated(spark: SparkSession, folder: str, out: str | None = N
 # Feeds.
 
 def _copy_current(
-    spark: SparkSession, samples: DataFrame, root: str, day: datetime.date | None, done: bool, anchor: int | None, now: int, prefix: str
+    spark: SparkSession, samples: DataFrame, root: str, day: datetime.date | None, lists: DataFrame | None, anchor: int | None, now: int,
+    prefix: str,
 ) -> DataFrame:
-    """Overwrite the current copies with the day's four lists; returns (kind, file_name, checksum, n_rows, n_bytes).
+    """Overwrite the current copies with the day's four lists; returns (kind, file_name, checksum, n_rows).
 
-    Lists that are ``done`` and stand in the feed are copied as they are.
-    Otherwise the lines come from the catalog, of which only that day is read.
+    ``lists`` records the lists that earlier runs, or this one, have finished.
+    If the day's stand in the feed, they are copied as they are.  Otherwise the lines come from the catalog, of which only that day is read.
     """
     names = feeds.current_copies(day, prefix) if day else {}
-    if names and done and all_exist(spark, root, list(names)):
+    if names and lists is not None and all_exist(spark, root, list(names)):
         copy_files(spark, root, names)
-        return feeds.text_checksums(spark, root, {kind: name for kind, name in zip(feeds.KINDS, names.values())})
+        recorded = feeds.recorded_lists(lists.where(F.col("day") == F.lit(day)))
+        return recorded.select(
+            "kind", feeds.current_file_name(prefix, F.col("kind")).alias("file_name"), F.col("recorded_checksum").alias("checksum"),
+            F.col("recorded_rows").alias("n_rows"),
+        )
     recent = samples.where(F.lit(False)) if anchor is None or day is None else feeds.window_samples(samples, anchor, day)
     lines = feeds.window_lines(recent, now, prefix, anchor=F.lit(anchor or 0))
     latest = spark.createDataFrame([(day,)], "day date")
-    return feeds.write_current_files(feeds.current_lines(lines, latest, prefix), root)
+    return feeds.write_current_files(feeds.current_lines(lines, latest, prefix), root).drop("n_bytes")
 
 
 def run_export(
@@ -464,7 +469,9 @@ def run_export(
     )
     delta = _written(spark, f"{out}/lists", {"written": written})["written"]
     days = feeds.done_days(manifest).unionByName(delta.select("day").distinct())
-    current = _copy_current(spark, samples, root, days.agg(F.max("day")).first()[0], True, anchor, now, prefix)
+    # A list written now replaces what is recorded of its day.
+    lists = manifest.join(delta.select("day"), "day", "left_anti").unionByName(delta)
+    current = _copy_current(spark, samples, root, days.agg(F.max("day")).first()[0], lists, anchor, now, prefix)
     return {"written": delta} | _written(
         spark, f"{out}/files", {"checksum_files": feeds.write_manifest_files(delta, root), "current_files": current}
     )
@@ -559,7 +566,7 @@ def publish_current(
     latest = feeds.latest_export_window(samples, manifest, now).first()["day"]
     done = not feeds.done_days(manifest).where(F.col("day") == F.lit(latest)).isEmpty()
     anchor = samples.agg(F.min("added")).first()[0]
-    publish(spark, out, {"current_files": _copy_current(spark, samples, root, latest, done, anchor, now, prefix)})
+    publish(spark, out, {"current_files": _copy_current(spark, samples, root, latest, manifest if done else None, anchor, now, prefix)})
     names = dict(zip(feeds.KINDS, feeds.current_copies(latest, prefix).values())) if latest else {}
     return feeds.text_lines(spark, root, {kind: name for kind, name in names.items() if all_exist(spark, root, [name])})
 
