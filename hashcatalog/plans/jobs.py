@@ -30,7 +30,6 @@ from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from hashcatalog.functions.calendar import DAY_SECONDS
 from hashcatalog.functions.joins import filtered_joins
-from hashcatalog.functions.ordering import numbered
 from hashcatalog.operators import backfill, blobs as blob_ops, catalog, enrichment, feeds, ingest, relations, repair, retention, stats, tasks
 from hashcatalog.sources import lookup
 from hashcatalog.sources.schemas import TABLES
