@@ -8,6 +8,7 @@ The words that tell licences apart, and versions, must be right all the same.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,16 +102,24 @@ def near_notices(data: bytes, notices: list[Notice]) -> list[tuple[int, int, int
         for start in starts:
             if start < done:
                 continue
-            low = max(0, start - notice.errors)
-            match = notice.pattern.search(data, low, start + len(notice.text) + notice.errors)
+            if start >= 0 and data.startswith(notice.text, start):
+                done = start + len(notice.text)
+                if notice.named(data, start, done):
+                    found.add((start, done, 0, 1.0, notice.label))
+                continue
+            low, high = max(0, start - notice.errors), start + len(notice.text) + notice.errors
+            # Looking for the name first spares most matches with errors, which take far longer.
+            match = notice.named(data, low, high) and notice.pattern.search(data, low, high)
             if match and match.end() > match.start() and notice.named(data, *match.span()):
                 errors = sum(match.fuzzy_counts)
                 found.add((*match.span(), errors, 1 - errors / len(notice.text), notice.label))
                 done = match.start() + 1 if errors else match.end()
+    # Those kept stand in order and apart, so only the neighbours of a place can overlap it.
     kept: list[tuple[int, int, int, float, str]] = []
     for one in sorted(found, key=lambda x: (-x[3], x[0] - x[1], x[0], x[4])):
-        if all(one[1] <= other[0] or one[0] >= other[1] for other in kept):
-            kept.append(one)
+        at = bisect(kept, one)
+        if (not at or kept[at - 1][1] <= one[0]) and (at == len(kept) or one[1] <= kept[at][0]):
+            kept.insert(at, one)
     return kept
 
 
@@ -134,8 +143,9 @@ def find_notices(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: di
                 counts.append(len(words))
                 spans = [(at + 1, at + len(x) - 1, 0, True, 1.0, label) for x, label in exact for at in places(data, x)]
                 spans += [(a, b, errors, False, score, label) for a, b, errors, score, label in near_notices(data, known)]
+                spaces = np.flatnonzero(np.frombuffer(data, dtype=np.uint8) == 32)
                 found.append([
-                    (label, data.count(b" ", 0, max(a, 1)) - 1, data.count(b" ", 0, max(b - 1, 1)) - 1, errors, own, score)
+                    (label, *(np.searchsorted(spaces, (max(a, 1), max(b - 1, 1))) - 1).tolist(), errors, own, score)
                     for a, b, errors, own, score, label in sorted(spans)
                 ])
             rows = [[dict(zip([f.name for f in kind], x)) for x in own] for own in found]
