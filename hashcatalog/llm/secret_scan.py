@@ -4,7 +4,8 @@ Patterns propose every long token, and whatever is assigned to a credential
 word.  Most of these are harmless words, numbers, names and digests, so a
 random forest judges each by its length, character transitions, dictionary
 coverage, path and neighbouring words.
-The forest is trained from labelled findings.
+The forest is trained from labelled findings; words and usual letter pairs
+come from a public vocabulary.
 """
 
 from __future__ import annotations
@@ -18,17 +19,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashcatalog.llm.language_id import read_pieces
 from hashcatalog.llm.texts import LAST, identified
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9_+/-]{12,}={0,2}")
-#: A name that ends in a credential word, with = or : after it, and the value: quoted, or up to the next space.
+#: A name that ends in a credential word, with = or : after it, and the value: quoted, or the first byte of a bare one.
 #: The value is only looked at, so an assignment inside it is found as well.
 ASSIGNED = re.compile(
-    rb"(?:(?P<password>passw(?:or)?d|passphrase|pwd|secret|credential)|token|api[_-]?key|(?<![A-Za-z])(?:access|api|auth|bearer|private|key)"
+    rb"(?:(?P<password>passw(?:or)?d|passphrase|pwd|credential)|secret|token|api[_-]?key|(?<![A-Za-z])(?:access|api|auth|bearer|private|key)"
     rb"|(?:access|private|secret)[_ -]?key)s?[0-9]*[\"']?[ \t]*[=:]+>?[ \t]*"
-    rb"(?=\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|[\"']?(?P<bare>[^\s\"'][^\s]*))",
+    rb"(?=\"(?P<double>[^\"\n]+)\"|'(?P<single>[^'\n]+)'|[\"']?(?P<bare>[^\s\"']))",
     re.IGNORECASE,
 )
+SPACE = re.compile(rb"\s")
+#: What parts two assignments that follow each other without a space.
+PARTED = re.compile(rb"[&;,|?][^&;,|?]*\Z")
 #: What closes a sentence, a bracket or a string after a bare value.
 CLOSING = b".,;\"')]}>"
 OPENING = re.compile(rb"[(\[{<]")
@@ -53,18 +58,49 @@ HARMLESS_WORDS = {
     b"card", b"checksum", b"commit", b"digest", b"etag", b"file", b"hash", b"id", b"md5", b"order", b"page", b"phone",
     b"rev", b"sha1", b"sha256", b"tel", b"uuid", b"version",
 }
-#: Frequent pieces of words; a random string holds few of them.
-PIECES = re.compile(
-    rb"(?:tion|ment|ing|the|and|ent|ion|ter|ver|con|pro|com|per|ate|age|ize|ess|ort|ure|ist|ock|ack|ight|able|est|ers|out|"
-    rb"der|sch|ein|ich|ung|que|les|ado|cion|port|file|data|test|name|view|list|time|user|page|back|end|new|old)",
-    re.IGNORECASE,
-)
+#: Letters of the shortest vocabulary words that count; random strings hold many shorter ones.
+LEAST_WORD = 4
 #: Labelled findings the forest learns from, at most.
 TRAINING_FINDINGS = 6000
 LEAST_SCORE = 0.5
 
 
-def features(text: bytes, start: int, end: int, assigned: int = 0) -> list[float]:
+class Spelling:
+    """How much a string looks like words, whatever its case, judged by a list of words."""
+
+    def __init__(self, words: Iterable[str]):
+        known = sorted({x.lower().encode() for x in words})
+        self.words = frozenset(x for x in known if len(x) >= LEAST_WORD)
+        #: The size of the longest word with each beginning.
+        self.longest: dict[bytes, int] = {}
+        for word in self.words:
+            self.longest[word[:LEAST_WORD]] = max(len(word), self.longest.get(word[:LEAST_WORD], 0))
+        data = np.frombuffer(b" ".join(known), dtype=np.uint8).astype(np.int64) - 97
+        both = (data[1:] >= 0) & (data[1:] < 26) & (data[:-1] >= 0) & (data[:-1] < 26)
+        pairs = np.ones((26, 26))
+        np.add.at(pairs, (data[:-1][both], data[1:][both]), 1)
+        #: The log2 odds of a letter after another, in either case; 0 for all other pairs of bytes.
+        self.usual = np.zeros((256, 256), dtype=np.float32)
+        for first in (65, 97):
+            for second in (65, 97):
+                self.usual[first : first + 26, second : second + 26] = np.log2(pairs / pairs.sum(axis=1, keepdims=True))
+
+    def measures(self, token: bytes) -> tuple[float, float, float]:
+        """The share of the token in words, that in its longest word, and the log2 odds of its letter pairs by its size."""
+        codes = np.frombuffer(token, dtype=np.uint8)
+        odds = float(self.usual[codes[:-1], codes[1:]].sum()) / len(token)
+        token = token.lower()
+        at = covered = most = 0
+        while at <= len(token) - LEAST_WORD:
+            sizes = range(self.longest.get(token[at : at + LEAST_WORD], 0), LEAST_WORD - 1, -1)
+            size = next((k for k in sizes if token[at : at + k] in self.words), 0) if sizes else 0
+            # Near the end a slice may be shorter than asked for.
+            size = min(size, len(token) - at)
+            covered, most, at = covered + size, max(most, size), at + max(size, 1)
+        return covered / len(token), most / len(token), odds
+
+
+def features(text: bytes, start: int, end: int, spelling: Spelling, assigned: int = 0) -> list[float]:
     """What the forest knows of a place; ``assigned`` is 2 for the value of a password, 1 of another credential word."""
     token = text[start:end]
     codes = np.frombuffer(token, dtype=np.uint8)
@@ -81,7 +117,7 @@ def features(text: bytes, start: int, end: int, assigned: int = 0) -> list[float
         digit.mean(), upper.mean(), lower.mean(),
         len(set(token)) / min(size, 36),
         len(re.findall(rb"[a-fA-F0-9]", token)) / size,
-        sum(map(len, PIECES.findall(token))) / size,
+        *spelling.measures(token),
         token.count(b"/") + token.count(b"-") + token.count(b"_"),
         before[-1:] in (b"/", b".", b"@", b"#") or after[:1] in (b"/", b".", b"@"),
         bool(re.search(rb"[=:]\s*[\"']?$", before)),
@@ -99,10 +135,20 @@ def features(text: bytes, start: int, end: int, assigned: int = 0) -> list[float
 
 
 def assigned_values(text: bytes) -> Iterator[tuple[int, int, int]]:
-    """(start, end, assigned) of the values that follow a credential word."""
-    for match in ASSIGNED.finditer(text):
+    """(start, end, assigned) of the values that follow a credential word.
+
+    A bare value ends at the next space, or where the next assignment begins,
+    so no byte is in more than one of them.
+    """
+    found = list(ASSIGNED.finditer(text))
+    for match, following in zip(found, [*found[1:], None]):
         start, end = match.span(next(x for x in ("double", "single", "bare") if match[x] is not None))
-        if bare := match["bare"]:
+        if match["bare"]:
+            limit = following.start() if following else len(text)
+            space = SPACE.search(text, start, limit)
+            bare = text[start : space.start() if space else limit]
+            if following and not space:
+                bare = PARTED.sub(b"", bare)
             end = start + len(bare.rstrip(CLOSING[:5] if OPENING.search(bare) else CLOSING))
         if end > start:
             yield start, end, 2 if match["password"] else 1
@@ -119,8 +165,9 @@ def candidates(text: bytes) -> list[tuple[int, int, int]]:
 class Forest:
     """Decision trees on random samples and columns; the score is their mean share of positives."""
 
-    def __init__(self, table: np.ndarray, labels: np.ndarray, trees: int = 25, depth: int = 9, seed: int = 5):
+    def __init__(self, table: np.ndarray, labels: np.ndarray, spelling: Spelling, trees: int = 25, depth: int = 9, seed: int = 5):
         chance = np.random.default_rng(seed)
+        self.spelling = spelling
         self.trees = []
         for _ in range(trees if len(table) else 0):
             rows = chance.integers(0, len(table), len(table))
@@ -157,11 +204,13 @@ class Forest:
         return total / max(1, len(self.trees))
 
 
-def example_findings(count: int = TRAINING_FINDINGS, seed: int = 11) -> Iterator[tuple[str, int, int, bool]]:
+def example_findings(vocabulary: list[str], count: int = TRAINING_FINDINGS, seed: int = 11) -> Iterator[tuple[str, int, int, bool]]:
     """Labelled findings (text, start, end, secret), all made up at random: no credential here is real."""
     chance = random.Random(seed)
     hexes, upper, lower, digits = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
-    passwords, keys = ["password", "passwd", "secret", "pwd", "db_password"], ["token", "api_key", "auth token", "access key", "private key"]
+    passwords = ["password", "passwd", "pwd", "db_password"]
+    keys = ["token", "api_key", "auth token", "access key", "private key", "secret", "client_secret"]
+    known = [x for x in vocabulary if len(x) >= LEAST_WORD]
     endings = ["er", "en", "al", "is", "ou", "in", "an", "es", "or", "at", "ung", "ich", "ight", "ment", "tion", "ness", "a", "e", "i", "o"]
 
     def several(letters: str, low: int, high: int) -> str:
@@ -185,6 +234,7 @@ def example_findings(count: int = TRAINING_FINDINGS, seed: int = 11) -> Iterator
         ])
         return chance.choice([
             (name(passwords + keys), token), (name(passwords + keys), token), (name(passwords), password), (name(passwords), password),
+            ("secret" + chance.choice(["=", " = ", "='"]), password),
             ("", "AKIA" + several(upper + "234567", 16, 16)),
             (chance.choice(["", name(keys)]), several(lower, 2, 4) + "_" + several(upper + lower + digits, 30, 40)),
         ])
@@ -200,6 +250,8 @@ def example_findings(count: int = TRAINING_FINDINGS, seed: int = 11) -> Iterator
             (chance.choice(["", "/", "file: "]), word() + "-" + word() + "-" + word() + "-" + several(digits, 1, 4)),
             ("/", word() + "/" + word(2, 6) + "/" + several(digits, 2, 6)),
             ("", chance.choice([long, long.title(), long.upper()])),
+            ("", long.upper()),
+            (chance.choice(["the secret: ", "key: ", "a token: ", "access: "]), chance.choice(known or [long])),
             (chance.choice(["", "the key ", "a token "]), long),
             ("", chance.choice(["-", "_", "/", ""]).join(chance.choice([str.title, str.lower])(word(2, 4)) for _ in range(3))),
             ("", several("-", 12, 40) if chance.random() < 0.5 else several("_", 12, 40)),
@@ -218,15 +270,20 @@ def example_findings(count: int = TRAINING_FINDINGS, seed: int = 11) -> Iterator
             yield text, start, start + len(token), hidden
 
 
-def train(findings: Iterable[tuple[str, int, int, bool]] | None = None) -> Forest:
-    """Learn from (text, start, end, secret), places in bytes; by default from made-up examples."""
-    found = list(example_findings() if findings is None else findings)[:TRAINING_FINDINGS]
+def train(findings: Iterable[tuple[str, int, int, bool]] | None = None, vocabulary: list[str] | None = None) -> Forest:
+    """Learn from (text, start, end, secret), places in bytes; by default from made-up examples.
+
+    ``vocabulary`` lists usual words, by default those of a public tokenizer.
+    """
+    vocabulary = read_pieces() if vocabulary is None else vocabulary
+    spelling = Spelling(vocabulary)
+    found = list(example_findings(vocabulary) if findings is None else findings)[:TRAINING_FINDINGS]
     rows = []
     for text, start, end, _ in found:
         data = text.encode()
-        rows.append(features(data, start, end, {(a, b): kind for a, b, kind in assigned_values(data)}.get((start, end), 0)))
+        rows.append(features(data, start, end, spelling, {(a, b): kind for a, b, kind in assigned_values(data)}.get((start, end), 0)))
     table = np.array(rows, dtype=np.float64)
-    return Forest(table, np.array([x[3] for x in found], dtype=np.float64))
+    return Forest(table, np.array([x[3] for x in found], dtype=np.float64), spelling)
 
 
 def _scan(text: bytes, forest: Forest) -> list[tuple[int, int, float]]:
@@ -236,7 +293,7 @@ def _scan(text: bytes, forest: Forest) -> list[tuple[int, int, float]]:
     # A value comes before the tokens inside it, which are looked at only if it is harmless.
     for start, end, assigned in candidates(text):
         if start >= taken:
-            score = forest.score(features(text, start, end, assigned))
+            score = forest.score(features(text, start, end, forest.spelling, assigned))
             if score >= LEAST_SCORE:
                 found.append((start, end, score))
                 taken = end
