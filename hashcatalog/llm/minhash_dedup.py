@@ -38,8 +38,10 @@ PIVOTS = 4
 #: The estimate's standard error at 0.8 is 0.042; candidates four of them below the threshold go on.
 MARGIN = 0.17
 #: Further minima, of which one bit each is kept, for sets that pivots leave apart.  This estimate is the last before
-#: the full sets, so it leaves six errors of 0.019: four would lose one in 30,000 of the pairs at the threshold.
-LONG_MINIMA, LONG_MARGIN = 1024, 0.12
+#: the full sets, so it leaves six errors of 0.027: four would lose one in 30,000 of the pairs at the threshold.
+LONG_MINIMA, LONG_MARGIN = 512, 0.16
+#: Bits that say for each share of all shingles whether a set holds an odd number of them.
+PARITIES = 512
 SIGNATURES = "doc long, twin int, n_shingles long, set_id long, bands array<long>, low array<long>"
 
 _random = np.random.default_rng(20)
@@ -70,6 +72,11 @@ def low_bits(least: np.ndarray, bit: int = 0) -> np.ndarray:
     return (mix(least.astype(np.uint64)) >> np.uint64(bit)).astype(np.uint8) & np.uint8(1)
 
 
+def parities(found: np.ndarray) -> np.ndarray:
+    """Whether the set has an odd number of shingles in each of ``PARITIES`` shares of all shingles."""
+    return (np.bincount((found % np.uint64(PARITIES)).astype(np.int64), minlength=PARITIES) & 1).astype(np.uint8)
+
+
 def signatures(texts: DataFrame, size: int) -> DataFrame:
     """Rows of ``SIGNATURES``: a set's identity, its bands and two bits of each of its minima."""
     number = np.arange(BANDS, dtype=np.uint64)
@@ -269,24 +276,33 @@ def linkable(split: DataFrame, own: DataFrame, similarity: float) -> DataFrame:
     return stored(named.where(F.col("n_shared") >= similarity * F.col("n_shingles") - 1e-6), "linkable_sets")
 
 
+def _unequal(column: str, size: int) -> F.Column:
+    """In how many of ``size`` bits the two sides of a join differ."""
+    return sum((F.bit_count(F.col(f"{column}_a")[k].bitwiseXOR(F.col(f"{column}_b")[k])) for k in range(size // 64)), F.lit(0))
+
+
 def still_apart(named: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """All likely pairs (a, b, likeness) that share a bucket but no component.
 
-    ``signed`` has the long signature and the bands of each set.  The sets
+    ``signed`` has the long signature and the bands of each set.  Two sets
+    differ in at least as many shingles as their parities differ in bits, so
+    that bound rules out pairs without losing a link, and almost exactly for
+    texts of some hundred words.  It keeps variants of one text, each a little
+    too far from the others, from all being compared in full.  The sets
     outside a bucket's largest component meet all its sets, so the copies
     inside that component never meet each other again.  Two sets with several
     buckets in common are a pair only in the first of them.
     """
     before = F.slice("bands", F.lit(1), F.array_position("bands", F.col("band")).cast("int") - 1)
     rows = named.join(signed, "set_id").withColumn("before", before)
-    columns = ("component", "n_shared", "bits", "before")
+    columns = ("component", "n_shared", "bits", "odd", "before")
     every = _side(rows.withColumn("inside", F.col("component") == F.col("main")), "a", *columns, "inside")
     others = _side(rows.where("component != main"), "b", *columns)
     enough = F.least("n_shared_a", "n_shared_b") * (1 + similarity) >= similarity * (F.col("n_a") + F.col("n_b")) - 1e-6
-    differ = sum((F.bit_count(F.col("bits_a")[k].bitwiseXOR(F.col("bits_b")[k])) for k in range(LONG_MINIMA // 64)), F.lit(0))
-    likeness = 1 - 2 * differ / LONG_MINIMA
+    likeness = 1 - 2 * _unequal("bits", LONG_MINIMA) / LONG_MINIMA
+    close = _unequal("odd", PARITIES) * (1 + similarity) <= (1 - similarity) * (F.col("n_a") + F.col("n_b")) + 1e-6
     met = every.join(others, "band").where("component_a != component_b and (inside_a or a < b)")
-    met = met.where(_alike_sizes(similarity) & enough & (likeness >= similarity - LONG_MARGIN))
+    met = met.where(_alike_sizes(similarity) & enough & close & (likeness >= similarity - LONG_MARGIN))
     met = met.where(~F.arrays_overlap("before_a", "before_b"))
     return met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), likeness.alias("likeness"))
 
@@ -304,17 +320,22 @@ def fetched(ids: DataFrame, sets: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def long_signatures(texts: DataFrame, size: int) -> DataFrame:
-    """(set_id, bits): one bit of each of ``LONG_MINIMA`` minima."""
+    """(set_id, bits, odd): one bit of each of ``LONG_MINIMA`` minima, and the set's parities."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data = (x.lower() for x in batch.column("text").cast(pa.binary()).to_pylist())
-            least = [low_bits(minima(shingles(words, size), slice(MINIMA, None))) for words in word_hashes(data)]
+            least, odd = [], []
+            for words in word_hashes(data):
+                found = shingles(words, size)
+                least.append(low_bits(minima(found, slice(MINIMA, None))))
+                odd.append(parities(found))
             if least:
-                bits = np.packbits(np.array(least), axis=1).view(np.int64)
-                yield pa.RecordBatch.from_arrays([batch.column("set_id"), _lists(bits)], names=["set_id", "bits"])
+                bits = [_lists(np.packbits(np.array(x), axis=1).view(np.int64)) for x in (least, odd)]
+                yield pa.RecordBatch.from_arrays([batch.column("set_id"), *bits], names=["set_id", "bits", "odd"])
 
-    return stored(texts.select("set_id", "text").mapInArrow(run, "set_id long, bits array<long>"), "long_signatures")
+    signed = texts.select("set_id", "text").mapInArrow(run, "set_id long, bits array<long>, odd array<long>")
+    return stored(signed, "long_signatures")
 
 
 def apart(pairs: DataFrame, group: DataFrame) -> DataFrame:
