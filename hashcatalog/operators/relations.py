@@ -77,6 +77,9 @@ def similar_samples(samples: DataFrame, crowd: int = CROWD) -> DataFrame:
     An index of all runs of seven characters per block size finds the pairs.
     A run that more than ``crowd`` samples hold is split: its samples are dealt
     into parts, and each two parts meet in a task of their own.
+
+    Spark takes an exploded table to be as small as the one before, and would
+    broadcast the index.  So the joins name their strategy.
     """
     shared_root(samples.sparkSession)
     signatures = _signatures(samples).where(F.length("signature") >= COMMON).checkpoint()
@@ -85,14 +88,14 @@ def similar_samples(samples: DataFrame, crowd: int = CROWD) -> DataFrame:
     index = signatures.select("id", "block_size", F.explode(runs).alias("run"))
     held = index.groupBy("block_size", "run").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     held = held.select("block_size", "run", F.ceil(F.col("n") / crowd).alias("parts"))
-    index = index.join(held, ["block_size", "run"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    index = index.join(held.hint("merge"), ["block_size", "run"]).withColumn("part", F.pmod(F.xxhash64("id"), "parts")).checkpoint()
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
     left = index.select("block_size", "run", F.col("id").alias("id_a"), F.col("part").alias("part_a"), every.alias("part_b"))
     right = index.select("block_size", "run", F.col("id").alias("id_b"), F.col("part").alias("part_b"), every.alias("part_a"))
-    pairs = left.join(right, ["block_size", "run", "part_a", "part_b"]).where("id_a < id_b").select("block_size", "id_a", "id_b").distinct()
+    pairs = left.join(right.hint("merge"), ["block_size", "run", "part_a", "part_b"]).where("id_a < id_b").select("block_size", "id_a", "id_b").distinct()
     for x in "ab":
         named = signatures.select("block_size", F.col("id").alias(f"id_{x}"), F.col("signature").alias(f"signature_{x}"))
-        pairs = pairs.join(named, ["block_size", f"id_{x}"])
+        pairs = pairs.join(named.hint("merge"), ["block_size", f"id_{x}"])
     # Equal hashes of runs only propose a pair; the stretch decides.  A pair can meet at two block sizes.
     return _with_stretch(pairs).groupBy("id_a", "id_b").agg(F.max("shared").alias("shared")).where(F.col("shared") >= COMMON)
 

@@ -90,6 +90,14 @@ def test_similar_samples_equal_all_pairs(spark, crowd):
     assert sorted(map(tuple, relations.similar_samples(samples, crowd).collect())) == want
 
 
+def test_similar_samples_broadcast_no_index(spark):
+    samples = spark.createDataFrame([(i, "3:sharedpiece:short") for i in range(3)], "id long, ssdeep string")
+    pairs = relations.similar_samples(samples)
+    assert len(pairs.collect()) == 3
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("tables", ["sf001", "odd"])
 def test_merged_catalog_equals_sql_and_a_rerun_merges_nothing(spark, request, scratch, tables):
     folder = request.getfixturevalue(tables)
