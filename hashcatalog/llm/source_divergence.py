@@ -27,10 +27,12 @@ from hashcatalog.llm.texts import stored
 LETTERS = bytes(x if x >= 0x80 or chr(x).isalpha() else 0x20 for x in range(256)).lower()
 LEAST_DOCS = 3
 UNIT = 1_000_000_000
-#: Terms in a block, and the most striking terms of a source that are listed.
-BLOCK, LISTED = 1024, 200
+#: Terms in a block.  Thousands of pairs of blocks reach Python at once, so a block takes 3 KB at most.
+BLOCK = 512
+#: The most striking terms of a source that are listed.
+LISTED = 200
 #: Terms that a task counts before it passes its counts on.
-HELD = 1 << 20
+HELD = 1 << 19
 
 
 def counted_terms(docs: DataFrame) -> DataFrame:
@@ -99,7 +101,7 @@ def merged_pairs(pairs: DataFrame) -> DataFrame:
             terms, shares, rest = ([batch.column(f"{x}_{side}") for side in "ab"] for x in ("terms", "shares", "absent"))
             there, back = [], []
             for i, width in enumerate(batch.column("width").to_pylist()):
-                (at, own), (other_at, other) = ((terms[x][i].values.to_numpy(), shares[x][i].values.to_numpy()) for x in (0, 1))
+                (at, own), (other_at, other) = ((terms[x][i].values.to_numpy(), shares[x][i].values.to_numpy().astype(np.int64)) for x in (0, 1))
                 zero, other_zero = (np.array([x[i].as_py()]) for x in rest)
                 swapped = len(at) > len(other_at)
                 if swapped:
@@ -154,7 +156,8 @@ def compare_sources(docs: DataFrame) -> DataFrame:
 
     # Every source has a row for every block, also where it has none of its terms.
     number = F.col("number") - 1
-    entries = shares.select("lang", "source", F.floor(number / BLOCK).alias("block"), F.struct(number.alias("term"), "p").alias("entry"))
+    entry = F.struct((number % BLOCK).cast("short").alias("term"), F.col("p").cast("int").alias("p"))
+    entries = shares.select("lang", "source", F.floor(number / BLOCK).alias("block"), entry.alias("entry"))
     last = F.greatest(F.floor((F.col("n_terms") - 1) / BLOCK), F.lit(0))
     grid = sources.select("lang", "source", F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"), F.lit(None).cast(entries.schema["entry"].dataType).alias("entry"))
     blocks = entries.unionByName(grid).groupBy("lang", "block", "source").agg(F.sort_array(F.collect_list("entry")).alias("entries"))

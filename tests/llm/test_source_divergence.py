@@ -52,3 +52,13 @@ def test_sources_equal_a_plain_comparison(spark):
     docs = spark.createDataFrame(rows, "text string, lang string, source string").repartition(4)
     assert sorted(map(tuple, source_divergence.compare_sources(docs).collect())) == brute_force(rows)
     assert source_divergence.compare_sources(docs.limit(0)).collect() == []
+
+
+def test_ten_thousand_pairs_of_full_blocks_fit_into_a_task(spark, monkeypatch):
+    seen, merged = [], source_divergence.merged_pairs
+    monkeypatch.setattr(source_divergence, "merged_pairs", lambda pairs: seen.append(pairs) or merged(pairs))
+    text = " ".join(f"{a}{b}{c}" for a in "abcdefgh" for b in "abcdefghijklmnop" for c in "abcdefghijklmnop")
+    docs = spark.createDataFrame([(text, "en", x) for x in "aabb"], "text string, lang string, source string")
+    source_divergence.compare_sources(docs)
+    pairs = seen[0].toArrow()
+    assert 10_000 * pairs.nbytes / pairs.num_rows < 64 << 20
