@@ -5,7 +5,8 @@ bytes.  Many tasks sort the lines and join them into segments of some
 megabytes: the rows are range-partitioned by file and order, so one large
 list spreads over many tasks.  SHA-256 cannot be merged, so one task per
 file then hashes and writes the segments in turn.  It handles no single
-lines, and no file is ever held in memory whole.
+lines, and no file is ever held in memory whole.  Segments travel compressed
+by the frequency of their characters, which halves lists of hex digests.
 
 Files are written under a temporary name and then moved into place, so a
 retried or speculative task never leaves a torn file; rewriting gives the
@@ -29,6 +30,7 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StringType, Str
 
 #: Bytes of a list that travel as one value.
 SEGMENT = 4 << 20
+CODEC = "zstd"
 
 
 def with_scheme(spark: SparkSession, root: str) -> str:
@@ -55,16 +57,17 @@ def open_filesystem(root: str) -> tuple[pafs.FileSystem, str]:
 
 
 def _packed(lines: DataFrame, keys: Sequence[str], schema: StructType) -> DataFrame:
-    """Sorted lines joined into segments: the key columns, part, place, n_rows and data."""
+    """Sorted lines joined into segments: the key columns, part, place, n_rows, n_bytes and compressed data."""
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place, key, part, held, size = 0, None, 0, [], 0
+        codec = pa.Codec(CODEC, 1)
 
         def segment() -> pa.RecordBatch:
             data = "".join(f"{x}\n" for x in held if x is not None).encode()
             rows = sum(x is not None for x in held)
-            return pa.RecordBatch.from_pylist([dict(zip(arrow.names, (*key, part, place, rows, data)))], schema=arrow)
+            return pa.RecordBatch.from_pylist([dict(zip(arrow.names, (*key, part, place, rows, len(data), codec.compress(data, asbytes=True))))], schema=arrow)
 
         for batch in batches:
             rows = zip(zip(*[batch.column(x).to_pylist() for x in keys]), batch.column("_part").to_pylist(), batch.column("_line").to_pylist())
@@ -90,6 +93,7 @@ def _written(segments: DataFrame, keys: Sequence[str], path_col: str | None, roo
         key = stream = digest = None
         rows = size = 0
         names = ("", "")
+        codec = pa.Codec(CODEC)
 
         def finish() -> pa.RecordBatch:
             if stream is not None:
@@ -109,7 +113,7 @@ def _written(segments: DataFrame, keys: Sequence[str], path_col: str | None, roo
                         fs.create_dir(parent, recursive=True)
                         names = (f"{parent}/.{name}.{uuid.uuid4().hex}.tmp", final)
                         stream = fs.open_output_stream(names[0])
-                data = batch.column("data")[i].as_py()
+                data = codec.decompress(batch.column("data")[i].as_buffer(), batch.column("n_bytes")[i].as_py(), asbytes=True)
                 digest.update(data)
                 if stream is not None:
                     stream.write(data)
@@ -145,9 +149,8 @@ def ordered_checksums(
     lines = df.select(*keys, *[F.col(x).alias(y) for x, y in zip(order_cols, order)], F.col(line_col).alias("_line"))
     sorted_lines = lines.repartitionByRange(n, *groups, *order).sortWithinPartitions(*groups, *order)
     fields = [lines.schema[x] for x in keys]
-    packed = StructType(
-        [*fields, StructField("part", IntegerType()), StructField("place", LongType()), StructField("n_rows", LongType()), StructField("data", BinaryType())]
-    )
+    counts = [StructField(x, LongType()) for x in ("place", "n_rows", "n_bytes")]
+    packed = StructType([*fields, StructField("part", IntegerType()), *counts, StructField("data", BinaryType())])
     segments = _packed(sorted_lines.withColumn("_part", F.spark_partition_id()), keys, packed)
     segments = segments.repartition(n, *groups).sortWithinPartitions(*groups, "part", "place")
     result = StructType(

@@ -10,7 +10,7 @@ import pytest
 from compare import assert_same, duck
 from hashcatalog.operators import feeds
 from hashcatalog.plans import jobs, reports
-from hashcatalog.sources import lookup
+from hashcatalog.sources import lookup, textfiles
 from hashcatalog.sources.tables import read_table
 from tables import make_folder, sample_row, sha, shard
 
@@ -109,3 +109,13 @@ def test_patterns_equal_a_search_of_every_offset(spark, sf001):
     got = {tuple(r)[:4] for r in reports.hunt_byte_patterns(spark, sf001, patterns).collect()}
     digests = {x[1] for x in want}
     assert {x for x in got if x[1] in digests} == want
+
+
+def test_a_list_of_digests_reaches_its_writer_at_half_its_size(spark, monkeypatch):
+    seen, written = [], textfiles._written
+    monkeypatch.setattr(textfiles, "_written", lambda segments, *rest: seen.append(segments) or written(segments, *rest))
+    lines = spark.range(20_000).selectExpr("'all' AS kind", "sha2(string(id), 256) AS line")
+    found = textfiles.ordered_checksums(lines, ["kind"], ["line"], "line").collect()
+    want = "".join(sorted(f"{hashlib.sha256(str(i).encode()).hexdigest()}\n" for i in range(20_000))).encode()
+    assert [tuple(r) for r in found] == [("all", sha(want), 20_000, len(want))]
+    assert sum(len(r["data"]) for r in seen[0].collect()) < 0.6 * len(want)
