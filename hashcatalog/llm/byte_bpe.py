@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType
 
-from hashcatalog.llm.texts import extended
+from hashcatalog.llm.texts import extended, portions
 
 #: The states: in a run of letters, numbers or others; after a space that joins the next run;
 #: in white space; one or two letters before the end of a contraction; and between pre-tokens.
@@ -247,7 +247,7 @@ def encode_texts(docs: DataFrame, ranks: bytes) -> DataFrame:
         own = encoder(ranks)
         size = np.zeros(max(own.tokens) + 1, dtype=np.int64)
         size[list(own.tokens)] = [len(x) for x in own.tokens.values()]
-        for batch in batches:
+        for batch in portions(batches):
             tokens = list(own.encode([x or "" for x in batch.column("text").to_pylist()]))
             offsets = [(np.cumsum(size[x]) - size[x]).astype(np.int32) if x else [] for x in tokens]
             yield pa.RecordBatch.from_arrays(

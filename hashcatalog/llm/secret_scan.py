@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashcatalog.llm.language_id import read_pieces
-from hashcatalog.llm.texts import LAST, identified
+from hashcatalog.llm.texts import LAST, identified, portions
 
 CANDIDATE = re.compile(rb"[A-Za-z0-9_+/-]{12,}={0,2}")
 #: A name that ends in a credential word, with = or : after it, and the value: quoted, or the first byte of a bare one.
@@ -321,7 +321,7 @@ def blank_secrets(docs: DataFrame, forest: Forest) -> DataFrame:
     """The same rows with each secret in ``text`` replaced; other columns stay as they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portions(batches):
             out = []
             for text in batch.column("text").cast(pa.binary()).to_pylist():
                 for start, end, _ in reversed(_scan(text or b"", forest)):

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -20,6 +23,8 @@ SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
 #: Bytes of text hashed at once.
 CHUNK = 1 << 19
+#: Bytes of text that a task turns into Python objects at once.
+PORTION = 1 << 20
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +60,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def portions(batches: Iterator[pa.RecordBatch], size: int = PORTION) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose ``text`` has about ``size`` bytes; texts stay whole.
+
+    Spark fills batches by their number of rows, so long texts make them large.
+    """
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch.column("text").cast(pa.binary())), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths, dtype=np.int64) // size)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
+            yield batch.slice(start, end - start)
+
+
 def _pieces(data: bytes) -> Iterator[bytes]:
     """Cut a text between words, into pieces of about ``CHUNK`` bytes."""
     at = 0
